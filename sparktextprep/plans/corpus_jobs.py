@@ -251,3 +251,111 @@ def wordpiece_split(spark: SparkSession, data_dir: str, top: int = 2000) -> Data
     return counts.select("token").select("token", split(F.col("token")).alias("pieces"))
 
 
+
+
+# Reference SQL. DuckDB tokens: lower, strip_accents, then the same token
+# pattern written for RE2.
+_DUCK_CJK = r"\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{2FA1F}"
+_DUCK_BLANKS = r"\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+_DUCK_TOKEN = (
+    "[" + _DUCK_CJK + "]|[\\pP$+<=>^`|~]|[^" + _DUCK_BLANKS + "\\pP$+<=>^`|~" + _DUCK_CJK + "]+"
+)
+_DUCK_TOKENS = f"regexp_extract_all(strip_accents(lower(text)), '{_DUCK_TOKEN}')"
+
+TOKENS_CTE = f"""
+lines AS (SELECT l.*, d.max_seq_length AS max_len FROM corpus_lines l LEFT JOIN datasets d ON d.dataset = l.corpus),
+toks AS (SELECT line_id, corpus, max_len, text, {_DUCK_TOKENS} AS tokens FROM lines WHERE text IS NOT NULL),
+counts AS (SELECT corpus, token, count(*) AS n FROM (SELECT corpus, unnest(tokens) AS token FROM toks) GROUP BY ALL),
+vocab AS (SELECT corpus, token, n, CAST(r + 103 AS INTEGER) AS token_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY corpus ORDER BY n DESC, token) AS r FROM counts) WHERE r <= 30424),
+encoded AS (
+  SELECT t.line_id, t.corpus, t.max_len, t.text,
+    coalesce(list(coalesce(v.token_id, 100) ORDER BY u.pos) FILTER (WHERE u.pos IS NOT NULL), []) AS ids
+  FROM toks t
+  LEFT JOIN (SELECT line_id, corpus, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS pos FROM toks) u
+    ON u.line_id = t.line_id
+  LEFT JOIN vocab v ON v.corpus = u.corpus AND v.token = u.token
+  GROUP BY t.line_id, t.corpus, t.max_len, t.text
+)"""
+
+BUILD_VOCABULARY_SQL = "WITH " + TOKENS_CTE + """
+SELECT token_id, token, n FROM vocab WHERE corpus = 'web_corpus'
+UNION ALL SELECT * FROM (VALUES (0, '[PAD]', 0), (100, '[UNK]', 0), (101, '[CLS]', 0), (102, '[SEP]', 0), (103, '[MASK]', 0))"""
+
+ENCODE_TOKENS_SQL = "WITH " + TOKENS_CTE + """
+SELECT line_id, CAST([101] || ids || [102] AS INTEGER[]) AS ids,
+  CAST(len(list_filter(ids, lambda x: x = 100)) AS INTEGER) AS n_unknown FROM encoded"""
+
+TRUNCATE_IDS_SQL = "WITH " + TOKENS_CTE + """
+SELECT line_id,
+  CAST(CASE WHEN len(ids) + 2 > least(max_len, 512) THEN [101] || ids[1:least(max_len, 512) - 2] || [102]
+       ELSE [101] || ids || [102] END AS INTEGER[]) AS ids,
+  len(ids) + 2 > least(max_len, 512) AS truncated
+FROM encoded"""
+
+PAD_FIXED_SQL = "WITH " + TOKENS_CTE + """,
+t AS (SELECT line_id, CASE WHEN len(ids) + 2 > 128 THEN [101] || ids[1:126] || [102] ELSE [101] || ids || [102] END AS f
+      FROM encoded)
+SELECT line_id, CAST(f || list_transform(range(128 - len(f)), lambda i: 0) AS INTEGER[]) AS input_ids,
+  CAST(list_transform(range(128), lambda i: CASE WHEN i < len(f) THEN 1 ELSE 0 END) AS INTEGER[]) AS attention_mask
+FROM t"""
+
+MLM_LINE_ROWS_SQL = "WITH " + TOKENS_CTE + f""",
+f AS (SELECT line_id, corpus, [101] || ids[1:max_len - 2] || [102] AS ids FROM encoded
+      WHERE NOT regexp_full_match(text, '[{_DUCK_BLANKS}]*'))
+SELECT line_id, corpus, CAST(ids AS INTEGER[]) AS input_ids,
+  CAST(list_transform(ids, lambda x: CASE WHEN x IN (0, 101, 102) THEN 1 ELSE 0 END) AS INTEGER[]) AS special_tokens_mask,
+  CAST(len(ids) AS INTEGER) AS n_tokens FROM f"""
+
+UNKNOWN_RATIO_CHECK_SQL = "WITH " + TOKENS_CTE + f""",
+f AS (SELECT corpus, [101] || ids[1:510] || [102] AS ids FROM encoded
+      WHERE NOT regexp_full_match(text, '[{_DUCK_BLANKS}]*'))
+SELECT corpus, CAST(sum(len(ids)) AS BIGINT) AS n_ids,
+  CAST(sum(len(list_filter(ids, lambda x: x = 100))) AS BIGINT) AS n_unknown,
+  sum(len(list_filter(ids, lambda x: x = 100))) / sum(len(ids)) AS ratio,
+  sum(len(list_filter(ids, lambda x: x = 100))) / sum(len(ids)) <= 0.10 AS passes
+FROM f GROUP BY corpus"""
+
+LENGTH_PROFILE_SQL = "WITH " + TOKENS_CTE + """,
+l AS (SELECT corpus, max_len, len(tokens) + 2 AS length FROM toks)
+SELECT corpus, count(*) AS n_lines, CAST(sum(length) AS BIGINT) AS total_tokens, CAST(max(length) AS INTEGER) AS max_length,
+  avg(length) AS mean_length, CAST(quantile_disc(length, 0.5) AS INTEGER) AS median_length,
+  CAST(sum(CASE WHEN length > max_len THEN 1 ELSE 0 END) AS BIGINT) AS n_truncated
+FROM l GROUP BY corpus"""
+
+BLANK_FILTER_SQL = f"""
+SELECT line_id, text FROM corpus_lines WHERE text IS NOT NULL AND NOT regexp_full_match(text, '[{_DUCK_BLANKS}]*')"""
+
+BASIC_TOKENS_SQL = f"""
+SELECT line_id, CAST(generate_subscripts(t, 1) - 1 AS INTEGER) AS pos, unnest(t) AS token
+FROM (SELECT line_id, {_DUCK_TOKENS} AS t FROM corpus_lines WHERE text IS NOT NULL)"""
+
+HOLD_OUT_SPLIT_SQL = """
+SELECT line_id, corpus, CASE WHEN r <= (n * 10 + 99) // 100 THEN 'validation' ELSE 'train' END AS split FROM (
+  SELECT line_id, corpus, row_number() OVER (PARTITION BY corpus ORDER BY md5('42:' || CAST(line_id AS VARCHAR)), line_id) AS r,
+    count(*) OVER (PARTITION BY corpus) AS n FROM corpus_lines)"""
+
+MLM_BLOCKS_SQL = "WITH " + TOKENS_CTE + """,
+all_lines AS (
+  SELECT l.corpus, l.line_id, l.file_name, l.line_no, l.max_len,
+    [101] || coalesce(e.ids, []) || [102] AS f
+  FROM lines l LEFT JOIN encoded e USING (line_id)
+),
+numbered AS (
+  SELECT *, (row_number() OVER (PARTITION BY corpus ORDER BY file_name, line_no, line_id) - 1) // 1000 AS batch,
+    row_number() OVER (PARTITION BY corpus ORDER BY file_name, line_no, line_id) AS o
+  FROM all_lines
+),
+offs AS (
+  SELECT *, coalesce(sum(len(f)) OVER (PARTITION BY corpus, batch ORDER BY o ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS off,
+    sum(len(f)) OVER (PARTITION BY corpus, batch) AS total
+  FROM numbered
+),
+flat AS (
+  SELECT corpus, batch, max_len, total, off + generate_subscripts(f, 1) - 1 AS g, unnest(f) AS id FROM offs
+)
+SELECT corpus, CAST(batch AS BIGINT) AS batch, CAST(g // max_len AS INTEGER) AS block,
+  CAST(list(id ORDER BY g) AS INTEGER[]) AS input_ids,
+  CAST(list(CASE WHEN id IN (101, 102) THEN 1 ELSE 0 END ORDER BY g) AS INTEGER[]) AS special_tokens_mask
+FROM flat WHERE g // max_len < total // max_len
+GROUP BY corpus, batch, g // max_len"""

@@ -39,5 +39,6 @@ def assert_same(spark_df, duck_rows, digits=6):
 
 
 def sql_rows(con, sql, columns):
-    rel = con.execute(f"SELECT {', '.join(columns)} FROM ({sql})")
+    quoted = ', '.join(f'"{c}"' for c in columns)
+    rel = con.execute(f"SELECT {quoted} FROM ({sql})")
     return [tuple(r) for r in rel.fetchall()]
