@@ -284,3 +284,30 @@ WITH p AS (SELECT p.pair_id, l.embedding AS a, r.embedding AS b, d
 c AS (SELECT pair_id, d, a[1:d] AS a, b[1:d] AS b FROM p)
 SELECT pair_id, CAST(d AS INTEGER) AS d, CASE WHEN {_VALID.format(v='a')} AND {_VALID.format(v='b')}
   THEN {_DOT.format(a='a', b='b')} / ({_NORM.format(v='a')} * {_NORM.format(v='b')}) END AS cosine FROM c"""
+
+
+def choice_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of questions whose highest-scoring candidate is a right answer.
+
+    Questions are query vectors, candidates their judged passages (latest
+    grade), scored by cosine similarity; the right answers of a question are
+    its candidates with the top grade. Questions whose candidates all share
+    one grade are left out. One row per collection and one for 'all'.
+    """
+    from sparktextprep.operators.scoring import choice_pick
+
+    judged = latest_judgments(spark, data_dir)
+    v = read_table(spark, data_dir, "vectors")
+    qv = v.select(F.col("vec_id").alias("query_vec_id"), "collection", unit(F.col("embedding")).alias("_q"))
+    dv = v.select(F.col("vec_id").alias("doc_vec_id"), unit(F.col("embedding")).alias("_d"))
+    cands = judged.join(qv, "query_vec_id").join(dv, "doc_vec_id").filter(F.col("_q").isNotNull() & F.col("_d").isNotNull())
+    scored = cands.select("collection", "query_vec_id", "doc_vec_id", "grade", dot(F.col("_q"), F.col("_d")).alias("score"))
+    spread = scored.groupBy("query_vec_id").agg(F.max("grade").alias("_top"), F.min("grade").alias("_low"))
+    picked = choice_pick(scored, "query_vec_id", "doc_vec_id", "score")
+    j = (picked.join(spread.filter(F.col("_top") > F.col("_low")), "query_vec_id")
+         .join(scored.select("query_vec_id", F.col("doc_vec_id").alias("picked"), "grade", "collection"), ["query_vec_id", "picked"]))
+    hit = (F.col("grade") == F.col("_top")).cast("double")
+    by_c = j.groupBy("collection").agg(F.avg(hit).alias("accuracy"), F.count(F.lit(1)).alias("n_questions"))
+    total = j.agg(F.avg(hit).alias("accuracy"), F.count(F.lit(1)).alias("n_questions")).select(
+        F.lit("all").alias("collection"), "accuracy", "n_questions")
+    return by_c.unionByName(total)
