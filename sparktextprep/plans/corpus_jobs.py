@@ -359,3 +359,14 @@ SELECT corpus, CAST(batch AS BIGINT) AS batch, CAST(g // max_len AS INTEGER) AS
   CAST(list(CASE WHEN id IN (101, 102) THEN 1 ELSE 0 END ORDER BY g) AS INTEGER[]) AS special_tokens_mask
 FROM flat WHERE g // max_len < total // max_len
 GROUP BY corpus, batch, g // max_len"""
+
+
+def arrival_blocks(spark: SparkSession, data_dir: str, batch_rows: int = BLOCK_BATCH_ROWS) -> DataFrame:
+    """Blocks with lines numbered in arrival order (ingested_at, line_id): the batch form of the block stream."""
+    lines = corpus_lines(spark, data_dir).withColumn("tokens", F.coalesce(basic_tokens(F.col("text")),
+                                                                         F.array().cast("array<string>")))
+    staged = lines.select("corpus", "ingested_at", "line_id", "tokens", "max_len")
+    numbered = number_lines(staged, ["corpus"], ["ingested_at", "line_id"], batch_rows)
+    blocks = cut_blocks(numbered, corpus_vocabularies(spark, data_dir), ["corpus"], "max_len")
+    return blocks.select("corpus", "batch", "block", "input_ids",
+                         special_mask(F.col("input_ids"), (101, 102)).alias("special_tokens_mask"))
