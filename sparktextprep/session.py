@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,12 +21,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` so later passes do not recompute it.
+    """Materialise ``df`` so later passes read it instead of recomputing it.
 
-    Uses a reliable checkpoint in the shared checkpoint folder, which
-    survives the loss of executors. Without a checkpoint folder the frame is
+    The frame is written once as a Parquet table in a new folder below the
+    shared checkpoint folder and read back: the plan runs a single time, the
+    written table survives the loss of executors, and its real file sizes
+    guide later join planning. Without a checkpoint folder the frame is
     persisted to memory and disk instead.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    base = checkpoint_dir(spark)
+    if not base:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{base.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
