@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sparktextprep.constants import CLS_ID, IGNORE_INDEX, MASK_ID, SEP_ID, SPECIAL_IDS, UNK_ID, VOCAB_SIZE
 from sparktextprep.functions.keys import hash_uniform
+from sparktextprep.operators.joins import lookup_side
 from sparktextprep.operators.ordering import ordinals
 
 
@@ -30,8 +31,8 @@ def cut_blocks(
     ``lines`` holds one row per line with ``batch``, ``_ord`` and the token
     array. Each line is framed as [101] + ids + [102]. The offset of a line
     in its batch comes from a window over the batch (bounded by the batch
-    size); tokens are then exploded once, looked up in the broadcast
-    vocabulary and grouped by their block, which is the only token-level
+    size); tokens are then exploded once, looked up in the (size-checked,
+    broadcast) vocabulary and grouped by their block, which is the only token-level
     shuffle.
     """
     n = F.size(F.col(tokens)) + 2
@@ -48,7 +49,7 @@ def cut_blocks(
     gpos = F.col("_off") + F.col("_p")
     kept = exploded.filter(F.floor(gpos / F.col("_L")) < F.floor(F.col("_total") / F.col("_L")))
     v = vocab.select(*group, "token", "token_id")
-    looked = kept.join(F.broadcast(v), [*group, "token"], "left")
+    looked = kept.join(lookup_side(v), [*group, "token"], "left")
     tid = (F.when(F.col("_p") == 0, F.lit(CLS_ID)).when(F.col("_p") == F.col("_last"), F.lit(SEP_ID))
            .otherwise(F.coalesce(F.col("token_id"), F.lit(UNK_ID))))
     staged = looked.select(*group, "batch", (F.floor(gpos / F.col("_L"))).cast("int").alias("block"),

@@ -23,10 +23,7 @@ from sparktextprep.constants import (
     VOCAB_SIZE,
 )
 from sparktextprep.functions.text import basic_tokens
-
-# A broadcast vocabulary holds at most this many rows (size x groups).
-MAX_BROADCAST_VOCAB_ROWS = 2_000_000
-
+from sparktextprep.operators.joins import lookup_side
 
 def tokenize(df: DataFrame, col: str, out: str = "tokens") -> DataFrame:
     return df.withColumn(out, basic_tokens(F.col(col)))
@@ -86,12 +83,12 @@ def build_vocab(counts: DataFrame, group: Sequence[str], size: int = VOCAB_SIZE)
     return ranked.select(*group, "token", (F.col("_r") + FIRST_TOKEN_ID - 1).cast("int").alias("token_id"), "n")
 
 
-def special_rows(spark, group_values: DataFrame) -> DataFrame:
+def special_rows(group_values: DataFrame) -> DataFrame:
     """The reserved ids as vocabulary rows with count 0, for every group value."""
-    specials = spark.createDataFrame(
-        [(i, t) for i, t in sorted(SPECIAL_TOKENS.items())], "token_id int, token string"
-    )
-    return group_values.crossJoin(F.broadcast(specials)).withColumn("n", F.lit(0).cast("long"))
+    specials = F.array(*[F.struct(F.lit(i).cast("int").alias("token_id"), F.lit(t).alias("token"))
+                         for i, t in sorted(SPECIAL_TOKENS.items())])
+    return group_values.select("*", F.explode(specials).alias("_s")).select(
+        *group_values.columns, "_s.token_id", "_s.token", F.lit(0).cast("long").alias("n"))
 
 
 def encode_with_vocab(
@@ -105,8 +102,8 @@ def encode_with_vocab(
 ) -> DataFrame:
     """Add ``out``: vocabulary ids of ``tokens`` in order, unknown tokens 100.
 
-    Tokens are exploded with their position, looked up in the broadcast
-    vocabulary (bounded by the vocabulary size times the number of groups)
+    Tokens are exploded with their position, looked up in the vocabulary
+    (broadcast while its size is within the bound of :func:`lookup_side`)
     and collected back per ``key`` in position order. ``max_inner`` cuts the
     token list before exploding, so long texts are not exploded past the
     length that is kept.
@@ -114,18 +111,13 @@ def encode_with_vocab(
     toks = F.col(tokens) if max_inner is None else F.slice(F.col(tokens), 1, F.greatest(max_inner, F.lit(0)))
     exploded = df.select(key, *group, F.posexplode_outer(toks).alias("_pos", "token"))
     v = vocab.select(*group, "token", "token_id")
-    looked = exploded.join(F.broadcast(v), [*group, "token"], "left")
+    looked = exploded.join(lookup_side(v), [*group, "token"], "left")
     pair = F.when(F.col("_pos").isNotNull(), F.struct("_pos", F.coalesce("token_id", F.lit(UNK_ID)).alias("id")))
     regrouped = looked.groupBy(key).agg(F.array_sort(F.collect_list(pair)).alias("_pairs"))
     ids = regrouped.select(key, F.transform("_pairs", lambda p: p["id"]).cast("array<int>").alias(out))
     return df.join(ids, key, "left")
 
 
-def check_vocab_bound(n_groups: int, size: int = VOCAB_SIZE) -> None:
-    if n_groups * size > MAX_BROADCAST_VOCAB_ROWS:
-        raise ValueError(f"{n_groups} vocabularies of {size} ids are too large to broadcast")
-
-
 def unk_share(ids: Column) -> Column:
     return F.size(F.filter(ids, lambda x: x == UNK_ID))
 

@@ -1,8 +1,9 @@
 """Corpus jobs for masked-LM data: tokens, vocabularies, ids, blocks and masks.
 
 The vocabulary of a corpus is its most frequent basic tokens after the
-reserved ids; it is computed once per session and input state and joined by
-broadcast, being bounded by the vocabulary size times the number of corpora.
+reserved ids; it is computed once per session and input state, written as a
+table, and joined by broadcast while its written size is within the bound of
+:func:`sparktextprep.operators.joins.lookup_side` (else by a shuffle join).
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from sparktextprep.operators.sequences import cut_blocks, mlm_mask, number_lines
 from sparktextprep.operators.splits import hold_out
 from sparktextprep.operators.tokens import (
     build_vocab,
-    check_vocab_bound,
     encode_with_vocab,
     frame_ids,
     pad_to,
@@ -47,8 +47,6 @@ def corpus_vocabularies(spark: SparkSession, data_dir: str, size: int = VOCAB_SI
     """(corpus, token, token_id, n) of every corpus, materialised once."""
     def build() -> DataFrame:
         lines = read_table(spark, data_dir, "corpus_lines")
-        n_corpora = datasets(spark, data_dir).filter(F.col("task") == "mlm").count()
-        check_vocab_bound(max(1, n_corpora), size)
         tokens = lines.select("corpus", basic_tokens(F.col("text")).alias("tokens"))
         return build_vocab(token_counts(tokens, ["corpus"]), ["corpus"], size)
 
@@ -74,7 +72,7 @@ def build_vocabulary(spark: SparkSession, data_dir: str, corpus: str = "web_corp
     lines = read_table(spark, data_dir, "corpus_lines").filter(F.col("corpus") == corpus)
     tokens = lines.select(F.lit(corpus).alias("corpus"), basic_tokens(F.col("text")).alias("tokens"))
     kept = build_vocab(token_counts(tokens, ["corpus"]), ["corpus"], size)
-    specials = special_rows(spark, spark.range(1).select(F.lit(corpus).alias("corpus")))
+    specials = special_rows(spark.range(1).select(F.lit(corpus).alias("corpus")))
     return kept.unionByName(specials.select("corpus", "token", "token_id", "n")).select(
         "token_id", "token", F.col("n").cast("long")
     )

@@ -198,11 +198,11 @@ def sts_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = M.spearman_ranks(long, ["kind"], "value")
     ranked = long.join(ranks, ["kind", "value"])
     wide = ranked.groupBy("pair_id").pivot("kind", [*kinds, "gold"]).agg(F.first("rank"))
-    spear = wide.agg(*[F.corr(k, "gold").alias(k) for k in kinds])
+    spear = wide.agg(*[F.corr(k, "gold").alias(k) for k in kinds], F.count(F.lit(1)).alias("n"))
     pear = scores.agg(*[F.corr(k, "gold").alias(k) for k in kinds], F.count(F.lit(1)).alias("n"))
     out_p = pear.select(F.explode(F.array(*[F.struct(F.lit(f"{k}_pearson").alias("metric"), F.col(k).alias("value"))
                                             for k in kinds])).alias("_m"), "n")
-    out_s = spear.crossJoin(pear.select("n")).select(F.explode(F.array(
+    out_s = spear.select(F.explode(F.array(
         *[F.struct(F.lit(f"{k}_spearman").alias("metric"), F.col(k).alias("value")) for k in kinds])).alias("_m"), "n")
     return out_p.unionByName(out_s).select("_m.metric", "_m.value", F.col("n").alias("n_pairs"))
 

@@ -24,6 +24,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sparktextprep.constants import BLOCK_BATCH_ROWS, CLS_ID, SEP_ID, UNK_ID
 from sparktextprep.functions.text import basic_tokens, is_blank
+from sparktextprep.operators.joins import lookup_side
 from sparktextprep.sources.cache import list_dirs, path_exists
 
 LINE_SCHEMA = T.StructType([
@@ -135,7 +136,7 @@ def start_blocks(spark: SparkSession, source: str, vocab: DataFrame, lengths: di
     lines = read_lines(spark, source, max_files)
     toks = lines.select("corpus", "ingested_at", "line_id",
                         F.posexplode_outer(basic_tokens(F.col("text"))).alias("pos", "token"))
-    v = F.broadcast(vocab.select("corpus", "token", "token_id"))
+    v = lookup_side(vocab.select("corpus", "token", "token_id"))
     ided = toks.join(v, ["corpus", "token"], "left").select(
         "corpus", "ingested_at", "line_id", "pos",
         F.when(F.col("pos").isNull(), F.lit(None)).otherwise(F.coalesce("token_id", F.lit(UNK_ID))).cast("long").alias("id"))
