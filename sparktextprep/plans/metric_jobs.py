@@ -112,6 +112,22 @@ def roc_auc_ovr(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Per class, tie-aware AUC of its softmax probability; mean over classes with both outcomes.
+ROC_AUC_OVR_SQL = "WITH " + LABELLED_CTE + """,
+m AS (SELECT run_name, dataset, split, label_id, list_transform(logits, lambda x: exp(x - list_max(logits))) AS e
+      FROM scored WHERE task = 'multiclass' AND n_classes > 2 AND len(logits) = n_classes),
+cells AS (SELECT run_name, dataset, split, label_id, unnest(e) / list_sum(e) AS score,
+          generate_subscripts(e, 1) - 1 AS cls FROM m),
+c AS (SELECT run_name, dataset, split, cls, score, sum(CASE WHEN label_id = cls THEN 1 ELSE 0 END) AS pos,
+        sum(CASE WHEN label_id = cls THEN 0 ELSE 1 END) AS neg FROM cells GROUP BY ALL),
+r AS (SELECT *, sum(neg) OVER (PARTITION BY run_name, dataset, split, cls ORDER BY score
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS below FROM c),
+a AS (SELECT run_name, dataset, split, cls,
+        CASE WHEN sum(pos) = 0 OR sum(neg) = 0 THEN NULL
+             ELSE sum(pos * (coalesce(below, 0) + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc FROM r GROUP BY ALL)
+SELECT run_name, dataset, split, avg(auc) AS auc, CAST(count(auc) AS INTEGER) AS n_classes_used FROM a GROUP BY ALL"""
+
+
 def f1_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Micro F1 of 'logit > 0' against one-hot labels and macro F1 of argmax predictions."""
     rows = labelled_scores(spark, data_dir)
@@ -195,6 +211,44 @@ def classification_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.join(sizes, GROUP).select(*GROUP, "metric", "value", "n_rows")
 
 
+# Valid evaluation rows; accuracy, binary AUC (0.0 for one class), binary KS
+# (absent for one class) and macro one-vs-rest AUC by each dataset's metric.
+CLASSIFICATION_EVALUATE_SQL = "WITH " + LABELLED_CTE + """,
+ev AS (SELECT * FROM scored WHERE valid AND (split LIKE '%validation%' OR split = 'dev')),
+group_sizes AS (SELECT run_name, dataset, split, count(*) AS n_rows FROM ev GROUP BY ALL),
+acc AS (SELECT run_name, dataset, split, 'accuracy' AS metric,
+          avg(CASE WHEN list_position(logits, list_max(logits)) - 1 = label_id THEN 1.0 ELSE 0.0 END) AS value
+        FROM ev WHERE metric_name = 'accuracy' GROUP BY ALL),
+b AS (SELECT run_name, dataset, split, metric_name, logits[2] AS score, label_id AS label
+      FROM ev WHERE metric_name IN ('auc', 'ks') AND task = 'binary'),
+bc AS (SELECT run_name, dataset, split, metric_name, score, sum(label) AS pos, sum(1 - label) AS neg FROM b GROUP BY ALL),
+ba AS (SELECT *, sum(neg) OVER (PARTITION BY run_name, dataset, split ORDER BY score
+         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS below FROM bc WHERE metric_name = 'auc'),
+auc_b AS (SELECT run_name, dataset, split, 'auc' AS metric,
+            CASE WHEN sum(pos) = 0 OR sum(neg) = 0 THEN 0.0
+                 ELSE sum(pos * (coalesce(below, 0) + neg / 2.0)) / (sum(pos) * sum(neg)) END AS value FROM ba GROUP BY ALL),
+kc AS (SELECT run_name, dataset, split, score, sum(pos) AS pos, sum(neg) AS neg FROM bc GROUP BY ALL),
+kr AS (SELECT *, sum(pos) OVER w AS cp, sum(neg) OVER w AS cn,
+         sum(pos) OVER (PARTITION BY run_name, dataset, split) AS P, sum(neg) OVER (PARTITION BY run_name, dataset, split) AS N
+       FROM kc WINDOW w AS (PARTITION BY run_name, dataset, split ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+ks_b AS (SELECT run_name, dataset, split, 'ks' AS metric, greatest(max(cp / P - cn / N), 0.0) AS value
+         FROM kr WHERE P > 0 AND N > 0 GROUP BY ALL),
+mm AS (SELECT run_name, dataset, split, label_id, n_classes, list_transform(logits, lambda x: exp(x - list_max(logits))) AS e
+       FROM ev WHERE metric_name = 'auc' AND task = 'multiclass'),
+mcells AS (SELECT run_name, dataset, split, label_id, n_classes, unnest(e) / list_sum(e) AS score,
+           generate_subscripts(e, 1) - 1 AS cls FROM mm),
+mc AS (SELECT run_name, dataset, split, cls, score, sum(CASE WHEN label_id = cls THEN 1 ELSE 0 END) AS pos,
+         sum(CASE WHEN label_id = cls THEN 0 ELSE 1 END) AS neg FROM mcells WHERE cls < n_classes GROUP BY ALL),
+mr AS (SELECT *, sum(neg) OVER (PARTITION BY run_name, dataset, split, cls ORDER BY score
+         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS below FROM mc),
+ma AS (SELECT run_name, dataset, split, cls,
+         CASE WHEN sum(pos) = 0 OR sum(neg) = 0 THEN NULL
+              ELSE sum(pos * (coalesce(below, 0) + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc FROM mr GROUP BY ALL),
+ovr AS (SELECT run_name, dataset, split, 'auc' AS metric, coalesce(avg(auc), 0.0) AS value FROM ma GROUP BY ALL),
+long AS (SELECT * FROM acc UNION ALL SELECT * FROM auc_b UNION ALL SELECT * FROM ks_b UNION ALL SELECT * FROM ovr)
+SELECT l.run_name, l.dataset, l.split, l.metric, l.value, s.n_rows FROM long l JOIN group_sizes s USING (run_name, dataset, split)"""
+
+
 def merged_class_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four-class datasets scored as class 0 against classes 1 to 3."""
     rows = labelled_scores(spark, data_dir, valid_only=True, tasks=("multiclass",)).filter(
@@ -209,6 +263,22 @@ def merged_class_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return auc.join(acc, GROUP).select(*GROUP, "auc_merged", "accuracy", "n_rows")
 
 
+MERGED_CLASS_EVALUATE_SQL = "WITH " + LABELLED_CTE + """,
+ev AS (SELECT *, list_transform(logits, lambda x: exp(x - list_max(logits))) AS e FROM scored
+       WHERE valid AND task = 'multiclass' AND n_classes = 4 AND (split LIKE '%validation%' OR split = 'dev')),
+b AS (SELECT run_name, dataset, split, logits, label_id, list_sum(e[2:4]) / list_sum(e) AS score,
+        CASE WHEN label_id <> 0 THEN 1 ELSE 0 END AS label FROM ev),
+c AS (SELECT run_name, dataset, split, score, sum(label) AS pos, sum(1 - label) AS neg FROM b GROUP BY ALL),
+r AS (SELECT *, sum(neg) OVER (PARTITION BY run_name, dataset, split ORDER BY score
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS below FROM c),
+auc AS (SELECT run_name, dataset, split, CASE WHEN sum(pos) = 0 OR sum(neg) = 0 THEN 0.0
+          ELSE sum(pos * (coalesce(below, 0) + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc_merged FROM r GROUP BY ALL),
+acc AS (SELECT run_name, dataset, split, count(*) AS n_rows,
+          avg(CASE WHEN list_position(logits, list_max(logits)) - 1 = label_id THEN 1.0 ELSE 0.0 END) AS accuracy
+        FROM b GROUP BY ALL)
+SELECT run_name, dataset, split, auc_merged, accuracy, n_rows FROM auc JOIN acc USING (run_name, dataset, split)"""
+
+
 def regression_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean squared error of logits[0] against the numeric target per run and split."""
     from sparktextprep.plans.prepare_jobs import regression_targets
@@ -233,6 +303,18 @@ def softmax_probs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+SOFTMAX_PROBS_SQL = """
+WITH s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY score_id) AS rn FROM score_rows) WHERE rn = 1),
+f AS (SELECT score_id, logits, list_bool_or(list_transform(logits, lambda x: isnan(x))) AS nan,
+        list_transform(logits, lambda x: exp(x - list_max(logits))) AS e FROM s)
+SELECT score_id,
+  CASE WHEN nan THEN NULL ELSE list_transform(e, lambda v: v / list_sum(e)) END AS probs,
+  CASE WHEN nan THEN NULL ELSE list_transform(logits, lambda x: CASE WHEN x >= 0 THEN 1.0 / (1.0 + exp(-x))
+                                                                 ELSE exp(x) / (1.0 + exp(x)) END) END AS sigmoid,
+  CASE WHEN nan THEN NULL ELSE CAST(list_position(logits, list_max(logits)) - 1 AS INTEGER) END AS argmax
+FROM f"""
+
+
 def threshold_hot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """0/1 prediction per logit (above zero) and the number of ones."""
     scores = read_table(spark, data_dir, "score_rows").dropDuplicates(["score_id"])

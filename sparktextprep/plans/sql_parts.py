@@ -19,9 +19,23 @@ NORM_LABEL = (
     "ELSE regexp_replace(label, '^{b}+|{b}+$', '', 'g') END"
 ).format(b=DUCK_BLANK)
 
+# A current row passes validation: a known split name, some non-blank text
+# column, and no fractional number as a class label.
+_TRIMMED = "regexp_replace(c.label, '^{b}+|{b}+$', '', 'g')".format(b=DUCK_BLANK)
+VALID_ROW = (
+    "(regexp_full_match(c.split, '(train|dev|validation|validation_[0-9]+|test|test_[0-9]+)')"
+    " AND NOT coalesce((list_contains(d.text_columns, 'title') IS NOT TRUE OR c.title IS NULL"
+    " OR regexp_full_match(c.title, '{b}*'))"
+    " AND (list_contains(d.text_columns, 'content') IS NOT TRUE OR c.content IS NULL"
+    " OR regexp_full_match(c.content, '{b}*')), true)"
+    " AND NOT coalesce({t} <> '-1' AND regexp_full_match({t}, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')"
+    " AND TRY_CAST({t} AS DOUBLE) <> floor(TRY_CAST({t} AS DOUBLE)), false))"
+).format(b=DUCK_BLANK, t=_TRIMMED)
+
 LABELLED_CTE = CURRENT_EXAMPLES_CTE + """,
 normed AS (
-  SELECT c.*, d.task, CASE WHEN (""" + NORM_LABEL + """) = '-1' THEN NULL ELSE (""" + NORM_LABEL + """) END AS norm_label
+  SELECT c.*, d.task, d.metric_name, """ + VALID_ROW + """ AS valid,
+    CASE WHEN (""" + NORM_LABEL + """) = '-1' THEN NULL ELSE (""" + NORM_LABEL + """) END AS norm_label
   FROM current c JOIN datasets d USING (dataset)
   WHERE d.task IN ('binary', 'multiclass')
 ),
@@ -39,7 +53,7 @@ encoded AS (
   LEFT JOIN sizes s ON n.dataset = s.dataset
 ),
 scored AS (
-  SELECT s.score_id, s.run_name, s.logits, e.dataset, e.split, e.label_id, e.n_classes, e.task
+  SELECT s.score_id, s.run_name, s.logits, e.dataset, e.split, e.label_id, e.n_classes, e.task, e.metric_name, e.valid
   FROM (SELECT DISTINCT * FROM score_rows) s JOIN encoded e USING (example_id)
   WHERE e.label_id >= 0 AND NOT e.unknown_label AND NOT list_bool_or(list_transform(s.logits, lambda x: isnan(x)))
 )"""
