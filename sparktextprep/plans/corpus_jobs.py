@@ -298,6 +298,17 @@ SELECT line_id, CAST(f || list_transform(range(128 - len(f)), lambda i: 0) AS IN
   CAST(list_transform(range(128), lambda i: CASE WHEN i < len(f) THEN 1 ELSE 0 END) AS INTEGER[]) AS attention_mask
 FROM t"""
 
+# Batches of 32 lines in line_id order, padded to their longest row rounded up to 8.
+PAD_DYNAMIC_SQL = "WITH " + TOKENS_CTE + """,
+t AS (SELECT line_id, CASE WHEN len(ids) + 2 > least(max_len, 512) THEN [101] || ids[1:least(max_len, 512) - 2] || [102]
+                           ELSE [101] || ids || [102] END AS f FROM encoded),
+n AS (SELECT *, (row_number() OVER (ORDER BY line_id) - 1) // 32 AS batch FROM t),
+b AS (SELECT *, CAST(ceil(max(len(f)) OVER (PARTITION BY batch) / 8.0) * 8 AS INTEGER) AS width FROM n)
+SELECT line_id, CAST(batch AS BIGINT) AS batch,
+  CAST(f || list_transform(range(width - len(f)), lambda i: 0) AS INTEGER[]) AS input_ids,
+  CAST(list_transform(range(width), lambda i: CASE WHEN i < len(f) THEN 1 ELSE 0 END) AS INTEGER[]) AS attention_mask
+FROM b"""
+
 MLM_LINE_ROWS_SQL = "WITH " + TOKENS_CTE + f""",
 f AS (SELECT line_id, corpus, [101] || ids[1:max_len - 2] || [102] AS ids FROM encoded
       WHERE NOT regexp_full_match(text, '[{_DUCK_BLANKS}]*'))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparktextprep.functions.arrays import argmax, has_nan, sigmoid, softmax, threshold_hot
 from sparktextprep.operators import metrics as M
 from sparktextprep.plans.inputs import labelled_scores, scored_examples
-from sparktextprep.plans.sql_parts import LABELLED_CTE
+from sparktextprep.plans.sql_parts import CURRENT_EXAMPLES_CTE, DUCK_BLANK, LABELLED_CTE, NUMBER, VALID_ROW
 from sparktextprep.sources.tables import read_table
 
 GROUP = ["run_name", "dataset", "split"]
@@ -291,6 +291,18 @@ def regression_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REGRESSION_EVALUATE_SQL = "WITH " + CURRENT_EXAMPLES_CTE + """,
+r AS (SELECT c.example_id, c.dataset, c.split, regexp_replace(c.label, '^{b}+|{b}+$', '', 'g') AS lab
+      FROM current c JOIN datasets d USING (dataset) WHERE d.task = 'regression' AND """ + VALID_ROW + """),
+t AS (SELECT example_id, dataset, split, CAST(lab AS DOUBLE) AS target FROM r
+      WHERE lab <> '-1' AND regexp_full_match(lab, '""" + NUMBER + """')),
+s AS (SELECT DISTINCT * FROM score_rows)
+SELECT s.run_name, t.dataset, t.split, avg((s.logits[1] - t.target) ^ 2) AS mse, count(*) AS n_rows
+FROM s JOIN t USING (example_id)
+WHERE NOT list_bool_or(list_transform(s.logits, lambda x: isnan(x)))
+GROUP BY ALL""".replace("{b}", DUCK_BLANK)
+
+
 def softmax_probs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Softmax, sigmoid and first arg-max of every distinct score row."""
     scores = read_table(spark, data_dir, "score_rows").dropDuplicates(["score_id"])

@@ -19,8 +19,10 @@ NORM_LABEL = (
     "ELSE regexp_replace(label, '^{b}+|{b}+$', '', 'g') END"
 ).format(b=DUCK_BLANK)
 
-# A current row passes validation: a known split name, some non-blank text
-# column, and no fractional number as a class label.
+# A current row (alias c, with its dataset definition d) passes validation:
+# a known split name, some non-blank text column, a number as regression
+# label and no fractional number as class label ('-1' and null pass).
+NUMBER = "[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?"
 _TRIMMED = "regexp_replace(c.label, '^{b}+|{b}+$', '', 'g')".format(b=DUCK_BLANK)
 VALID_ROW = (
     "(regexp_full_match(c.split, '(train|dev|validation|validation_[0-9]+|test|test_[0-9]+)')"
@@ -28,9 +30,11 @@ VALID_ROW = (
     " OR regexp_full_match(c.title, '{b}*'))"
     " AND (list_contains(d.text_columns, 'content') IS NOT TRUE OR c.content IS NULL"
     " OR regexp_full_match(c.content, '{b}*')), true)"
-    " AND NOT coalesce({t} <> '-1' AND regexp_full_match({t}, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')"
-    " AND TRY_CAST({t} AS DOUBLE) <> floor(TRY_CAST({t} AS DOUBLE)), false))"
-).format(b=DUCK_BLANK, t=_TRIMMED)
+    " AND NOT coalesce({t} <> '-1' AND ("
+    "(d.task = 'regression' AND NOT regexp_full_match({t}, '{n}'))"
+    " OR (d.task IN ('binary', 'multiclass') AND regexp_full_match({t}, '{n}')"
+    " AND TRY_CAST({t} AS DOUBLE) <> floor(TRY_CAST({t} AS DOUBLE)))), false))"
+).format(b=DUCK_BLANK, t=_TRIMMED, n=NUMBER)
 
 LABELLED_CTE = CURRENT_EXAMPLES_CTE + """,
 normed AS (

@@ -16,6 +16,7 @@ CASES = [
     (C.encode_tokens, C.ENCODE_TOKENS_SQL),
     (C.truncate_ids, C.TRUNCATE_IDS_SQL),
     (C.pad_fixed, C.PAD_FIXED_SQL),
+    (C.pad_dynamic, C.PAD_DYNAMIC_SQL),
     (C.mlm_line_rows, C.MLM_LINE_ROWS_SQL),
     (C.unknown_ratio_check, C.UNKNOWN_RATIO_CHECK_SQL),
     (C.length_profile, C.LENGTH_PROFILE_SQL),
