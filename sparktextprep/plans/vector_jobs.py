@@ -153,6 +153,41 @@ def retrieval_evaluate(spark: SparkSession, data_dir: str, ks: tuple[int, ...] =
     )
 
 
+# Valid vectors as double arrays with their norm; scores are 100 * cosine.
+_VALID_VECTORS = """
+vv AS (SELECT vec_id, collection, kind, CAST(embedding AS DOUBLE[]) AS e,
+         sqrt(list_sum(list_transform(embedding, lambda x: CAST(x AS DOUBLE) * CAST(x AS DOUBLE)))) AS nrm
+       FROM vectors
+       WHERE embedding IS NOT NULL AND NOT list_bool_or(list_transform(embedding, lambda x: x IS NULL OR isnan(x)))
+         AND list_sum(list_transform(embedding, lambda x: CAST(x AS DOUBLE) * CAST(x AS DOUBLE))) > 0),
+lj AS (SELECT query_vec_id, doc_vec_id, grade FROM (
+         SELECT *, row_number() OVER (PARTITION BY query_vec_id, doc_vec_id ORDER BY judged_at DESC, judgment_id DESC) AS rn
+         FROM judgments) WHERE rn = 1)"""
+
+RETRIEVAL_EVALUATE_SQL = "WITH " + _VALID_VECTORS + """,
+s AS (SELECT q.vec_id AS qid, d.vec_id AS did, 100 * list_inner_product(q.e, d.e) / (q.nrm * d.nrm) AS score
+      FROM vv q JOIN vv d ON q.collection = d.collection AND q.kind = 'query' AND d.kind = 'passage'),
+run AS (SELECT qid, did, row_number() OVER (PARTITION BY qid ORDER BY score DESC, did) AS rank FROM s QUALIFY rank <= 100),
+rel AS (SELECT query_vec_id AS qid, sum(CASE WHEN grade >= 1 THEN 1 ELSE 0 END) AS R FROM lj GROUP BY ALL HAVING R > 0),
+ks AS (SELECT unnest([1, 3, 5, 10, 100]) AS k),
+hits AS (SELECT r.qid, r.rank, coalesce(j.grade, 0) AS grade,
+           sum(CASE WHEN coalesce(j.grade, 0) >= 1 THEN 1 ELSE 0 END) OVER (PARTITION BY r.qid ORDER BY r.rank) AS found_so_far
+         FROM run r LEFT JOIN lj j ON j.query_vec_id = r.qid AND j.doc_vec_id = r.did),
+ideal AS (SELECT query_vec_id AS qid, grade,
+            row_number() OVER (PARTITION BY query_vec_id ORDER BY grade DESC, doc_vec_id) AS i FROM lj),
+per AS (SELECT rel.qid, ks.k, rel.R,
+    (SELECT coalesce(sum(h.grade / log2(h.rank + 1)), 0) FROM hits h WHERE h.qid = rel.qid AND h.rank <= ks.k) AS dcg,
+    (SELECT sum(i.grade / log2(i.i + 1)) FROM ideal i WHERE i.qid = rel.qid AND i.i <= ks.k) AS idcg,
+    (SELECT count(*) FROM hits h WHERE h.qid = rel.qid AND h.rank <= ks.k AND h.grade >= 1) AS found,
+    (SELECT min(h.rank) FROM hits h WHERE h.qid = rel.qid AND h.rank <= ks.k AND h.grade >= 1) AS first,
+    (SELECT coalesce(sum(h.found_so_far / h.rank), 0) FROM hits h WHERE h.qid = rel.qid AND h.rank <= ks.k AND h.grade >= 1) AS ap
+  FROM rel, ks),
+m AS (SELECT k, CASE WHEN idcg > 0 THEN dcg / idcg ELSE 0.0 END AS ndcg, ap / least(k, R) AS map,
+        coalesce(1.0 / first, 0.0) AS mrr, found / R AS recall, found / k AS precision FROM per)
+SELECT metric, CAST(k AS INTEGER) AS k, avg(v) AS value, count(*) AS n_queries FROM (
+  UNPIVOT m ON ndcg, map, mrr, recall, precision INTO NAME metric VALUE v) GROUP BY ALL"""
+
+
 def rerank_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAP and MRR of each query's judged candidates ordered by similarity, per collection and overall."""
     judged = latest_judgments(spark, data_dir)
@@ -175,6 +210,19 @@ def rerank_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_c.unionByName(total)
 
 
+RERANK_EVALUATE_SQL = "WITH " + _VALID_VECTORS + """,
+c AS (SELECT q.collection, j.query_vec_id, j.doc_vec_id, CASE WHEN j.grade >= 1 THEN 1 ELSE 0 END AS rel,
+        100 * list_inner_product(q.e, d.e) / (q.nrm * d.nrm) AS score
+      FROM lj j JOIN vv q ON q.vec_id = j.query_vec_id JOIN vv d ON d.vec_id = j.doc_vec_id),
+r AS (SELECT *, row_number() OVER w AS rank, sum(rel) OVER w AS found FROM c
+      WINDOW w AS (PARTITION BY query_vec_id ORDER BY score DESC, doc_vec_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+q AS (SELECT collection, query_vec_id, sum(rel) AS R, count(*) AS N,
+        sum(CASE WHEN rel = 1 THEN found / rank END) / sum(rel) AS ap, 1.0 / min(CASE WHEN rel = 1 THEN rank END) AS rr
+      FROM r GROUP BY ALL HAVING R >= 1 AND N > R)
+SELECT collection, avg(ap) AS map, avg(rr) AS mrr, count(*) AS n_queries FROM q GROUP BY collection
+UNION ALL SELECT 'all', avg(ap), avg(rr), count(*) FROM q"""
+
+
 def _valid_pairs(spark: SparkSession, data_dir: str, task: str) -> DataFrame:
     pairs = pair_scores(read_table(spark, data_dir, "text_pairs").filter(F.col("task") == task),
                         read_table(spark, data_dir, "vectors"), "left_vec_id", "right_vec_id", "vec_id", "embedding")
@@ -207,6 +255,26 @@ def sts_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return out_p.unionByName(out_s).select("_m.metric", "_m.value", F.col("n").alias("n_pairs"))
 
 
+# Average ranks (ties share the mean rank) and Pearson correlations with gold.
+STS_EVALUATE_SQL = "WITH " + _VALID_VECTORS + """,
+p AS (SELECT t.pair_id, t.gold,
+        list_inner_product(l.e, r.e) / (l.nrm * r.nrm) AS cosine,
+        -list_sum(list_transform(list_zip(l.e, r.e), lambda z: abs(z[1] - z[2]))) AS manhattan,
+        -sqrt(list_sum(list_transform(list_zip(l.e, r.e), lambda z: (z[1] - z[2]) * (z[1] - z[2])))) AS euclidean
+      FROM text_pairs t JOIN vv l ON l.vec_id = t.left_vec_id JOIN vv r ON r.vec_id = t.right_vec_id
+      WHERE t.task = 'sts' AND t.gold IS NOT NULL),
+rk AS (SELECT *, rank() OVER (ORDER BY cosine) + (count(*) OVER (PARTITION BY cosine) - 1) / 2.0 AS rc,
+         rank() OVER (ORDER BY manhattan) + (count(*) OVER (PARTITION BY manhattan) - 1) / 2.0 AS rm,
+         rank() OVER (ORDER BY euclidean) + (count(*) OVER (PARTITION BY euclidean) - 1) / 2.0 AS re,
+         rank() OVER (ORDER BY gold) + (count(*) OVER (PARTITION BY gold) - 1) / 2.0 AS rg FROM p)
+SELECT 'cosine_pearson' AS metric, corr(cosine, gold) AS value, count(*) AS n_pairs FROM rk
+UNION ALL SELECT 'manhattan_pearson', corr(manhattan, gold), count(*) FROM rk
+UNION ALL SELECT 'euclidean_pearson', corr(euclidean, gold), count(*) FROM rk
+UNION ALL SELECT 'cosine_spearman', corr(rc, rg), count(*) FROM rk
+UNION ALL SELECT 'manhattan_spearman', corr(rm, rg), count(*) FROM rk
+UNION ALL SELECT 'euclidean_spearman', corr(re, rg), count(*) FROM rk"""
+
+
 def pair_classify_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best-threshold accuracy and F1 (with its precision and recall) and average precision of cosine."""
     pairs = _valid_pairs(spark, data_dir, "duplicate").select(
@@ -219,6 +287,26 @@ def pair_classify_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
                     "n_pairs").select("_m.metric", "_m.value", F.col("n_pairs").cast("long"))
 
 
+PAIR_CLASSIFY_EVALUATE_SQL = "WITH " + _VALID_VECTORS + """,
+p AS (SELECT list_inner_product(l.e, r.e) / (l.nrm * r.nrm) AS score, CAST(t.gold AS INTEGER) AS label
+      FROM text_pairs t JOIN vv l ON l.vec_id = t.left_vec_id JOIN vv r ON r.vec_id = t.right_vec_id
+      WHERE t.task = 'duplicate'),
+c AS (SELECT score, sum(label) AS pos, sum(1 - label) AS neg FROM p GROUP BY score),
+r AS (SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp, sum(pos) OVER () AS P, sum(neg) OVER () AS N FROM c
+      WINDOW w AS (ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+m AS (SELECT score, pos, tp, fp, P, N, (tp + N - fp) / (P + N) AS acc,
+        CASE WHEN 2 * tp + fp + (P - tp) > 0 THEN 2.0 * tp / (2 * tp + fp + (P - tp)) ELSE 0.0 END AS f1,
+        CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS prec,
+        CASE WHEN P > 0 THEN tp / P ELSE 0.0 END AS rec FROM r),
+best AS (SELECT * FROM m ORDER BY f1 DESC, score ASC LIMIT 1),
+cnt AS (SELECT count(*) AS n_pairs FROM p)
+SELECT 'accuracy' AS metric, (SELECT max(acc) FROM m) AS value, n_pairs FROM cnt
+UNION ALL SELECT 'f1', f1, n_pairs FROM best, cnt
+UNION ALL SELECT 'precision', prec, n_pairs FROM best, cnt
+UNION ALL SELECT 'recall', rec, n_pairs FROM best, cnt
+UNION ALL SELECT 'ap', (SELECT sum(pos / P * tp / (tp + fp)) FROM m WHERE P > 0), n_pairs FROM cnt"""
+
+
 def unpad_tokens(spark: SparkSession, data_dir: str, length: int = 16) -> DataFrame:
     """Kept (mask 1) positions with flat index row*L+pos, gap-free offsets and sequence lengths."""
     tv = read_table(spark, data_dir, "token_vectors")

@@ -17,6 +17,10 @@ CASES = [
     (V.l2_normalize, V.L2_NORMALIZE_SQL),
     (V.unpad_tokens, V.UNPAD_TOKENS_SQL),
     (V.matryoshka_similarity, V.MATRYOSHKA_SIMILARITY_SQL),
+    (V.retrieval_evaluate, V.RETRIEVAL_EVALUATE_SQL),
+    (V.rerank_evaluate, V.RERANK_EVALUATE_SQL),
+    (V.sts_evaluate, V.STS_EVALUATE_SQL),
+    (V.pair_classify_evaluate, V.PAIR_CLASSIFY_EVALUATE_SQL),
 ]
 
 
