@@ -11,7 +11,6 @@ work is spread over block pairs, so no task holds more than two blocks.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -20,7 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparktextprep.functions.arrays import unit, valid_vector
+from sparktextprep.functions.arrays import dot, unit, valid_vector
+from sparktextprep.functions.keys import md5_uniform
+from sparktextprep.operators.joins import lookup_side
 
 DEFAULT_BLOCK_ROWS = 2048
 
@@ -124,5 +125,51 @@ def pair_scores(pairs: DataFrame, vectors: DataFrame, left: str, right: str, id_
             .join(rv, pairs[right] == rv["_rid"], "left").drop("_lid", "_rid"))
 
 
-def ivf_lists(n_docs: int, docs_per_list: int = 64) -> int:
-    return max(1, int(math.ceil(n_docs / docs_per_list)))
+MAX_LISTS = 4096
+
+
+def topk_ivf(
+    queries: DataFrame,
+    docs: DataFrame,
+    k: int,
+    group: str = "collection",
+    probe_share: float = 0.34,
+    seed: int = 42,
+    max_lists: int = MAX_LISTS,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
+    """(qid, rank, did, score): approximate k best documents per query by an inverted file.
+
+    A group of n documents gets about sqrt(n) lists (at most ``max_lists``),
+    so the list centres per group stay bounded and every vector compares
+    with at most that many centres. The centres are documents drawn by a
+    seeded hash: a hash threshold keeps about twice the wanted number and
+    only that sample is ranked, never the whole group. Each document joins
+    the list of its nearest centre; each query searches the lists of its
+    ``probe_share`` nearest centres with the exact blocked search, so the
+    returned scores are exact. ``queries`` and ``docs`` hold (group, id,
+    unit) with unit-length vectors.
+    """
+    sizes = docs.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    n_lists = F.least(F.lit(max_lists), F.greatest(F.lit(1), F.ceil(F.sqrt(F.col("_n"))))).cast("int")
+    sized = sizes.select(group, "_n", n_lists.alias("_c"))
+    u = md5_uniform(F.col("id"), seed)
+    drawn = docs.join(lookup_side(sized), group).filter(u < F.least(F.lit(1.0), 2.0 * F.col("_c") / F.col("_n") + 1e-9))
+    ranked = drawn.withColumn("_r", F.row_number().over(Window.partitionBy(group).orderBy(u, F.col("id"))))
+    centres = ranked.filter(F.col("_r") <= F.col("_c")).groupBy(group).agg(
+        F.collect_list(F.struct(F.col("_r").alias("list"), F.col("unit").alias("c"))).alias("_centres"))
+    centres = lookup_side(centres)
+
+    def by_nearness(frame: DataFrame) -> DataFrame:
+        near = F.transform("_centres", lambda c: F.struct((-dot(F.col("unit"), c["c"])).alias("s"), c["list"].alias("list")))
+        return frame.join(centres, group).withColumn("_lists", F.transform(F.array_sort(near), lambda x: x["list"]))
+
+    listed = by_nearness(docs).select(group, "id", "unit", F.element_at("_lists", 1).alias("list"))
+    probes = F.greatest(F.lit(1), F.ceil(F.size("_lists") * probe_share)).cast("int")
+    probing = by_nearness(queries).select(group, "id", "unit", F.explode(F.slice("_lists", 1, probes)).alias("list"))
+    cell = F.concat_ws("#", F.col(group), F.col("list").cast("string"))
+    found = topk_exact(probing.withColumn("_cell", cell), listed.withColumn("_cell", cell), k,
+                       group="_cell", block_rows=block_rows)
+    w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("did"))
+    best = found.withColumn("_rk", F.row_number().over(w)).filter(F.col("_rk") <= k)
+    return best.select("qid", F.col("_rk").cast("int").alias("rank"), "did", "score")

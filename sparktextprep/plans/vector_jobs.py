@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparktextprep.functions.arrays import cosine, dot, euclidean, manhattan, prefix_keep, unit
-from sparktextprep.functions.keys import seeded_md5
 from sparktextprep.operators import metrics as M
 from sparktextprep.operators.ordering import running_totals
-from sparktextprep.operators.vectors import pair_scores, pool_first, pool_mean, topk_exact, unit_vectors
+from sparktextprep.operators.vectors import pair_scores, pool_first, pool_mean, topk_exact, topk_ivf, unit_vectors
 from sparktextprep.sources.tables import read_table
 
 MATRYOSHKA_DIMS = (8, 16, 32, 64)
@@ -65,39 +64,12 @@ def topk_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
                                       F.col("did").alias("doc_vec_id"), "score")
 
 
-def topk_search_approx(spark: SparkSession, data_dir: str, k: int = 10, docs_per_list: int = 32,
-                       probe_share: float = 0.34, seed: int = 42) -> DataFrame:
-    """Approximate top-k by an inverted file: exact search inside the nearest lists only.
-
-    Passages are assigned to the nearest of ``n / docs_per_list`` seeded
-    list centres (passages with the smallest seeded hash); each query
-    searches the lists of its ``probe_share`` nearest centres. Scores of
-    returned pairs are exact.
-    """
+def topk_search_approx(spark: SparkSession, data_dir: str, k: int = 10, probe_share: float = 0.34,
+                       seed: int = 42) -> DataFrame:
+    """Approximate top-k by an inverted file (:func:`topk_ivf`): exact search inside the nearest lists only."""
     q, d = search_sides(spark, data_dir)
-    sizes = d.groupBy("collection").agg(F.count(F.lit(1)).alias("_n"))
-    n_lists = F.greatest(F.lit(1), F.ceil(F.col("_n") / docs_per_list)).cast("int")
-    keyed = d.withColumn("_h", seeded_md5(F.col("id"), seed)).join(sizes.withColumn("_c", n_lists), "collection")
-    ranked = keyed.withColumn("_r", F.row_number().over(Window.partitionBy("collection").orderBy("_h", "id")))
-    centres = ranked.filter(F.col("_r") <= F.col("_c")).groupBy("collection").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("_r").alias("list"), F.col("unit").alias("c")))).alias("_centres"),
-        F.first("_c").alias("_c"),
-    )
-
-    def nearest(frame: DataFrame) -> DataFrame:
-        j = frame.join(centres, "collection")
-        scored = F.transform("_centres", lambda c: F.struct((-dot(F.col("unit"), c["c"])).alias("s"), c["list"].alias("list")))
-        return j.withColumn("_lists", F.transform(F.array_sort(scored), lambda x: x["list"]))
-
-    docs = nearest(d).select("collection", "id", "unit", F.element_at("_lists", 1).alias("list"))
-    probes = F.greatest(F.lit(1), F.ceil(F.col("_c") * probe_share)).cast("int")
-    qs = nearest(q).select("collection", "id", "unit", F.explode(F.slice("_lists", 1, probes)).alias("list"))
-    cell = F.concat_ws("#", F.col("collection"), F.col("list").cast("string"))
-    found = topk_exact(qs.withColumn("_cell", cell), docs.withColumn("_cell", cell), k, group="_cell")
-    w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("did"))
-    best = found.withColumn("_rk", F.row_number().over(w)).filter(F.col("_rk") <= k)
-    return best.select(F.col("qid").alias("query_vec_id"), F.col("_rk").cast("int").alias("rank"),
-                       F.col("did").alias("doc_vec_id"), "score")
+    return topk_ivf(q, d, k, probe_share=probe_share, seed=seed).select(
+        F.col("qid").alias("query_vec_id"), "rank", F.col("did").alias("doc_vec_id"), "score")
 
 
 def latest_judgments(spark: SparkSession, data_dir: str) -> DataFrame:
