@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparktextprep.functions.arrays import argmax, has_nan, softmax
 from sparktextprep.operators.ordering import ordinals
 from sparktextprep.plans.inputs import current_examples, datasets, scored_examples
+from sparktextprep.plans.sql_parts import CURRENT_EXAMPLES_CTE
 
 GROUP = ["run_name", "dataset", "split"]
 
@@ -72,3 +73,30 @@ def write_prediction_files(lines: DataFrame, path: str) -> None:
     body = lines.select(*GROUP, F.col("index"), F.regexp_extract("line", r"^[^\t]*\t(.*)$", 1).alias("prediction"))
     (body.sortWithinPartitions("index").write.mode("errorifexists").partitionBy(*GROUP)
      .option("header", True).option("sep", "\t").option("quote", "").option("escapeQuotes", False).csv(path))
+
+
+# Distinct score rows of test splits with their task's prediction columns.
+_PREDICTED_CTE = CURRENT_EXAMPLES_CTE + """,
+t AS (SELECT c.example_id, c.dataset, c.split, d.task, list_sort(d.label_names) AS names
+      FROM current c JOIN datasets d USING (dataset) WHERE c.split = 'test' OR starts_with(c.split, 'test_')),
+j AS (SELECT s.score_id, s.run_name, s.example_id, t.dataset, t.split, t.task, t.names, s.logits,
+        list_bool_or(list_transform(s.logits, lambda x: isnan(x))) AS nan
+      FROM (SELECT DISTINCT * FROM score_rows) s JOIN t USING (example_id)),
+k AS (SELECT *, NOT nan AND len(logits) = CASE WHEN task = 'regression' THEN 1 ELSE len(names) END AS ok,
+        list_transform(logits, lambda x: exp(x - list_max(logits))) AS e FROM j),
+p AS (SELECT score_id, run_name, example_id, dataset, split, task,
+        CASE WHEN ok AND task = 'binary' THEN e[2] / list_sum(e)
+             WHEN ok AND task = 'regression' THEN CAST(logits[1] AS DOUBLE) END AS prediction,
+        CASE WHEN ok AND task = 'multiclass' THEN names[list_position(logits, list_max(logits))] END AS prediction_label,
+        CASE WHEN ok AND task = 'multiclass' THEN list_max(e) / list_sum(e) END AS prediction_prob,
+        CASE WHEN ok AND task IN ('binary', 'multiclass') THEN names[list_position(logits, list_max(logits))] END AS class_name
+      FROM k)"""
+
+PREDICT_ONLY_SQL = "WITH " + _PREDICTED_CTE + """
+SELECT score_id, run_name, example_id, dataset, split, prediction, prediction_label, prediction_prob FROM p"""
+
+WRITE_PREDICTION_TEXT_SQL = "WITH " + _PREDICTED_CTE + """,
+v AS (SELECT run_name, dataset, split, example_id, score_id,
+        coalesce(CASE WHEN task = 'regression' THEN printf('%.3f', prediction) ELSE class_name END, 'null') AS v FROM p),
+n AS (SELECT *, row_number() OVER (PARTITION BY run_name, dataset, split ORDER BY example_id, score_id) - 1 AS i FROM v)
+SELECT run_name, dataset, split, CAST(i AS BIGINT) AS index, CAST(i AS VARCHAR) || chr(9) || v AS line FROM n"""
