@@ -41,7 +41,7 @@ def span_loss(start_logits: Column, end_logits: Column, start: Column, end: Colu
 
     Positions are clamped to [0, n]; position n (outside the sequence) is
     ignored. A row counts when at least one of its positions is used; its
-    loss averages the used ends' cross-entropy over two, as the reference
+    loss averages the used ends' cross-entropy over two, as the usual span
     objective does with ignored positions.
     """
     n = F.size(start_logits)
