@@ -26,11 +26,11 @@ CJK_CLASS = r"\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{2F
 PUNCT_SYMBOLS = r"$+<=>^`|~"
 
 # One token: a CJK ideograph, a punctuation character, or a run of anything
-# else that is not blank.
+# else that is not blank (matched possessively: a run never gives back).
 TOKEN_PATTERN = (
     "[" + CJK_CLASS + "]"
     + "|[\\p{P}" + PUNCT_SYMBOLS + "]"
-    + "|[^" + BLANK_CLASS + "\\p{P}" + PUNCT_SYMBOLS + CJK_CLASS + "]+"
+    + "|[^" + BLANK_CLASS + "\\p{P}" + PUNCT_SYMBOLS + CJK_CLASS + "]++"
 )
 
 BLANK_PATTERN = "^[" + BLANK_CLASS + "]*$"

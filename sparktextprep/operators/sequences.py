@@ -45,7 +45,9 @@ def cut_blocks(
     edge = F.array(F.lit(None).cast("string"))
     framed = F.concat(edge, F.col(tokens), edge)
     exploded = offs.select(*group, "batch", "_L", "_off", "_total", (F.size(tokens) + 1).alias("_last"),
-                           F.posexplode(framed).alias("_p", "token"))
+                           F.posexplode_outer(framed).alias("_p", "token"))
+    # framed lists are never empty; the outer explode only stops the optimizer from
+    # re-evaluating the token lists in an inferred filter below this step
     gpos = F.col("_off") + F.col("_p")
     kept = exploded.filter(F.floor(gpos / F.col("_L")) < F.floor(F.col("_total") / F.col("_L")))
     v = vocab.select(*group, "token", "token_id")

@@ -66,8 +66,15 @@ def special_mask(ids: Column, specials: Sequence[int] = SPECIAL_IDS) -> Column:
 
 
 def token_counts(df: DataFrame, group: Sequence[str], tokens: str = "tokens") -> DataFrame:
-    """(group, token, n): token frequencies; a partial aggregation, so hot tokens combine map-side."""
-    return df.select(*group, F.explode(tokens).alias("token")).groupBy(*group, "token").agg(F.count(F.lit(1)).alias("n"))
+    """(group, token, n): token frequencies; a partial aggregation, so hot tokens combine map-side.
+
+    The outer explode (then dropping the null it gives for an empty list)
+    keeps the optimizer from inferring a ``size(tokens) > 0`` filter below
+    the explode, which would tokenize every text a second time before the
+    scan's rows are spread.
+    """
+    exploded = df.select(*group, F.explode_outer(tokens).alias("token")).filter(F.col("token").isNotNull())
+    return exploded.groupBy(*group, "token").agg(F.count(F.lit(1)).alias("n"))
 
 
 def build_vocab(counts: DataFrame, group: Sequence[str], size: int = VOCAB_SIZE) -> DataFrame:
@@ -99,6 +106,7 @@ def encode_with_vocab(
     tokens: str = "tokens",
     out: str = "ids",
     max_inner: Column | None = None,
+    carry: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``out``: vocabulary ids of ``tokens`` in order, unknown tokens 100.
 
@@ -106,15 +114,22 @@ def encode_with_vocab(
     (broadcast while its size is within the bound of :func:`lookup_side`)
     and collected back per ``key`` in position order. ``max_inner`` cuts the
     token list before exploding, so long texts are not exploded past the
-    length that is kept.
+    length that is kept. With ``carry`` the result holds ``key``, ``group``,
+    the ``carry`` columns (all fixed per key) and ``out``, taken through the
+    regrouping, so the rows are not joined back to ``df``; without it every
+    column of ``df`` is kept by a join on ``key``.
     """
+    extra = [c for c in (carry or ()) if c not in (key, *group)]
     toks = F.col(tokens) if max_inner is None else F.slice(F.col(tokens), 1, F.greatest(max_inner, F.lit(0)))
-    exploded = df.select(key, *group, F.posexplode_outer(toks).alias("_pos", "token"))
+    exploded = df.select(key, *group, *extra, F.posexplode_outer(toks).alias("_pos", "token"))
     v = vocab.select(*group, "token", "token_id")
     looked = exploded.join(lookup_side(v), [*group, "token"], "left")
     pair = F.when(F.col("_pos").isNotNull(), F.struct("_pos", F.coalesce("token_id", F.lit(UNK_ID)).alias("id")))
-    regrouped = looked.groupBy(key).agg(F.array_sort(F.collect_list(pair)).alias("_pairs"))
-    ids = regrouped.select(key, F.transform("_pairs", lambda p: p["id"]).cast("array<int>").alias(out))
+    kept = [key, *group, *extra] if carry is not None else [key]
+    regrouped = looked.groupBy(*kept).agg(F.array_sort(F.collect_list(pair)).alias("_pairs"))
+    ids = regrouped.select(*kept, F.transform("_pairs", lambda p: p["id"]).cast("array<int>").alias(out))
+    if carry is not None:
+        return ids
     return df.join(ids, key, "left")
 
 

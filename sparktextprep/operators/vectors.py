@@ -166,7 +166,8 @@ def topk_ivf(
 
     listed = by_nearness(docs).select(group, "id", "unit", F.element_at("_lists", 1).alias("list"))
     probes = F.greatest(F.lit(1), F.ceil(F.size("_lists") * probe_share)).cast("int")
-    probing = by_nearness(queries).select(group, "id", "unit", F.explode(F.slice("_lists", 1, probes)).alias("list"))
+    # outer explode (lists are never empty): no inferred filter recomputing the centre distances
+    probing = by_nearness(queries).select(group, "id", "unit", F.explode_outer(F.slice("_lists", 1, probes)).alias("list"))
     cell = F.concat_ws("#", F.col(group), F.col("list").cast("string"))
     found = topk_exact(probing.withColumn("_cell", cell), listed.withColumn("_cell", cell), k,
                        group="_cell", block_rows=block_rows)

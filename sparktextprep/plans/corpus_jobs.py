@@ -29,6 +29,7 @@ from sparktextprep.operators.tokens import (
     wordpiece,
 )
 from sparktextprep.plans.inputs import datasets, materialized
+from sparktextprep.session import spread
 from sparktextprep.sources.tables import read_table
 
 TRUNCATE_CAP = 512
@@ -37,8 +38,8 @@ PAD_BATCH_ROWS = 32
 
 
 def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """corpus_lines with the corpus's max_seq_length as ``max_len``."""
-    lines = read_table(spark, data_dir, "corpus_lines")
+    """corpus_lines with the corpus's max_seq_length as ``max_len`` (spread for tokenizing)."""
+    lines = spread(read_table(spark, data_dir, "corpus_lines"))
     lengths = datasets(spark, data_dir).select(F.col("dataset").alias("corpus"), F.col("max_seq_length").alias("max_len"))
     return lines.join(lengths, "corpus", "left")
 
@@ -46,7 +47,7 @@ def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_vocabularies(spark: SparkSession, data_dir: str, size: int = VOCAB_SIZE) -> DataFrame:
     """(corpus, token, token_id, n) of every corpus, materialised once."""
     def build() -> DataFrame:
-        lines = read_table(spark, data_dir, "corpus_lines")
+        lines = spread(read_table(spark, data_dir, "corpus_lines"))
         tokens = lines.select("corpus", basic_tokens(F.col("text")).alias("tokens"))
         return build_vocab(token_counts(tokens, ["corpus"]), ["corpus"], size)
 
@@ -61,15 +62,15 @@ def blank_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basic_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per basic token of every line, with its position in the line."""
-    lines = read_table(spark, data_dir, "corpus_lines")
-    return lines.select("line_id", F.posexplode(basic_tokens(F.col("text"))).alias("pos", "token")).select(
-        "line_id", F.col("pos").cast("int"), "token"
-    )
+    lines = spread(read_table(spark, data_dir, "corpus_lines"))
+    # outer explode: no inferred size filter that would tokenize each text twice
+    exploded = lines.select("line_id", F.posexplode_outer(basic_tokens(F.col("text"))).alias("pos", "token"))
+    return exploded.filter(F.col("pos").isNotNull()).select("line_id", F.col("pos").cast("int"), "token")
 
 
 def build_vocabulary(spark: SparkSession, data_dir: str, corpus: str = "web_corpus", size: int = VOCAB_SIZE) -> DataFrame:
     """Reserved ids plus the most frequent basic tokens of one corpus, with their counts."""
-    lines = read_table(spark, data_dir, "corpus_lines").filter(F.col("corpus") == corpus)
+    lines = spread(read_table(spark, data_dir, "corpus_lines").filter(F.col("corpus") == corpus))
     tokens = lines.select(F.lit(corpus).alias("corpus"), basic_tokens(F.col("text")).alias("tokens"))
     kept = build_vocab(token_counts(tokens, ["corpus"]), ["corpus"], size)
     specials = special_rows(spark.range(1).select(F.lit(corpus).alias("corpus")))
@@ -84,7 +85,7 @@ def encoded_lines(spark: SparkSession, data_dir: str, max_inner: int | None = No
     tok = lines.withColumn("tokens", basic_tokens(F.col("text")))
     vocab = corpus_vocabularies(spark, data_dir)
     cap = None if max_inner is None else F.lit(max_inner)
-    return encode_with_vocab(tok, vocab, "line_id", ["corpus"], "tokens", "ids", max_inner=cap)
+    return encode_with_vocab(tok, vocab, "line_id", ["corpus"], "tokens", "ids", max_inner=cap, carry=["max_len"])
 
 
 def encode_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +134,7 @@ def unknown_ratio_check(spark: SparkSession, data_dir: str, limit: float = 0.10)
     lines = corpus_lines(spark, data_dir).filter(~is_blank(F.col("text")))
     tok = lines.withColumn("tokens", basic_tokens(F.col("text")))
     enc = encode_with_vocab(tok, corpus_vocabularies(spark, data_dir), "line_id", ["corpus"],
-                            max_inner=F.lit(TRUNCATE_CAP - 2))
+                            max_inner=F.lit(TRUNCATE_CAP - 2), carry=[])
     ids = frame_ids(F.col("ids"), TRUNCATE_CAP)
     agg = enc.groupBy("corpus").agg(
         F.sum(F.size(ids)).cast("long").alias("n_ids"), F.sum(unk_share(ids)).cast("long").alias("n_unknown")
@@ -169,7 +170,7 @@ def length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def length_quantiles_approx(spark: SparkSession, data_dir: str, qs: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
     """Approximate framed-length quantiles per corpus from a mergeable sketch (no sort)."""
-    lines = read_table(spark, data_dir, "corpus_lines").filter(F.col("text").isNotNull())
+    lines = spread(read_table(spark, data_dir, "corpus_lines").filter(F.col("text").isNotNull()))
     n = F.size(basic_tokens(F.col("text"))) + 2
     agg = lines.groupBy("corpus").agg(F.percentile_approx(n, list(qs), 10000).alias("_q"))
     return agg.select("corpus", F.posexplode("_q").alias("_i", "length")).select(
@@ -186,7 +187,7 @@ def mlm_line_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_rows(lines: DataFrame, vocab: DataFrame) -> DataFrame:
     """Line-by-line rows from non-blank lines with ``max_len``; shared by the batch and stream jobs."""
     tok = lines.withColumn("tokens", basic_tokens(F.col("text")))
-    enc = encode_with_vocab(tok, vocab, "line_id", ["corpus"], max_inner=F.col("max_len") - 2)
+    enc = encode_with_vocab(tok, vocab, "line_id", ["corpus"], max_inner=F.col("max_len") - 2, carry=["max_len"])
     ids = frame_ids(F.col("ids"), F.col("max_len"))
     return enc.select("line_id", "corpus", ids.alias("input_ids"), special_mask(ids).alias("special_tokens_mask"),
                       F.size(ids).cast("int").alias("n_tokens"))
@@ -227,7 +228,7 @@ def wordpiece_split(spark: SparkSession, data_dir: str, top: int = 2000) -> Data
     (collected: bounded by ``top``); splitting runs as a vectorised pandas
     UDF over the distinct-token table, not over rows.
     """
-    lines = read_table(spark, data_dir, "corpus_lines")
+    lines = spread(read_table(spark, data_dir, "corpus_lines"))
     counts = token_counts(lines.select(basic_tokens(F.col("text")).alias("tokens")), [])
     best = [r["token"] for r in counts.orderBy(F.col("n").desc(), F.col("token")).limit(top).collect()]
     pieces = set()

@@ -200,8 +200,8 @@ def classification_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     ks_b = M.ks_statistic(binary, GROUP).select(*GROUP, F.lit("ks").alias("metric"), F.col("ks").alias("value"))
     multi = rows.filter((F.col("_metric") == "auc") & (F.col("_task") == "multiclass"))
-    per_class = multi.select(*GROUP, "label_id", "n_classes", F.posexplode(softmax(F.col("logits"))).alias("cls", "score"))
-    per_class = per_class.filter(F.col("cls") < F.col("n_classes")).select(
+    per_class = multi.select(*GROUP, "label_id", "n_classes", F.posexplode_outer(softmax(F.col("logits"))).alias("cls", "score"))
+    per_class = per_class.filter(F.col("cls").isNotNull() & (F.col("cls") < F.col("n_classes"))).select(
         *GROUP, "cls", "score", (F.col("label_id") == F.col("cls")).cast("int").alias("label")
     )
     ovr = M.roc_auc(per_class, [*GROUP, "cls"], single_class=None).groupBy(*GROUP).agg(

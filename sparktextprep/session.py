@@ -36,3 +36,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     path = f"{base.rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the cluster's default parallelism when its scan yields fewer partitions.
+
+    For per-row work that is expensive (tokenizing text): a table stored in
+    fewer splits than there are cores would otherwise run it in a few
+    tasks. Inputs with enough splits - every large input - pass unchanged,
+    so no shuffle is added where the scan already spreads the work.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
