@@ -80,13 +80,21 @@ def token_counts(df: DataFrame, group: Sequence[str], tokens: str = "tokens") ->
 def build_vocab(counts: DataFrame, group: Sequence[str], size: int = VOCAB_SIZE) -> DataFrame:
     """(group, token, token_id, n): the size - 104 most frequent tokens, ties by code point.
 
-    Ids start at 104 in rank order. ``row_number() <= k`` gets a partial
-    per-group limit before the shuffle, so only k candidates per map task
-    and group move.
+    Ids start at 104 in rank order. No task ranks a whole group's distinct
+    tokens: a histogram of the counts (one row per group and count value,
+    small) gives every count value the number of tokens counted more often;
+    only count values that still fit are joined back, and tokens are
+    ranked within their own count value (by token), so the ranking work is
+    spread over the count values and limited to the tokens that can enter.
     """
     keep = size - FIRST_TOKEN_ID
-    w = Window.partitionBy(*group).orderBy(F.col("n").desc(), F.col("token"))
-    ranked = counts.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= keep)
+    hist = counts.groupBy(*group, "n").agg(F.count(F.lit(1)).alias("_k"))
+    higher = Window.partitionBy(*group).orderBy(F.col("n").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    fits = hist.select(*group, "n", F.coalesce(F.sum("_k").over(higher), F.lit(0)).alias("_above")).filter(
+        F.col("_above") < keep)
+    candidates = counts.join(lookup_side(fits), [*group, "n"])
+    within = Window.partitionBy(*group, "n").orderBy("token")
+    ranked = candidates.withColumn("_r", F.col("_above") + F.row_number().over(within)).filter(F.col("_r") <= keep)
     return ranked.select(*group, "token", (F.col("_r") + FIRST_TOKEN_ID - 1).cast("int").alias("token_id"), "n")
 
 

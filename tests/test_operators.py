@@ -299,3 +299,18 @@ def test_wordpiece_greedy_longest_match():
     assert wordpiece("xyz", pieces) == ["[UNK]"]
     assert wordpiece("a" * 101, pieces) == ["[UNK]"]
     assert wordpiece("affable", pieces) == ["a", "##ff", "##able"]
+
+
+def test_build_vocab_cuts_through_ties(spark):
+    from sparktextprep.operators.tokens import build_vocab
+
+    rnd = random.Random(4)
+    rows = [("big", f"t{i:03d}", rnd.choice([1, 2, 2, 3, 5, 5, 5, 9])) for i in range(300)]
+    rows += [("tiny", "z", 4), ("tiny", "a", 4), ("tiny", "m", 7)]
+    counts = spark.createDataFrame(rows, "corpus string, token string, n long")
+    got = {(r["corpus"], r["token"]): r["token_id"] for r in build_vocab(counts, ["corpus"], size=104 + 50).collect()}
+    want = {}
+    for g in ("big", "tiny"):
+        ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:50]
+        want.update({(g, t): 104 + i for i, (_, t, _) in enumerate(ranked)})
+    assert got == want
