@@ -10,7 +10,7 @@ from __future__ import annotations
 import functools
 import unicodedata
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters Python's str.isspace() treats as blank: the Unicode White_Space
@@ -110,3 +110,16 @@ def mask_personal_data(col: Column) -> tuple[Column, Column]:
         count = count + F.size(F.regexp_extract_all(text, F.lit(pattern), 0))
         text = F.regexp_replace(text, pattern, placeholder)
     return text, F.when(col.isNull(), F.lit(0)).otherwise(count).cast("int")
+
+
+def mask_personal_columns(df: DataFrame, col: str, count_col: str) -> DataFrame:
+    """``col`` with e-mail, IPv4 and phone strings replaced, and ``count_col`` replacements.
+
+    The same rules as :func:`mask_personal_data`, one column per step, so
+    each pattern runs once on the text the previous step left.
+    """
+    out = df.withColumn(count_col, F.lit(0))
+    for pattern, placeholder in PERSONAL_DATA:
+        out = out.withColumn(count_col, F.col(count_col) + F.coalesce(F.size(F.regexp_extract_all(F.col(col), F.lit(pattern), 0)), F.lit(0)))
+        out = out.withColumn(col, F.regexp_replace(F.col(col), pattern, placeholder))
+    return out.withColumn(count_col, F.when(F.col(col).isNull(), F.lit(0)).otherwise(F.col(count_col)).cast("int"))

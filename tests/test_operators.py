@@ -314,3 +314,15 @@ def test_build_vocab_cuts_through_ties(spark):
         ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:50]
         want.update({(g, t): 104 + i for i, (_, t, _) in enumerate(ranked)})
     assert got == want
+
+
+def test_mask_personal_columns_equal_expression_form(spark):
+    from sparktextprep.functions.text import mask_personal_columns
+
+    # made-up contact strings for the test
+    rows = [("mail a@b.io, 10.1.2.3 and +44 20 7946 0958",), ("12345678901@x.com",), ("",), (None,)]
+    df = spark.createDataFrame(rows, "s string")
+    text, n = mask_personal_data(F.col("s"))
+    want = [tuple(r) for r in df.select(text.alias("s"), n.alias("n")).collect()]
+    got = [tuple(r) for r in mask_personal_columns(df, "s", "n").select("s", "n").collect()]
+    assert got == want
