@@ -95,31 +95,62 @@ def start_line_rows(spark: SparkSession, source: str, vocab: DataFrame, lengths:
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def _framed(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(ids, starts, lengths): [101] + ids + [102] of every line of ``pdf`` in order, as one flat array.
+
+    ``pdf`` holds one row per token (pos, id), sorted by line then pos; a
+    line without tokens has one row with a null id.
+    """
+    keys = pd.MultiIndex.from_frame(pdf[["ingested_at", "line_id"]])
+    codes, uniques = pd.factorize(keys)
+    ids = pdf["id"].to_numpy(dtype=np.float64)
+    valid = ~np.isnan(ids)
+    counts = np.bincount(codes[valid], minlength=len(uniques))
+    lengths = counts + 2
+    starts = np.concatenate([[0], np.cumsum(lengths)[:-1]]).astype(np.int64)
+    flat = np.empty(int(lengths.sum()), dtype=np.int64)
+    flat[starts] = CLS_ID
+    flat[starts + lengths - 1] = SEP_ID
+    first_token = np.concatenate([[0], np.cumsum(counts)[:-1]])
+    within = np.arange(int(valid.sum())) - np.repeat(first_token, counts)
+    flat[np.repeat(starts, counts) + 1 + within] = ids[valid].astype(np.int64)
+    return flat, starts, lengths
+
+
 def _cut(lengths: dict[str, int], batch_rows: int):
+    """Per corpus: number the arriving lines, cut each line batch into blocks, keep the open batch's rest.
+
+    Works per batch of lines with numpy slices, not per line: the framed ids
+    of the lines of one batch are concatenated once and reshaped into blocks.
+    """
     def cut(key, pdfs, state):
         corpus = key[0]
         length = int(lengths[corpus])
         if state.exists:
             n_lines, block, leftover = state.get
-            leftover = list(leftover)
+            leftover = np.asarray(list(leftover), dtype=np.int64)
         else:
-            n_lines, block, leftover = 0, 0, []
+            n_lines, block, leftover = 0, 0, np.empty(0, dtype=np.int64)
         pdf = pd.concat(list(pdfs), ignore_index=True)
         pdf = pdf.sort_values(["ingested_at", "line_id", "pos"], na_position="first", kind="stable")
+        flat, starts, sizes = _framed(pdf)
+        batch_of = (n_lines + np.arange(len(starts))) // batch_rows
         out = []
-        for _, line in pdf.groupby(["ingested_at", "line_id"], sort=False):
-            ids = line["id"].dropna().astype(np.int64).tolist()
-            batch = n_lines // batch_rows
-            leftover.extend([CLS_ID, *ids, SEP_ID])
-            while len(leftover) >= length:
-                piece = leftover[:length]
-                out.append((corpus, batch, block, piece, [1 if x in (CLS_ID, SEP_ID) else 0 for x in piece]))
-                leftover = leftover[length:]
-                block += 1
-            n_lines += 1
-            if n_lines % batch_rows == 0:
-                leftover, block = [], 0
-        state.update((n_lines, block, leftover))
+        for b in np.unique(batch_of):
+            lines = np.flatnonzero(batch_of == b)
+            first, last = lines[0], lines[-1]
+            piece = np.concatenate([leftover, flat[starts[first]:starts[last] + sizes[last]]])
+            whole = len(piece) // length
+            for j in range(whole):
+                ids = piece[j * length:(j + 1) * length]
+                out.append((corpus, int(b), block + j, ids.tolist(),
+                            ((ids == CLS_ID) | (ids == SEP_ID)).astype(np.int64).tolist()))
+            block += whole
+            leftover = piece[whole * length:]
+            if (n_lines + last + 1) % batch_rows == 0:
+                leftover, block = np.empty(0, dtype=np.int64), 0
+        n_lines += len(starts)
+        state.update((int(n_lines), int(block), [int(x) for x in leftover]))
         yield pd.DataFrame(out, columns=["corpus", "batch", "block", "input_ids", "special_tokens_mask"])
 
     return cut
