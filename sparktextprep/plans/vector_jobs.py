@@ -371,3 +371,14 @@ def choice_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     total = j.agg(F.avg(hit).alias("accuracy"), F.count(F.lit(1)).alias("n_questions")).select(
         F.lit("all").alias("collection"), "accuracy", "n_questions")
     return by_c.unionByName(total)
+
+
+CHOICE_ACCURACY_SQL = "WITH " + _VALID_VECTORS + """,
+c AS (SELECT q.collection, j.query_vec_id, j.doc_vec_id, j.grade,
+        list_inner_product(q.e, d.e) / (q.nrm * d.nrm) AS score
+      FROM lj j JOIN vv q ON q.vec_id = j.query_vec_id JOIN vv d ON d.vec_id = j.doc_vec_id),
+spread AS (SELECT query_vec_id, max(grade) AS top FROM c GROUP BY query_vec_id HAVING max(grade) > min(grade)),
+picked AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY query_vec_id ORDER BY score DESC, doc_vec_id) = 1),
+h AS (SELECT p.collection, CASE WHEN p.grade = s.top THEN 1.0 ELSE 0.0 END AS hit FROM picked p JOIN spread s USING (query_vec_id))
+SELECT collection, avg(hit) AS accuracy, count(*) AS n_questions FROM h GROUP BY collection
+UNION ALL SELECT 'all', avg(hit), count(*) FROM h"""
\ No newline at end of file

@@ -21,6 +21,7 @@ CASES = [
     (V.rerank_evaluate, V.RERANK_EVALUATE_SQL),
     (V.sts_evaluate, V.STS_EVALUATE_SQL),
     (V.pair_classify_evaluate, V.PAIR_CLASSIFY_EVALUATE_SQL),
+    (V.choice_accuracy, V.CHOICE_ACCURACY_SQL),
 ]
 
 
