@@ -48,8 +48,13 @@ def predict_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_predictions(df: DataFrame, path: str) -> None:
-    """One CSV dataset with header per run, dataset and test split (folders by partition)."""
-    df.write.mode("errorifexists").partitionBy(*GROUP).option("header", True).csv(path)
+    """One CSV file with header per run, dataset and test split (one folder each).
+
+    Rows are shuffled by (run, dataset, split) first, so each test set is
+    written by one task into one file.
+    """
+    (df.repartition(*GROUP).write.mode("errorifexists").partitionBy(*GROUP)
+     .option("header", True).csv(path))
 
 
 def prediction_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +74,9 @@ def write_prediction_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_prediction_files(lines: DataFrame, path: str) -> None:
-    """Text files with the header 'index<TAB>prediction', one folder per run, dataset and split."""
+    """One text file with the header 'index<TAB>prediction' per run, dataset and split, lines in index order."""
     body = lines.select(*GROUP, F.col("index"), F.regexp_extract("line", r"^[^\t]*\t(.*)$", 1).alias("prediction"))
-    (body.sortWithinPartitions("index").write.mode("errorifexists").partitionBy(*GROUP)
+    (body.repartition(*GROUP).sortWithinPartitions(*GROUP, "index").write.mode("errorifexists").partitionBy(*GROUP)
      .option("header", True).option("sep", "\t").option("quote", "").option("escapeQuotes", False).csv(path))
 
 

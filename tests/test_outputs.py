@@ -88,3 +88,33 @@ def test_written_preparations_read_back(spark, scratch_dir):
     blocks = fresh(scratch_dir, "blocks")
     O.write_mlm_blocks(spark, d, blocks)
     assert rows(spark.read.parquet(f"{blocks}/blocks").select(*C.mlm_blocks(spark, d).columns)) == rows(C.mlm_blocks(spark, d))
+
+
+def test_prediction_files_one_per_test_set(spark, scratch_dir):
+    from sparktextprep.plans import predict_jobs as P
+
+    d = data_dir()
+    csv_root, text_root = fresh(scratch_dir, "pred-csv"), fresh(scratch_dir, "pred-text")
+    pred = P.predict_only(spark, d)
+    P.write_predictions(pred, csv_root)
+    lines = P.prediction_lines(spark, d)
+    P.write_prediction_files(lines, text_root)
+    groups = {tuple(r) for r in pred.select("run_name", "dataset", "split").distinct().collect()}
+    for root, ext in ((csv_root, ".csv"), (text_root, ".csv")):
+        for run, ds, split in groups:
+            folder = os.path.join(root, f"run_name={run}", f"dataset={ds}", f"split={split}")
+            files = [f for f in os.listdir(folder) if f.endswith(ext)]
+            assert len(files) == 1
+    want = {}
+    for r in lines.collect():
+        want.setdefault((r["run_name"], r["dataset"], r["split"]), []).append((r["index"], r["line"]))
+    for (run, ds, split), got_lines in want.items():
+        folder = os.path.join(text_root, f"run_name={run}", f"dataset={ds}", f"split={split}")
+        (name,) = [f for f in os.listdir(folder) if f.endswith(".csv")]
+        with open(os.path.join(folder, name), encoding="utf-8") as fh:
+            text = fh.read().splitlines()
+        assert text[0] == "index\tprediction"
+        assert text[1:] == [line for _, line in sorted(got_lines)]
+    back = spark.read.option("header", True).csv(csv_root)
+    assert back.count() == pred.count()
+    assert "content" not in back.columns and "label" not in back.columns
