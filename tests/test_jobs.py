@@ -157,3 +157,16 @@ def test_cluster_vectors_laws(spark):
             d2 = {c: float(np.sum((vec[r["vec_id"]] - m) ** 2)) for c, m in means.items()}
             assert r["distance"] == pytest.approx(d2[r["cluster"]], abs=1e-6)
             assert d2[r["cluster"]] <= min(d2.values()) + 1e-6
+
+
+def test_head_is_saved_next_to_its_labels(spark, scratch_dir):
+    from pyspark.ml.classification import LogisticRegressionModel
+
+    folder = os.path.join(scratch_dir, "head-model")
+    pred = S.head_fit_predict(spark, data_dir(), folder).collect()
+    model = LogisticRegressionModel.load(f"{folder}/head")
+    labels = sorted(r["label"] for r in spark.read.parquet(f"{folder}/labels").collect())
+    assert model.numClasses == max(labels) + 1
+    assert len(pred) > 0
+    with pytest.raises(Exception):
+        S.head_fit_predict(spark, data_dir(), folder)
