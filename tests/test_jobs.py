@@ -170,3 +170,33 @@ def test_head_is_saved_next_to_its_labels(spark, scratch_dir):
     assert len(pred) > 0
     with pytest.raises(Exception):
         S.head_fit_predict(spark, data_dir(), folder)
+
+
+def test_split_leakage_on_built_rows(spark, scratch_dir):
+    """Made-up review texts: copies across splits in other case and spacing, a blank text, a null title."""
+    import datetime as dt
+    import uuid
+
+    folder = os.path.join(scratch_dir, f"leak-{uuid.uuid4().hex[:8]}")
+    spark.read.parquet(os.path.join(data_dir(), "datasets.parquet")).write.parquet(f"{folder}/datasets.parquet")
+    t0 = dt.datetime(2026, 1, 1)
+    texts = [
+        (1, "reviews_en", "train", None, "Great  film", "1"),
+        (2, "reviews_en", "train", None, "dull plot", "0"),
+        (3, "reviews_en", "validation", None, "great film", "1"),
+        (4, "reviews_en", "validation", None, "  GREAT\tfilm ", "1"),
+        (5, "reviews_en", "validation", None, "new text", "0"),
+        (6, "reviews_en", "test", None, "Dull plot", "-1"),
+        (7, "reviews_en", "test", None, "　", "-1"),
+        (8, "support_tickets", "train", "Login", "cannot sign in", "2"),
+        (9, "support_tickets", "test", None, "cannot sign in", "2"),
+        (10, "support_tickets", "test", "login", "Cannot sign in", "1"),
+    ]
+    rows = [(i, ds, sp, ti, co, la, "f.csv", i, t0, t0 + dt.timedelta(hours=i)) for i, ds, sp, ti, co, la in texts]
+    schema = ("example_id long, dataset string, split string, title string, content string, label string, "
+              "source_file string, line_no long, created_at timestamp, ingested_at timestamp")
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/examples.parquet")
+    got = {(r["dataset"], r["split"]): (r["n_rows"], r["n_leaked"]) for r in E.split_leakage(spark, folder).collect()}
+    # title + content joined by two line feeds: only example 10 repeats the train text of example 8
+    assert got == {("reviews_en", "validation"): (3, 2), ("reviews_en", "test"): (1, 1),
+                   ("support_tickets", "test"): (2, 1)}
