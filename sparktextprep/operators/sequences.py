@@ -112,8 +112,13 @@ def pack(df: DataFrame, batch: str, order: str, ids: str) -> DataFrame:
 
 
 def repad(df: DataFrame, key: str, pos: str, state: str, length: int, width: int) -> DataFrame:
-    """Per key, an array of ``length`` vectors: the kept state at its position, zeros elsewhere."""
-    grouped = df.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct(pos, state))).alias("_m"))
+    """Per key, an array of ``length`` vectors: the kept state at its position, zeros elsewhere.
+
+    Positions outside 0..length-1 are dropped before grouping, so no key
+    collects more than ``length`` states.
+    """
+    kept = df.filter((F.col(pos) >= 0) & (F.col(pos) < length))
+    grouped = kept.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct(pos, state))).alias("_m"))
     zero = F.array_repeat(F.lit(0.0).cast("float"), width)
     return grouped.select(key, F.transform(F.sequence(F.lit(0), F.lit(length - 1)),
                                            lambda i: F.coalesce(F.element_at("_m", i), zero)).alias("states"))

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,14 +29,20 @@ DEFAULT_BLOCK_ROWS = 2048
 
 
 def pool_mean(df: DataFrame, key: str, pos: str, mask: str, state: str) -> DataFrame:
-    """Masked mean per key in double precision; divisor at least 1e-9. Adds n_valid."""
-    grouped = df.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(pos, mask, state))).alias("_s"))
-    width = F.size(F.element_at("_s", 1)[state])
-    zero = F.array_repeat(F.lit(0.0).cast("double"), width)
-    total = F.aggregate("_s", zero, lambda acc, r: F.zip_with(acc, r[state], lambda a, x: a + r[mask].cast("double") * x.cast("double")))
-    n = F.aggregate("_s", F.lit(0), lambda acc, r: acc + r[mask])
-    divisor = F.greatest(n.cast("double"), F.lit(1e-9))
-    return grouped.select(key, F.transform(total, lambda x: x / divisor).alias("pooled"), n.cast("int").alias("n_valid"))
+    """Masked mean per key in double precision; divisor at least 1e-9. Adds n_valid.
+
+    The sum of mask-scaled vectors (Spark ML's ``Summarizer``) and a mask
+    count per key: a partial aggregation, so a key with very many positions
+    is summed map-side instead of being collected into one row. A key with
+    no real token pools to zeros.
+    """
+    weight = F.col(mask).cast("double")
+    vec = array_to_vector(F.transform(F.col(state).cast("array<double>"), lambda x: x * weight))
+    sums = df.select(key, vec.alias("_v"), weight.alias("_w")).groupBy(key).agg(
+        Summarizer.sum(F.col("_v")).alias("_s"), F.sum("_w").alias("_n"))
+    divisor = F.greatest(F.col("_n"), F.lit(1e-9))
+    return sums.select(key, F.transform(vector_to_array(F.col("_s")), lambda x: x / divisor).alias("pooled"),
+                       F.col("_n").cast("int").alias("n_valid"))
 
 
 def pool_first(df: DataFrame, key: str, pos: str, state: str) -> DataFrame:

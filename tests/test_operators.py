@@ -326,3 +326,12 @@ def test_mask_personal_columns_equal_expression_form(spark):
     want = [tuple(r) for r in df.select(text.alias("s"), n.alias("n")).collect()]
     got = [tuple(r) for r in mask_personal_columns(df, "s", "n").select("s", "n").collect()]
     assert got == want
+
+
+def test_pool_mean_with_a_sequence_without_real_tokens(spark):
+    from sparktextprep.operators.vectors import pool_mean
+
+    rows = [(1, 0, 0, [1.0, 2.0]), (1, 1, 0, [3.0, 4.0]), (2, 0, 1, [1.0, 1.0]), (2, 1, 1, [5.0, 3.0]), (2, 2, 0, [9.0, 9.0])]
+    df = spark.createDataFrame(rows, "seq long, pos int, m int, st array<float>")
+    got = {r["seq"]: (list(r["pooled"]), r["n_valid"]) for r in pool_mean(df, "seq", "pos", "m", "st").collect()}
+    assert got == {1: ([0.0, 0.0], 0), 2: ([3.0, 2.0], 2)}
