@@ -198,13 +198,20 @@ def micro_f1(tp: Column, fp: Column, fn: Column) -> Column:
 
 def macro_f1(df: DataFrame, group: Sequence[str], n_classes: str = "n_classes",
              logits: str = "logits", label: str = "label_id") -> DataFrame:
-    """Mean over listed classes of per-class F1 of the argmax prediction (0 when undefined)."""
+    """Mean over listed classes of per-class F1 of the argmax prediction (0 when undefined).
+
+    Rows are first counted per (prediction, label) - a confusion matrix of
+    at most classes x classes cells per group, combined map-side - and only
+    those cells are spread over the classes.
+    """
     pred = df.select(*group, argmax(F.col(logits)).alias("_pred"), F.col(label).alias("_y"), F.col(n_classes).alias("_c"))
-    per_class = pred.select(*group, "_pred", "_y", F.explode(F.sequence(F.lit(0), F.col("_c") - 1)).alias("_k"))
+    cells = pred.groupBy(*group, "_c", "_pred", "_y").agg(F.count(F.lit(1)).alias("_n"))
+    per_class = cells.select(*group, "_pred", "_y", "_n", F.explode(F.sequence(F.lit(0), F.col("_c") - 1)).alias("_k"))
+    n = F.col("_n")
     stats = per_class.groupBy(*group, "_k").agg(
-        F.sum(((F.col("_pred") == F.col("_k")) & (F.col("_y") == F.col("_k"))).cast("long")).alias("tp"),
-        F.sum(((F.col("_pred") == F.col("_k")) & (F.col("_y") != F.col("_k"))).cast("long")).alias("fp"),
-        F.sum(((F.col("_pred") != F.col("_k")) & (F.col("_y") == F.col("_k"))).cast("long")).alias("fn"),
+        F.sum(F.when((F.col("_pred") == F.col("_k")) & (F.col("_y") == F.col("_k")), n).otherwise(0)).alias("tp"),
+        F.sum(F.when((F.col("_pred") == F.col("_k")) & (F.col("_y") != F.col("_k")), n).otherwise(0)).alias("fp"),
+        F.sum(F.when((F.col("_pred") != F.col("_k")) & (F.col("_y") == F.col("_k")), n).otherwise(0)).alias("fn"),
     )
     f1 = micro_f1(F.col("tp"), F.col("fp"), F.col("fn"))
     return stats.groupBy(*group).agg(F.avg(f1).alias("macro_f1"))
