@@ -90,14 +90,13 @@ def distinct_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored_examples(spark: SparkSession, data_dir: str, examples: DataFrame) -> DataFrame:
     """Distinct score rows joined to the given current examples on example_id.
 
-    The join shuffles both sides by example_id; the repeated-write
-    duplicates of score rows (equal score_id) are then removed by a
-    grouping on (example_id, score_id), which that partitioning already
-    satisfies, so de-duplication costs no further shuffle.
+    Repeated writes of a score row (equal score_id) are removed first: the
+    de-duplication is a partial aggregation, so even a group of copies
+    holding a large share of the rows collapses map-side before anything
+    is shuffled, and the join then moves one row per score.
     """
-    scores = read_table(spark, data_dir, "score_rows")
-    joined = scores.join(examples, "example_id")
-    return joined.dropDuplicates(["example_id", "score_id"])
+    scores = read_table(spark, data_dir, "score_rows").dropDuplicates(["score_id"])
+    return scores.join(examples, "example_id")
 
 
 def labelled_scores(spark: SparkSession, data_dir: str, valid_only: bool = False,
