@@ -200,3 +200,30 @@ def test_split_leakage_on_built_rows(spark, scratch_dir):
     # title + content joined by two line feeds: only example 10 repeats the train text of example 8
     assert got == {("reviews_en", "validation"): (3, 2), ("reviews_en", "test"): (1, 1),
                    ("support_tickets", "test"): (2, 1)}
+
+
+def test_label_shift_on_built_rows(spark, scratch_dir):
+    """Made-up review rows: unlabelled and null labels, '1.0' written for 1, a label unseen in train."""
+    import datetime as dt
+    import uuid
+
+    folder = os.path.join(scratch_dir, f"shift-{uuid.uuid4().hex[:8]}")
+    spark.read.parquet(os.path.join(data_dir(), "datasets.parquet")).write.parquet(f"{folder}/datasets.parquet")
+    t0 = dt.datetime(2026, 1, 1)
+    labelled = [
+        ("reviews_en", "train", "1"), ("reviews_en", "train", "1"), ("reviews_en", "train", "0"), ("reviews_en", "train", "0"),
+        ("reviews_en", "validation", "1.0"), ("reviews_en", "validation", "1"), ("reviews_en", "validation", "1"),
+        ("reviews_en", "validation", "0"), ("reviews_en", "validation", "-1"), ("reviews_en", "validation", None),
+        ("reviews_en", "test", "2"), ("reviews_en", "test", "0"),
+        ("product_stars", "validation", "3"),
+    ]
+    rows = [(i, ds, sp, None, f"text {i}", la, "f.csv", i, t0, t0 + dt.timedelta(hours=i))
+            for i, (ds, sp, la) in enumerate(labelled)]
+    schema = ("example_id long, dataset string, split string, title string, content string, label string, "
+              "source_file string, line_no long, created_at timestamp, ingested_at timestamp")
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/examples.parquet")
+    got = {(r["dataset"], r["split"]): (r["n_rows"], r["distance"]) for r in L.label_shift(spark, folder).collect()}
+    # train shares 1: 0.5, 0: 0.5; validation 1: 0.75, 0: 0.25; test 2: 0.5, 0: 0.5; product_stars has no train
+    assert set(got) == {("reviews_en", "validation"), ("reviews_en", "test")}
+    assert got[("reviews_en", "validation")] == (4, pytest.approx(0.25))
+    assert got[("reviews_en", "test")] == (2, pytest.approx(0.5))
