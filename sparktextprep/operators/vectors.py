@@ -73,19 +73,14 @@ def _topk_block(k: int):
         dids = dpdf["id"].to_numpy(dtype=np.int64)
         s = 100.0 * (q @ d.T)
         take = min(k, len(dids))
-        out_q, out_d, out_s = [], [], []
         order_ids = np.argsort(dids, kind="stable")
         s_sorted = s[:, order_ids]
         ids_sorted = dids[order_ids]
         # stable sort on -score keeps the smaller id first among equal scores
         best = np.argsort(-s_sorted, axis=1, kind="stable")[:, :take]
         qids = qpdf["id"].to_numpy(dtype=np.int64)
-        for row in range(len(qids)):
-            cols = best[row]
-            out_q.append(np.full(take, qids[row], dtype=np.int64))
-            out_d.append(ids_sorted[cols])
-            out_s.append(s_sorted[row, cols])
-        return pd.DataFrame({"qid": np.concatenate(out_q), "did": np.concatenate(out_d), "score": np.concatenate(out_s)})
+        return pd.DataFrame({"qid": np.repeat(qids, take), "did": ids_sorted[best].ravel(),
+                             "score": np.take_along_axis(s_sorted, best, axis=1).ravel()})
 
     return score
 
