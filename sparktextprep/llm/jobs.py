@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktextprep.llm import byte_bpe, language, licences, packing, sharding
+from sparktextprep.llm import byte_bpe, language, licences, line_runs, packing, sharding
 from sparktextprep.llm.fragments import read_spec
 
 SHARDS = 40
@@ -47,6 +47,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")))
 
 
+def documents_without_repeated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the later copies of line runs of 50 words or more."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_runs.deduplicate_lines(docs)
+
+
 def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document says about licences: places of the reported notices, and all labels found."""
     docs = read_table(spark, data_dir, "documents")
