@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktextprep.llm import byte_bpe, language, licences, line_runs, packing, sharding
+from sparktextprep.llm import byte_bpe, language, licences, line_runs, packing, set_sketches, sharding
 from sparktextprep.llm.fragments import read_spec
 
 SHARDS = 40
@@ -53,6 +53,11 @@ def documents_without_repeated_runs(spark: SparkSession, data_dir: str) -> DataF
     return line_runs.deduplicate_lines(docs)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents and of their half-edited versions, and how alike they are."""
+    return set_sketches.fingerprint_edits(read_table(spark, data_dir, "documents"))
+
+
 def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document says about licences: places of the reported notices, and all labels found."""
     docs = read_table(spark, data_dir, "documents")
