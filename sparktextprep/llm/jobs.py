@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktextprep.llm import byte_bpe, language, licences, line_runs, packing, set_sketches, sharding
+from sparktextprep.llm import byte_bpe, language, licences, line_runs, near_duplicates, nearest, packing, set_sketches, sharding
 from sparktextprep.llm.fragments import read_spec
 
 SHARDS = 40
@@ -58,6 +58,17 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return set_sketches.fingerprint_edits(read_table(spark, data_dir, "documents"))
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document: five-word shingles, similarity 0.8 or more."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors by cosine for every fiftieth embedding, searched among all."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest.search(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
 def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document says about licences: places of the reported notices, and all labels found."""
     docs = read_table(spark, data_dir, "documents")
