@@ -179,11 +179,12 @@ def components(links: DataFrame) -> DataFrame:
 def _candidates(texts: DataFrame) -> DataFrame:
     """Pairs of nodes ``a`` < ``b`` from buckets, each member with the bucket's leaders.
 
-    Leaders differ by band, so two similar texts meet through one even in a
-    bucket of very many.
+    Leaders come first in a few fixed random orders of all nodes. A group of
+    very many near copies so has about the same leaders in every band, and its
+    members meet those alone.
     """
     keyed = texts.select("node", F.posexplode("bands").alias("band", "value"))
-    leaders = [F.min(F.struct(F.xxhash64("node", "band", F.lit(i)), "node")).getField("node") for i in range(LEADERS)]
+    leaders = [F.min(F.struct(F.xxhash64("node", F.lit(i)), "node")).getField("node") for i in range(LEADERS)]
     buckets = (keyed.groupBy("band", "value").agg(F.count("*").alias("n"), F.array(*leaders).alias("leaders"))
                .filter("n > 1").select("band", "value", F.array_distinct("leaders").alias("leaders")))
     met = keyed.join(buckets, ["band", "value"]).select("node", F.explode("leaders").alias("leader")).filter("node <> leader")
