@@ -16,38 +16,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparktextprep.functions.arrays import argmax, array_sum, logsumexp
-from sparktextprep.operators.ordering import DEFAULT_ROWS_PER_CELL, running_totals
+from sparktextprep.operators.joins import lookup_side
+from sparktextprep.operators.ordering import running_totals
+from sparktextprep.session import cut_lineage
 
 
 def score_counts(df: DataFrame, group: Sequence[str], score: str = "score", label: str = "label") -> DataFrame:
-    """(group, score, pos, neg) for binary 0/1 labels."""
-    return df.groupBy(*group, score).agg(
-        F.sum(F.col(label).cast("long")).alias("pos"),
-        F.sum((1 - F.col(label)).cast("long")).alias("neg"),
+    """(group, score, pos, neg): rows with label 1 and with label 0; rows with another label are left out."""
+    return df.filter(F.col(label).isin(0, 1)).groupBy(*group, score).agg(
+        F.sum((F.col(label) == 1).cast("long")).alias("pos"),
+        F.sum((F.col(label) == 0).cast("long")).alias("neg"),
     )
 
 
-def _curve(counts: DataFrame, group: Sequence[str], score: str, rows_per_cell: int) -> DataFrame:
+def _curve(counts: DataFrame, group: Sequence[str], score: str, cells: int | None) -> DataFrame:
     """Per distinct score, counts at or above it (descending thresholds)."""
     ordered = counts.withColumn("_neg_score", -F.col(score))
     cum = running_totals(
         ordered, group, ["_neg_score"], {"pos": F.col("pos"), "neg": F.col("neg"), "d": F.lit(1)},
-        rows_per_cell=rows_per_cell,
+        cells=cells,
     )
     totals = cum.groupBy(*group).agg(
         F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.count(F.lit(1)).alias("D")
     )
-    return cum.join(totals, list(group)).drop("_neg_score")
+    return cum.join(lookup_side(totals), list(group)).drop("_neg_score")
 
 
 def roc_auc(df: DataFrame, group: Sequence[str], score: str = "score", label: str = "label",
-            single_class: float | None = 0.0, rows_per_cell: int = DEFAULT_ROWS_PER_CELL) -> DataFrame:
+            single_class: float | None = 0.0, cells: int | None = None) -> DataFrame:
     """Tie-aware ROC AUC per group: (group..., auc, n_pos, n_neg).
 
     Each positive gets credit for the negatives strictly below it and half
     credit for the tied ones. A group with one class gives ``single_class``.
     """
-    curve = _curve(score_counts(df, group, score, label), group, score, rows_per_cell)
+    curve = _curve(score_counts(df, group, score, label), group, score, cells)
     # negatives strictly below the score = N - negatives at or above it
     below = F.col("N") - F.col("cum_neg")
     part = F.col("pos").cast("double") * (below.cast("double") + F.col("neg").cast("double") / 2.0)
@@ -61,9 +63,9 @@ def roc_auc(df: DataFrame, group: Sequence[str], score: str = "score", label: st
 
 
 def ks_statistic(df: DataFrame, group: Sequence[str], score: str = "score", label: str = "label",
-                 rows_per_cell: int = DEFAULT_ROWS_PER_CELL) -> DataFrame:
+                 cells: int | None = None) -> DataFrame:
     """max(TPR - FPR) over thresholds, at least 0; groups with one class are left out."""
-    curve = _curve(score_counts(df, group, score, label), group, score, rows_per_cell)
+    curve = _curve(score_counts(df, group, score, label), group, score, cells)
     gap = F.col("cum_pos") / F.col("P") - F.col("cum_neg") / F.col("N")
     return (
         curve.filter((F.col("P") > 0) & (F.col("N") > 0))
@@ -73,9 +75,9 @@ def ks_statistic(df: DataFrame, group: Sequence[str], score: str = "score", labe
 
 
 def roc_points(df: DataFrame, group: Sequence[str], score: str = "score", label: str = "label",
-               rows_per_cell: int = DEFAULT_ROWS_PER_CELL) -> DataFrame:
+               cells: int | None = None) -> DataFrame:
     """(group, point, threshold, tpr, fpr): +inf first, then distinct scores descending."""
-    curve = _curve(score_counts(df, group, score, label), group, score, rows_per_cell).filter(
+    curve = _curve(score_counts(df, group, score, label), group, score, cells).filter(
         (F.col("P") > 0) & (F.col("N") > 0)
     )
     points = curve.select(
@@ -93,20 +95,20 @@ def roc_points(df: DataFrame, group: Sequence[str], score: str = "score", label:
 
 
 def average_precision(df: DataFrame, group: Sequence[str], score: str = "score", label: str = "label",
-                      rows_per_cell: int = DEFAULT_ROWS_PER_CELL) -> DataFrame:
+                      cells: int | None = None) -> DataFrame:
     """Sum over distinct scores (descending) of recall gain x precision; no row without positives."""
-    curve = _curve(score_counts(df, group, score, label), group, score, rows_per_cell).filter(F.col("P") > 0)
+    curve = _curve(score_counts(df, group, score, label), group, score, cells).filter(F.col("P") > 0)
     term = (F.col("pos") / F.col("P")) * (F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg")))
     return curve.groupBy(*group).agg(F.sum(term).alias("ap"))
 
 
 def best_threshold(df: DataFrame, group: Sequence[str], score: str = "score", label: str = "label",
-                   rows_per_cell: int = DEFAULT_ROWS_PER_CELL) -> DataFrame:
+                   cells: int | None = None) -> DataFrame:
     """Best accuracy and F1 over thresholds 'score >= t', with precision and recall at that F1.
 
     Among thresholds reaching the best F1 the smallest score is taken.
     """
-    curve = _curve(score_counts(df, group, score, label), group, score, rows_per_cell)
+    curve = _curve(score_counts(df, group, score, label), group, score, cells)
     tp, fp = F.col("cum_pos"), F.col("cum_neg")
     fn = F.col("P") - tp
     tn = F.col("N") - fp
@@ -125,7 +127,7 @@ def best_threshold(df: DataFrame, group: Sequence[str], score: str = "score", la
 
 def roc_auc_binned(df: DataFrame, group: Sequence[str], score: str = "score", label: str = "label",
                    bins: int = 1 << 20, max_error: float = 0.001, single_class: float = 0.0,
-                   rows_per_cell: int = DEFAULT_ROWS_PER_CELL) -> DataFrame:
+                   cells: int | None = None) -> DataFrame:
     """Approximate tie-aware ROC AUC from equal-width bins, no sort over rows.
 
     Scores are squashed with asinh (so extreme logits do not crowd the rest
@@ -138,7 +140,7 @@ def roc_auc_binned(df: DataFrame, group: Sequence[str], score: str = "score", la
     t = F.asinh(F.col(score).cast("double"))
     ranged = df.groupBy(*group).agg(F.min(t).alias("_lo"), F.max(t).alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")) / bins
-    binned = df.join(ranged, list(group)).withColumn(
+    binned = df.join(lookup_side(ranged), list(group)).withColumn(
         "_bin",
         F.when(width > 0, F.least(F.floor((t - F.col("_lo")) / width), F.lit(bins - 1))).otherwise(F.lit(0)).cast("long"),
     )
@@ -158,13 +160,10 @@ def roc_auc_binned(df: DataFrame, group: Sequence[str], score: str = "score", la
         F.when(pn == 0, F.lit(0.0)).otherwise(F.col("_tie") / pn).alias("_bound"),
         F.col("n_pos").cast("long"), F.col("n_neg").cast("long"),
     )
-    loose = [tuple(r) for r in approx.filter(F.col("_bound") > max_error).select(*group).collect()]
-    result = approx.drop("_bound")
-    if not loose:
-        return result
-    keys = df.sparkSession.createDataFrame(loose, approx.select(*group).schema)
-    exact = roc_auc(df.join(F.broadcast(keys), list(group)), group, score, label, single_class, rows_per_cell)
-    return result.join(F.broadcast(keys), list(group), "left_anti").unionByName(exact)
+    approx = cut_lineage(approx)
+    loose = lookup_side(approx.filter(F.col("_bound") > max_error).select(*group))
+    exact = roc_auc(df.join(loose, list(group), "left_semi"), group, score, label, single_class, cells)
+    return approx.filter(F.col("_bound") <= max_error).drop("_bound").unionByName(exact)
 
 
 def argmax_accuracy(df: DataFrame, group: Sequence[str], logits: str = "logits", label: str = "label_id") -> DataFrame:
@@ -232,10 +231,10 @@ def binary_cross_entropy(logits: Column, label_id: Column) -> Column:
 
 
 def spearman_ranks(df: DataFrame, group: Sequence[str], value: str = "value",
-                   rows_per_cell: int = DEFAULT_ROWS_PER_CELL) -> DataFrame:
+                   cells: int | None = None) -> DataFrame:
     """(group, value, rank): average 1-based rank of each distinct value (ties share the mean)."""
     counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
-    cum = running_totals(counts, group, [value], {"c": F.col("_c")}, rows_per_cell=rows_per_cell)
+    cum = running_totals(counts, group, [value], {"c": F.col("_c")}, cells=cells)
     return cum.select(*group, value, (F.col("cum_c") - F.col("_c") + (F.col("_c") + 1) / 2.0).alias("rank"))
 
 

@@ -1,25 +1,15 @@
 """Ordered work without one-task windows: running totals and ordinals.
 
 A window ``partitionBy(group).orderBy(key)`` sends each group to a single
-task. When one group holds a large share of the rows that task becomes the
-bottleneck. :func:`running_totals` instead cuts the (group, key) order into
-contiguous range cells of bounded size:
-
-1. count the rows; with few rows a plain per-group window is used;
-2. otherwise draw a seeded sample, sort it and keep evenly spaced boundary
-   keys (a few thousand at most, collected to the driver);
-3. give every row its cell by a binary-search ``CASE`` tree over the
-   boundaries (deterministic, so retries land in the same cell);
-4. run the window per (group, cell), add the totals of the earlier cells of
-   the group from a small per-cell table.
-
-Every cell holds about ``rows_per_cell`` rows whatever the group sizes, so
-no task sees more than that many rows.
+task. :func:`running_totals` instead lets Spark range-partition the (group,
+key) order, so that a large group spreads over many partitions, and stores the
+result once. Each partition takes its own running sums and adds the totals of
+the earlier partitions of the group, from a table of one row per group and
+partition.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,78 +17,15 @@ from pyspark.sql import functions as F
 
 from sparktextprep.session import cut_lineage
 
-DEFAULT_ROWS_PER_CELL = 2_000_000
-MAX_CELLS = 8192
-SAMPLES_PER_CELL = 40
-# Inputs whose scanned tables hold at most this many bytes cannot fill a
-# cell, so no count or sample is taken for them.
-SMALL_INPUT_BYTES = 64 * 1024 * 1024
-
-
-def scanned_bytes(df: DataFrame) -> int:
-    """Total size estimate of the tables the plan reads (from Catalyst statistics, no job)."""
-    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    total = 0
-    for i in range(leaves.size()):
-        total += int(str(leaves.apply(i).stats().sizeInBytes()))
-    return total
-
-
-def _lit_struct(values: Sequence, names: Sequence[str], types: Sequence) -> Column:
-    return F.struct(*[F.lit(v).cast(t).alias(n) for v, n, t in zip(values, names, types)])
 
+def assign_cells(df: DataFrame, keys: Sequence[str], cells: int | None = None) -> DataFrame:
+    """``df``, stored, with ``_cell``: contiguous ranges of the ascending order of ``keys``; equal keys share a cell.
 
-def _cell_expr(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Index of the cell of ``key``: number of boundaries <= key (binary search)."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key < bounds[mid], _cell_expr(key, bounds, lo, mid)).otherwise(
-        _cell_expr(key, bounds, mid + 1, hi)
-    )
-
-
-def assign_cells(
-    df: DataFrame,
-    keys: Sequence[str],
-    *,
-    rows_per_cell: int = DEFAULT_ROWS_PER_CELL,
-    seed: int = 42,
-    n_rows: int | None = None,
-) -> tuple[DataFrame, int]:
-    """Add ``_cell``: contiguous ranges of the ascending order of ``keys``.
-
-    Returns the frame and the number of cells. ``keys`` are column names,
-    ordered ascending (negate a numeric column to order it descending).
+    Spark sets the number of cells unless ``cells`` does. Negate a numeric
+    column to order it descending.
     """
-    if n_rows is None and rows_per_cell >= DEFAULT_ROWS_PER_CELL and scanned_bytes(df) <= SMALL_INPUT_BYTES:
-        return df.withColumn("_cell", F.lit(0)), 1
-    n = df.count() if n_rows is None else n_rows
-    cells = max(1, min(MAX_CELLS, math.ceil(n / max(1, rows_per_cell))))
-    if cells == 1:
-        return df.withColumn("_cell", F.lit(0)), 1
-    df = cut_lineage(df)
-    want = cells * SAMPLES_PER_CELL
-    fraction = min(1.0, want / max(1, n))
-    sample = (
-        df.select(*keys)
-        .filter(F.rand(seed) < F.lit(fraction))
-        .orderBy(*keys)
-        .collect()
-    )
-    step = max(1, len(sample) // cells)
-    picked = []
-    for i in range(step, len(sample), step):
-        row = tuple(sample[i])
-        if not picked or row != picked[-1]:
-            picked.append(row)
-    if not picked:
-        return df.withColumn("_cell", F.lit(0)), 1
-    schema = {f.name: f.dataType for f in df.schema.fields}
-    types = [schema[k] for k in keys]
-    key = F.struct(*[F.col(k) for k in keys])
-    bounds = [_lit_struct(row, keys, types) for row in picked]
-    return df.withColumn("_cell", _cell_expr(key, bounds, 0, len(bounds))), len(bounds) + 1
+    ranged = df.repartitionByRange(cells, *keys) if cells else df.repartitionByRange(*keys)
+    return cut_lineage(ranged.withColumn("_cell", F.spark_partition_id()))
 
 
 def running_totals(
@@ -107,34 +34,22 @@ def running_totals(
     order: Sequence[str],
     sums: dict[str, Column],
     *,
-    rows_per_cell: int = DEFAULT_ROWS_PER_CELL,
-    n_rows: int | None = None,
+    cells: int | None = None,
 ) -> DataFrame:
     """Add inclusive running sums ``cum_<name>`` of ``sums`` in ``order`` per ``group``.
 
     ``order`` must identify a row within its group when ties would matter
     (ties are then summed in an unspecified but fixed order).
     """
-    staged = df.select("*", *[c.alias(f"_v_{k}") for k, c in sums.items()])
-    cells_df, n_cells = assign_cells(staged, [*group, *order], rows_per_cell=rows_per_cell, n_rows=n_rows)
-    part = [*group, "_cell"] if n_cells > 1 else list(group)
-    w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = cells_df.select("*", *[F.sum(f"_v_{k}").over(w).alias(f"_loc_{k}") for k in sums])
-    if n_cells == 1:
-        out = local
-        for k in sums:
-            out = out.withColumnRenamed(f"_loc_{k}", f"cum_{k}")
-        return out.drop(*[f"_v_{k}" for k in sums], "_cell")
-    totals = cells_df.groupBy(*group, "_cell").agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in sums])
-    w_prev = Window.partitionBy(*group).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *group, "_cell", *[F.coalesce(F.sum(f"_t_{k}").over(w_prev), F.lit(0)).alias(f"_o_{k}") for k in sums]
-    )
-    joined = local.join(offsets, [*group, "_cell"], "inner")
-    return joined.select(
-        *[c for c in df.columns],
-        *[(F.col(f"_o_{k}") + F.col(f"_loc_{k}")).alias(f"cum_{k}") for k in sums],
-    )
+    valued = df.select("*", *[c.alias(f"_v_{k}") for k, c in sums.items()])
+    stored = assign_cells(valued, [*group, *order], cells)
+    cell = [*group, "_cell"]
+    so_far = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = stored.select("*", *[F.sum(f"_v_{k}").over(so_far).alias(f"_loc_{k}") for k in sums])
+    totals = stored.groupBy(*cell).agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in sums])
+    before = Window.partitionBy(*group).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*cell, *[F.coalesce(F.sum(f"_t_{k}").over(before), F.lit(0)).alias(f"_o_{k}") for k in sums])
+    return local.join(offsets, cell).select(*df.columns, *[(F.col(f"_o_{k}") + F.col(f"_loc_{k}")).alias(f"cum_{k}") for k in sums])
 
 
 def ordinals(
@@ -143,8 +58,8 @@ def ordinals(
     order: Sequence[str],
     name: str = "ordinal",
     *,
-    rows_per_cell: int = DEFAULT_ROWS_PER_CELL,
+    cells: int | None = None,
 ) -> DataFrame:
     """Add a 0-based position ``name`` of each row in ``order`` within ``group``."""
-    out = running_totals(df, group, order, {"_n": F.lit(1)}, rows_per_cell=rows_per_cell)
+    out = running_totals(df, group, order, {"_n": F.lit(1)}, cells=cells)
     return out.withColumn(name, (F.col("cum__n") - 1).cast("long")).drop("cum__n")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparktextprep.constants import CLS_ID, IGNORE_INDEX, MASK_ID, SEP_ID, SPECIAL_IDS, UNK_ID, VOCAB_SIZE
+from sparktextprep.constants import CLS_ID, FIRST_TOKEN_ID, IGNORE_INDEX, MASK_ID, SEP_ID, SPECIAL_IDS, UNK_ID, VOCAB_SIZE
 from sparktextprep.functions.keys import hash_uniform
 from sparktextprep.operators.joins import lookup_side
 from sparktextprep.operators.ordering import ordinals
@@ -68,24 +68,26 @@ def mlm_mask(
     p: float = 0.15,
     replace: tuple[float, float, float] = (0.8, 0.1, 0.1),
     seed: int = 42,
-    vocab_size: int = VOCAB_SIZE,
+    n_tokens: Column | int = VOCAB_SIZE - FIRST_TOKEN_ID,
 ) -> DataFrame:
     """Add ``masked_ids`` and ``labels`` chosen by seeded hashes of (seed, key, position).
 
     Non-special positions are chosen with probability ``p``; labels hold the
     original id there and -100 elsewhere. A chosen position becomes 103,
-    a random id of the vocabulary, or stays, with the ``replace`` shares.
+    a random id of the vocabulary's ``n_tokens`` tokens, or stays, with the
+    ``replace`` shares.
     The same seed and key always give the same choice, also on retries.
     """
     mask_share, random_share, _ = replace
     keys = [F.col(k) for k in key]
+    size = n_tokens if isinstance(n_tokens, Column) else F.lit(n_tokens)
 
     def draw(x, i):
         return F.struct(
             x.alias("id"),
             (~x.isin(*SPECIAL_IDS) & (hash_uniform(F.lit(seed), F.lit(1), *keys, i) < p)).alias("c"),
             hash_uniform(F.lit(seed), F.lit(2), *keys, i).alias("r"),
-            F.pmod(F.xxhash64(F.lit(seed), F.lit(3), *keys, i), F.lit(vocab_size)).cast("int").alias("rnd"),
+            (F.pmod(F.xxhash64(F.lit(seed), F.lit(3), *keys, i), size) + FIRST_TOKEN_ID).cast("int").alias("rnd"),
         )
 
     drawn = df.withColumn("_draws", F.transform(F.col(ids), draw))
@@ -114,11 +116,11 @@ def pack(df: DataFrame, batch: str, order: str, ids: str) -> DataFrame:
 def repad(df: DataFrame, key: str, pos: str, state: str, length: int, width: int) -> DataFrame:
     """Per key, an array of ``length`` vectors: the kept state at its position, zeros elsewhere.
 
-    Positions outside 0..length-1 are dropped before grouping, so no key
-    collects more than ``length`` states.
+    A state at a position outside 0..length-1 fails the job.
     """
-    kept = df.filter((F.col(pos) >= 0) & (F.col(pos) < length))
-    grouped = kept.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct(pos, state))).alias("_m"))
+    inside = F.when(F.col(pos).between(0, length - 1), F.col(pos)).otherwise(
+        F.raise_error(F.concat(F.lit(f"a position is outside a grid of length {length}: "), F.col(pos).cast("string"))))
+    grouped = df.withColumn(pos, inside).groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct(pos, state))).alias("_m"))
     zero = F.array_repeat(F.lit(0.0).cast("float"), width)
     return grouped.select(key, F.transform(F.sequence(F.lit(0), F.lit(length - 1)),
                                            lambda i: F.coalesce(F.element_at("_m", i), zero)).alias("states"))

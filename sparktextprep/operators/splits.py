@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparktextprep.functions.keys import md5_uniform, seeded_md5
+from sparktextprep.operators.joins import lookup_side
 from sparktextprep.operators.ordering import ordinals
 
 TOKEN_COLUMNS = ("input_ids", "attention_mask", "token_type_ids")
@@ -27,7 +28,7 @@ def rename_split(df: DataFrame, source: str, target: str, group: str = "dataset"
     aggregation) joined back, not from a window over whole groups.
     """
     having = df.filter(F.col("split") == source).select(group).distinct().withColumn("_has", F.lit(True))
-    flagged = df.join(having, group, "left")
+    flagged = df.join(lookup_side(having), group, "left")
     has = F.coalesce(F.col("_has"), F.lit(False))
     kept = flagged.filter(~(has & (F.col("split") == target)))
     return kept.withColumn(
@@ -109,7 +110,7 @@ def hold_out(df: DataFrame, group: str, key: str, percent: int = 10, seed: int =
     ranked = ordinals(keyed, [group], ["_h", key], "_rank")
     sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
     quota = F.expr(f"(_n * {int(percent)} + 99) div 100")
-    out = ranked.join(sizes, group).withColumn(
+    out = ranked.join(lookup_side(sizes), group).withColumn(
         "split", F.when(F.col("_rank") < quota, F.lit("validation")).otherwise(F.lit("train"))
     )
     return out.drop("_h", "_rank", "_n")

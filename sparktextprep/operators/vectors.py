@@ -58,7 +58,7 @@ def unit_vectors(df: DataFrame, id_col: str, vec: str, keep: Sequence[str] = ())
 def _blocks(df: DataFrame, group: str, id_col: str, block_rows: int) -> DataFrame:
     sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
     n_blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / block_rows)).cast("int")
-    return df.join(sizes, group).withColumn("_nb", n_blocks).withColumn(
+    return df.join(lookup_side(sizes), group).withColumn("_nb", n_blocks).withColumn(
         "_b", F.pmod(F.xxhash64(F.col(id_col)), F.col("_nb")).cast("int")
     )
 
@@ -103,9 +103,9 @@ def topk_exact(
     q_nb = qb.select(F.col("_qg").alias("_dg"), F.col("_nb").alias("_qnb")).distinct()
     d_nb = db.select(F.col("_dg").alias("_qg"), F.col("_nb").alias("_dnb")).distinct()
     # every query block meets every document block of its group
-    q_rep = qb.join(d_nb, "_qg").select(F.col("_qg").alias("_grp"), F.col("_b").alias("_qb"),
+    q_rep = qb.join(lookup_side(d_nb), "_qg").select(F.col("_qg").alias("_grp"), F.col("_b").alias("_qb"),
                                         F.explode(F.sequence(F.lit(0), F.col("_dnb") - 1)).alias("_db"), "id", "unit")
-    d_rep = db.join(q_nb, "_dg").select(F.col("_dg").alias("_grp"), F.explode(F.sequence(F.lit(0), F.col("_qnb") - 1)).alias("_qb"),
+    d_rep = db.join(lookup_side(q_nb), "_dg").select(F.col("_dg").alias("_grp"), F.explode(F.sequence(F.lit(0), F.col("_qnb") - 1)).alias("_qb"),
                                         F.col("_b").alias("_db"), "id", "unit")
     schema = T.StructType([T.StructField("qid", T.LongType()), T.StructField("did", T.LongType()),
                            T.StructField("score", T.DoubleType())])

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparktextprep.constants import BLOCK_BATCH_ROWS, VOCAB_SIZE
+from sparktextprep.constants import BLOCK_BATCH_ROWS, FIRST_TOKEN_ID, VOCAB_SIZE
 from sparktextprep.functions.text import basic_tokens, is_blank
+from sparktextprep.operators.joins import lookup_side
 from sparktextprep.operators.sequences import cut_blocks, mlm_mask, number_lines
 from sparktextprep.operators.splits import hold_out
 from sparktextprep.operators.tokens import (
@@ -206,8 +207,11 @@ def mlm_blocks(spark: SparkSession, data_dir: str, batch_rows: int = BLOCK_BATCH
 
 def mlm_masking(spark: SparkSession, data_dir: str, p: float = 0.15, seed: int = 42) -> DataFrame:
     """Masked-LM inputs and labels of every block, seeded and repeatable."""
-    blocks = mlm_blocks(spark, data_dir)
-    masked = mlm_mask(blocks, "input_ids", ["corpus", "batch", "block"], p=p, seed=seed)
+    in_use = corpus_vocabularies(spark, data_dir).filter(F.col("token_id") >= FIRST_TOKEN_ID).groupBy("corpus").agg(
+        F.count(F.lit(1)).alias("_tokens"))
+    blocks = mlm_blocks(spark, data_dir).join(lookup_side(in_use), "corpus", "left")
+    size = F.greatest(F.coalesce("_tokens", F.lit(1)), F.lit(1))
+    masked = mlm_mask(blocks, "input_ids", ["corpus", "batch", "block"], p=p, seed=seed, n_tokens=size)
     return masked.select("corpus", "batch", "block", F.col("masked_ids").alias("input_ids"), "labels")
 
 

@@ -83,10 +83,6 @@ def encoded_examples(spark: SparkSession, data_dir: str, valid_only: bool = Fals
     return encode_labels(ex, vocab).join(sizes, "dataset", "left")
 
 
-def distinct_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "score_rows")
-
-
 def scored_examples(spark: SparkSession, data_dir: str, examples: DataFrame) -> DataFrame:
     """Distinct score rows joined to the given current examples on example_id.
 

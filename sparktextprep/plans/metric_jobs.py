@@ -15,7 +15,8 @@ GROUP = ["run_name", "dataset", "split"]
 
 
 def _binary_scores(spark: SparkSession, data_dir: str, valid_only: bool = False) -> DataFrame:
-    rows = labelled_scores(spark, data_dir, valid_only, tasks=("binary",))
+    """Class-1 logits of binary datasets; a third label that an evaluation split may hold takes no part."""
+    rows = labelled_scores(spark, data_dir, valid_only, tasks=("binary",)).filter(F.col("label_id").isin(0, 1))
     return rows.select(*GROUP, F.element_at("logits", 2).alias("score"), F.col("label_id").alias("label"))
 
 
@@ -38,7 +39,7 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Tie-aware AUC as positive-negative pair counting per distinct score.
 ROC_AUC_SQL = "WITH " + LABELLED_CTE + """,
-b AS (SELECT run_name, dataset, split, logits[2] AS score, label_id AS label FROM scored WHERE task = 'binary'),
+b AS (SELECT run_name, dataset, split, logits[2] AS score, label_id AS label FROM scored WHERE task = 'binary' AND label_id IN (0, 1)),
 c AS (SELECT run_name, dataset, split, score, sum(label) AS pos, sum(1 - label) AS neg FROM b GROUP BY ALL),
 r AS (SELECT *, sum(neg) OVER (PARTITION BY run_name, dataset, split ORDER BY score
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS below FROM c)
@@ -59,7 +60,7 @@ def ks_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 KS_STATISTIC_SQL = "WITH " + LABELLED_CTE + """,
-b AS (SELECT run_name, dataset, split, logits[2] AS score, label_id AS label FROM scored WHERE task = 'binary'),
+b AS (SELECT run_name, dataset, split, logits[2] AS score, label_id AS label FROM scored WHERE task = 'binary' AND label_id IN (0, 1)),
 c AS (SELECT run_name, dataset, split, score, sum(label) AS pos, sum(1 - label) AS neg FROM b GROUP BY ALL),
 r AS (SELECT *, sum(pos) OVER w AS cp, sum(neg) OVER w AS cn,
         sum(pos) OVER (PARTITION BY run_name, dataset, split) AS P, sum(neg) OVER (PARTITION BY run_name, dataset, split) AS N
@@ -73,7 +74,7 @@ def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ROC_CURVE_POINTS_SQL = "WITH " + LABELLED_CTE + """,
-b AS (SELECT run_name, dataset, split, logits[2] AS score, label_id AS label FROM scored WHERE task = 'binary'),
+b AS (SELECT run_name, dataset, split, logits[2] AS score, label_id AS label FROM scored WHERE task = 'binary' AND label_id IN (0, 1)),
 c AS (SELECT run_name, dataset, split, score, sum(label) AS pos, sum(1 - label) AS neg FROM b GROUP BY ALL),
 r AS (SELECT *, sum(pos) OVER w AS cp, sum(neg) OVER w AS cn, row_number() OVER w AS pt,
         sum(pos) OVER (PARTITION BY run_name, dataset, split) AS P, sum(neg) OVER (PARTITION BY run_name, dataset, split) AS N
@@ -89,7 +90,7 @@ def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AVERAGE_PRECISION_SQL = "WITH " + LABELLED_CTE + """,
-b AS (SELECT run_name, dataset, split, logits[2] AS score, label_id AS label FROM scored WHERE task = 'binary'),
+b AS (SELECT run_name, dataset, split, logits[2] AS score, label_id AS label FROM scored WHERE task = 'binary' AND label_id IN (0, 1)),
 c AS (SELECT run_name, dataset, split, score, sum(label) AS pos, sum(1 - label) AS neg FROM b GROUP BY ALL),
 r AS (SELECT *, sum(pos) OVER w AS cp, sum(neg) OVER w AS cn, sum(pos) OVER (PARTITION BY run_name, dataset, split) AS P
       FROM c WINDOW w AS (PARTITION BY run_name, dataset, split ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
@@ -192,7 +193,7 @@ def classification_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     acc = M.argmax_accuracy(rows.filter(F.col("_metric") == "accuracy"), GROUP).select(
         *GROUP, F.lit("accuracy").alias("metric"), F.col("accuracy").alias("value")
     )
-    binary = rows.filter(F.col("_metric").isin("auc", "ks") & (F.col("_task") == "binary")).select(
+    binary = rows.filter(F.col("_metric").isin("auc", "ks") & (F.col("_task") == "binary") & F.col("label_id").isin(0, 1)).select(
         *GROUP, "_metric", F.element_at("logits", 2).alias("score"), F.col("label_id").alias("label")
     )
     auc_b = M.roc_auc(binary.filter(F.col("_metric") == "auc"), GROUP).select(
@@ -220,7 +221,7 @@ acc AS (SELECT run_name, dataset, split, 'accuracy' AS metric,
           avg(CASE WHEN list_position(logits, list_max(logits)) - 1 = label_id THEN 1.0 ELSE 0.0 END) AS value
         FROM ev WHERE metric_name = 'accuracy' GROUP BY ALL),
 b AS (SELECT run_name, dataset, split, metric_name, logits[2] AS score, label_id AS label
-      FROM ev WHERE metric_name IN ('auc', 'ks') AND task = 'binary'),
+      FROM ev WHERE metric_name IN ('auc', 'ks') AND task = 'binary' AND label_id IN (0, 1)),
 bc AS (SELECT run_name, dataset, split, metric_name, score, sum(label) AS pos, sum(1 - label) AS neg FROM b GROUP BY ALL),
 ba AS (SELECT *, sum(neg) OVER (PARTITION BY run_name, dataset, split ORDER BY score
          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS below FROM bc WHERE metric_name = 'auc'),

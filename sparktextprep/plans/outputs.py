@@ -51,7 +51,10 @@ def record_classification_metrics(spark: SparkSession, data_dir: str, table_path
 def record_mlm_metrics(spark: SparkSession, data_dir: str, table_path: str, stage: str = "eval") -> DataFrame:
     """Append masked-LM accuracy and perplexity per run to the metric table under ``stage``."""
     metrics = metric_jobs.mlm_evaluate(spark, data_dir)
-    append_stage(metrics, table_path, stage)
+    each = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in ("masked_accuracy", "perplexity")]))
+    rows = metrics.select("run_name", F.lit("mlm_outputs").alias("dataset"), F.lit("validation").alias("split"), each.alias("_m"),
+                          F.col("n_masked").alias("n_rows"))
+    append_stage(rows.select("run_name", "dataset", "split", "_m.metric", "_m.value", "n_rows"), table_path, stage)
     return metrics
 
 

@@ -18,7 +18,7 @@ from sparktextprep.functions.text import basic_tokens, mask_personal_data
 from sparktextprep.operators import metrics as M
 from sparktextprep.operators.clusters import kmeans_groups
 from sparktextprep.operators.ordering import ordinals, running_totals
-from sparktextprep.operators.sequences import cut_blocks, mlm_mask, number_lines
+from sparktextprep.operators.sequences import cut_blocks, mlm_mask, number_lines, repad
 from sparktextprep.operators.splits import hold_out
 from sparktextprep.operators.tokens import wordpiece
 from sparktextprep.operators.vectors import topk_exact
@@ -69,18 +69,18 @@ def by_group(rows):
     return groups
 
 
-@pytest.mark.parametrize("cell", [3, 2_000_000])
+@pytest.mark.parametrize("cell", [1, 40])
 def test_roc_auc_matches_pair_count(scores, cell):
-    got = {r["g"]: r["auc"] for r in M.roc_auc(scores, ["g"], rows_per_cell=cell).collect()}
+    got = {r["g"]: r["auc"] for r in M.roc_auc(scores, ["g"], cells=cell).collect()}
     for g, pairs in by_group(scored_rows()).items():
         want = brute_auc(pairs)
         assert got[g] == pytest.approx(0.0 if want is None else want, abs=1e-12)
 
 
-@pytest.mark.parametrize("cell", [3, 2_000_000])
+@pytest.mark.parametrize("cell", [1, 40])
 def test_ks_and_average_precision(scores, cell):
-    ks = {r["g"]: r["ks"] for r in M.ks_statistic(scores, ["g"], rows_per_cell=cell).collect()}
-    ap = {r["g"]: r["ap"] for r in M.average_precision(scores, ["g"], rows_per_cell=cell).collect()}
+    ks = {r["g"]: r["ks"] for r in M.ks_statistic(scores, ["g"], cells=cell).collect()}
+    ap = {r["g"]: r["ap"] for r in M.average_precision(scores, ["g"], cells=cell).collect()}
     for g, pairs in by_group(scored_rows()).items():
         P, N, curve = brute_curve(pairs)
         if P and N:
@@ -105,7 +105,7 @@ def test_running_totals_over_many_cells(spark):
     rnd = random.Random(3)
     rows = [("hot" if rnd.random() < 0.8 else "cold", rnd.randint(0, 30), i, rnd.randint(1, 5)) for i in range(700)]
     df = spark.createDataFrame(rows, "g string, k int, id int, v int")
-    got = running_totals(df, ["g"], ["k", "id"], {"v": F.col("v")}, rows_per_cell=9).collect()
+    got = running_totals(df, ["g"], ["k", "id"], {"v": F.col("v")}, cells=9).collect()
     want = {}
     for g in ("hot", "cold"):
         acc = 0
@@ -113,7 +113,7 @@ def test_running_totals_over_many_cells(spark):
             acc += v
             want[(g, i)] = acc
     assert {(r["g"], r["id"]): r["cum_v"] for r in got} == want
-    ords = {(r["g"], r["id"]): r["o"] for r in ordinals(df, ["g"], ["k", "id"], "o", rows_per_cell=9).collect()}
+    ords = {(r["g"], r["id"]): r["o"] for r in ordinals(df, ["g"], ["k", "id"], "o", cells=9).collect()}
     for g in ("hot", "cold"):
         for n, (_, k, i, v) in enumerate(sorted(r for r in rows if r[0] == g)):
             assert ords[(g, i)] == n
@@ -187,6 +187,37 @@ def test_block_cutting_matches_concatenation(spark):
     assert got == want
 
 
+def test_binary_metrics_leave_a_third_label_out(spark):
+    # by hand: positives 0.9, 0.4; negatives 0.6, 0.1; of four pairs three are in order
+    rows = [("g", 0.9, 1), ("g", 0.6, 0), ("g", 0.4, 1), ("g", 0.1, 0), ("g", 0.95, 2), ("g", 0.05, 2)]
+    df = spark.createDataFrame(rows, "g string, score double, label int")
+    r = M.roc_auc(df, ["g"]).first()
+    assert (r["auc"], r["n_pos"], r["n_neg"]) == (0.75, 2, 2)
+    assert M.ks_statistic(df, ["g"]).first()["ks"] == pytest.approx(0.5)
+    assert M.average_precision(df, ["g"]).first()["ap"] == pytest.approx(0.5 + 0.5 * 2 / 3)
+    assert M.roc_auc_binned(df, ["g"]).first()["auc"] == pytest.approx(0.75, abs=1e-3)
+
+
+def test_random_replacements_are_ids_in_use(spark):
+    df = spark.createDataFrame([(i, 5, [104 + j % 5 for j in range(200)]) for i in range(50)], "k long, n int, ids array<int>")
+    masked = mlm_mask(df, "ids", ["k"], replace=(0.0, 1.0, 0.0), n_tokens=F.col("n")).collect()
+    drawn = {m for r in masked for m, label in zip(r["masked_ids"], r["labels"]) if label != -100}
+    assert drawn == {104, 105, 106, 107, 108}
+
+
+def test_repad_fails_on_a_position_outside_the_grid(spark):
+    df = spark.createDataFrame([(1, 0, [1.0]), (1, 4, [2.0])], "s int, p int, v array<float>")
+    assert [list(x) for x in repad(df, "s", "p", "v", 5, 1).first()["states"]] == [[1.0], [0.0], [0.0], [0.0], [2.0]]
+    with pytest.raises(Exception, match="outside a grid"):
+        repad(df, "s", "p", "v", 4, 1).collect()
+
+
+def test_running_totals_with_thousands_of_cells(spark):
+    df = spark.range(20_000).select((F.col("id") % 3).alias("g"), "id")
+    got = running_totals(df, ["g"], ["id"], {"n": F.lit(1)}, cells=2_000)
+    assert got.filter(F.col("cum_n") != F.floor(F.col("id") / 3) + 1).isEmpty()
+
+
 def test_mlm_mask_is_repeatable_and_skips_specials(spark):
     rows = [(i, [101] + [1000 + (i * 7 + j) % 500 for j in range(126)] + [102]) for i in range(200)]
     df = spark.createDataFrame(rows, "k long, ids array<int>")

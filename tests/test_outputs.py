@@ -64,7 +64,10 @@ def test_metric_table_appends_per_stage(spark, scratch_dir):
     stored = spark.read.parquet(path)
     n = first.count()
     counts = {r["stage"]: r["count"] for r in stored.groupBy("stage").count().collect()}
-    assert counts == {"eval": n + M.mlm_evaluate(spark, d).count(), "test": n}
+    losses = {r["run_name"]: (r["masked_accuracy"], r["perplexity"]) for r in M.mlm_evaluate(spark, d).collect()}
+    assert counts == {"eval": n + 2 * len(losses), "test": n}
+    read = {(r["run_name"], r["metric"]): r["value"] for r in stored.filter("dataset = 'mlm_outputs'").collect()}
+    assert read == {(run, m): v for run, values in losses.items() for m, v in zip(("masked_accuracy", "perplexity"), values)}
 
 
 def test_regression_labels_fail_or_quarantine(spark, scratch_dir):
