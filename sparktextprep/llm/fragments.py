@@ -10,9 +10,11 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 #: Fragments that a task remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 REMEMBERED_CHARS = 64
 
 #: The end of a word, as a byte that UTF-8 never uses.
@@ -26,6 +28,18 @@ def read_spec(path: str) -> str:
         return f.read()
 
 
+@contextmanager
+def small_batches(spark, rows: int = 1_000) -> Iterator[None]:
+    """Within it, jobs hand texts to Python ``rows`` at a time, so that ids of long texts stay small in memory."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def byte_of_char() -> dict[str, int]:
     """The letters that byte-level vocabularies write for bytes: printable ones stand for themselves, others from U+0100 on."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -46,6 +60,7 @@ class Fragments(dict):
         self.library.no_padding()
         told = json.loads(spec)
         self.added = {t["content"]: t["id"] for t in told["added_tokens"]}
+        self.lower_added = [token.lower() for token in self.added]
         self.is_odd = re.compile("|".join([_ODD, *map(re.escape, self.added)])).search
         self.end = told["model"].get("end_of_word_suffix") or ""
         known = byte_of_char()
@@ -79,9 +94,18 @@ class WordFragments(Fragments):
     _WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
 
     def encode_new(self, fragment: str) -> list[int]:
+        if fragment.isascii() and fragment.isalpha():
+            return self.merge(fragment.lower().encode() + _WORD_END)
         if self.is_odd(fragment):
             return self.library.encode(fragment, add_special_tokens=False).ids
         return [i for word in self._WORDS.findall(fragment.lower()) for i in self.merge(word.encode() + _WORD_END)]
 
+    #: A comma or full stop in a run of signs belongs to the run's token.
+    _IN_RUN = re.compile(r"[,.](?:(?=[^\w\s]|_)|(?<=[^\w\s].)|(?<=_.))")
+
     def encode(self, text: str) -> bytes:
+        """Case and the signs after words are taken off the whole text where that is safe, so that fragments repeat more."""
+        lower = text.lower()
+        if "Σ" not in text and not any(token in lower for token in self.lower_added):
+            text = lower if self._IN_RUN.search(lower) else lower.replace(",", " ,").replace(".", " .")
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))

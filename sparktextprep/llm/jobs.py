@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktextprep.llm import byte_bpe, language, licences, line_runs, near_duplicates, nearest, packing, set_sketches, sharding
-from sparktextprep.llm.fragments import read_spec
+from sparktextprep.llm.fragments import read_spec, small_batches
+from sparktextprep.session import cut_lineage
 
 SHARDS = 40
 SEQUENCE_LENGTH = 2048
@@ -84,9 +85,11 @@ def document_byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's byte-level ids and the text decoded from them, as lengths and digests."""
     spec = tokenizer_spec("byte_bpe_50k.json")
     ids = read_table(spark, data_dir, "documents").select("doc_id", byte_bpe.encode_bytes(F.col("text"), spec).alias("ids"))
-    return (ids.withColumn("decoded", byte_bpe.decode_bytes(F.col("ids"), spec))
-            .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                    F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
+    digests = ids.withColumn("decoded", byte_bpe.decode_bytes(F.col("ids"), spec)).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    with small_batches(spark):
+        return cut_lineage(digests)
 
 
 def pack_documents(documents: DataFrame) -> DataFrame:
@@ -94,7 +97,9 @@ def pack_documents(documents: DataFrame) -> DataFrame:
     encoded = documents.select("doc_id", packing.encode_words(F.col("text"), tokenizer_spec("word_bpe_49k.json"), END_ID).alias("ids"))
     pieces = (packing.cut_pieces(encoded, "ids", SEQUENCE_LENGTH)
               .select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
-    return packing.pack_pieces(pieces, ["doc_id", "piece", "ids_crc32"], SEQUENCE_LENGTH)
+    with small_batches(documents.sparkSession):
+        stored = cut_lineage(pieces)
+    return packing.pack_pieces(stored, ["doc_id", "piece", "ids_crc32"], SEQUENCE_LENGTH)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

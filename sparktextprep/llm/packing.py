@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from sparktextprep.llm.fragments import WordFragments
 from sparktextprep.llm.numbering import number_rows
-from sparktextprep.session import cut_lineage
 
 #: Rounds of the linear program, and how far one of them lowers prices.
 ROUNDS = 100
@@ -156,10 +155,9 @@ def pack_pieces(pieces: DataFrame, order: list[str], capacity: int, length: str
     Lengths are whole numbers from 1 to ``capacity``. The pieces of one length
     are numbered in ``order`` and take the places of that length in turn.
     Repeated rows are packed each on its own; an empty table gives an empty
-    result. ``pieces`` is stored once.
+    result. ``pieces`` is read three times and should be a stored table.
     """
-    stored = cut_lineage(pieces)
-    places = _places(plan_sequences(dict(stored.groupBy(length).count().collect()), capacity))
+    places = _places(plan_sequences(dict(pieces.groupBy(length).count().collect()), capacity))
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(lengths: pd.Series, numbers: pd.Series) -> pd.DataFrame:
@@ -172,6 +170,6 @@ def pack_pieces(pieces: DataFrame, order: list[str], capacity: int, length: str
             out[at, 0], out[at, 1] = sequence[row] + nth, offset[row] + slot * size
         return pd.DataFrame(out, columns=["sequence_id", "offset"])
 
-    numbered = number_rows(stored, length, order, "_number")
+    numbered = number_rows(pieces, length, order, "_number")
     return (numbered.withColumn("_place", place(F.col(length), F.col("_number")))
-            .select(*stored.columns, "_place.sequence_id", "_place.offset"))
+            .select(*pieces.columns, "_place.sequence_id", "_place.offset"))
