@@ -176,21 +176,53 @@ def components(links: DataFrame) -> DataFrame:
         roots = jumped.select("node", "root")
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs of nodes ``a`` < ``b`` from buckets, each member with the bucket's leaders.
+def _candidates(keyed: DataFrame, order: int = 0) -> DataFrame:
+    """Pairs of nodes ``a`` < ``b`` from the buckets of ``keyed`` (``node``, ``bucket``), each member with the leaders.
 
     Leaders come first in a few fixed random orders of all nodes. A group of
     very many near copies so has about the same leaders in every band, and its
-    members meet those alone.
+    members meet those alone. Another ``order`` elects other leaders.
     """
-    keyed = texts.select("node", F.posexplode("bands").alias("band", "value"))
-    leaders = [F.min(F.struct(F.xxhash64("node", F.lit(i)), "node")).getField("node") for i in range(LEADERS)]
-    buckets = (keyed.groupBy("band", "value").agg(F.count("*").alias("n"), F.array(*leaders).alias("leaders"))
-               .filter("n > 1").select("band", "value", F.array_distinct("leaders").alias("leaders")))
-    met = keyed.join(buckets, ["band", "value"]).select("node", F.explode("leaders").alias("leader")).filter("node <> leader")
+    leaders = [F.min(F.struct(F.xxhash64("node", F.lit(order * LEADERS + i)), "node")).getField("node") for i in range(LEADERS)]
+    buckets = (keyed.groupBy("bucket").agg(F.count("*").alias("n"), F.array(*leaders).alias("leaders"))
+               .filter("n > 1").select("bucket", F.array_distinct("leaders").alias("leaders")))
+    met = keyed.join(buckets, "bucket").select("node", F.explode("leaders").alias("leader")).filter("node <> leader")
     return met.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
 
 
+def _finer_buckets(keyed: DataFrame, classes: DataFrame) -> DataFrame:
+    """``node`` and ``bucket`` for the members of buckets that hold more than one of ``classes`` (``node``, ``root``).
+
+    Two texts that are alike but far from their bucket's leaders would miss
+    each other. Such texts share several bands, so every pair of a node's
+    mixed buckets makes a smaller bucket, whose members are more alike and
+    have leaders of their own. The mixed buckets themselves are kept too.
+    """
+    held = keyed.join(classes, "node")
+    mixed = held.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
+    own = keyed.join(mixed.select("bucket"), "bucket").groupBy("node").agg(F.sort_array(F.collect_set("bucket")).alias("own"))
+    pairs = F.expr("flatten(transform(own, (x, i) -> transform(slice(own, i + 1, size(own)), y -> xxhash64(x, y))))")
+    return own.select("node", F.explode(pairs).alias("bucket"))
+
+
+def _alike(pairs: DataFrame, full: DataFrame, least: float) -> DataFrame:
+    """The ``pairs`` whose texts in ``full`` (``node``, ``text``) have a similarity of at least ``least``."""
+    compared = (pairs.join(full.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
+                .join(full.select(F.col("node").alias("b"), F.col("text").alias("right")), "b"))
+    return compared.filter(similarity(F.col("left"), F.col("right")) >= least).drop("left", "right")
+
+
+def _classes(texts: DataFrame, full: DataFrame, keyed: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
+    """``node`` and ``root`` of all ``texts``: linked by ``pairs`` first, then by those that only finer buckets bring together."""
+    roots = components(_alike(pairs, full, least))
+    first = cut_lineage(texts.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root")))
+    apart = (_candidates(cut_lineage(_finer_buckets(keyed, first)), order=1).join(pairs, ["a", "b"], "left_anti")
+             .join(first.toDF("a", "root_a"), "a").join(first.toDF("b", "root_b"), "b").filter("root_a <> root_b"))
+    joined = components(_alike(cut_lineage(apart), full, least).select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    return (first.join(joined.toDF("root", "final"), "root", "left")
+            .select("node", F.coalesce("final", "root").alias("root")))
+
+
 def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:
     """``key``, ``class_id`` and ``keep`` of every row: texts linked by a similarity of at least ``least`` are one class.
 
@@ -204,16 +236,14 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
                                         band_keys(F.col(text)).alias("bands")))
     firsts = rows.filter("same is not null").groupBy("same").agg(F.min("_key").alias("first"), F.first("bands").alias("bands"))
     texts = cut_lineage(firsts.select(F.monotonically_increasing_id().alias("node"), "same", "first", "bands"))
-    pairs = cut_lineage(_candidates(texts.filter("bands is not null")))
+    keyed = texts.select("node", F.posexplode("bands")).select("node", F.xxhash64("pos", "col").alias("bucket"))
+    pairs = cut_lineage(_candidates(keyed))
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = texts.select("node", "same", "first").join(involved, "node")
     read = documents.select(both.alias("_same"), F.col(key).alias("_key"), F.col(text).alias("text"))
     one_copy = (F.col("_same") == F.col("same")) & F.col("_key").eqNullSafe(F.col("first"))
     full = cut_lineage(read.join(wanted, one_copy).select("node", "text").dropDuplicates(["node"]))
-    compared = (pairs.join(full.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
-                .join(full.select(F.col("node").alias("b"), F.col("text").alias("right")), "b"))
-    roots = components(compared.filter(similarity(F.col("left"), F.col("right")) >= least))
-    grouped = texts.join(roots, "node", "left").select("same", "first", F.coalesce("root", "node").alias("root"))
+    grouped = texts.join(_classes(texts, full, keyed, pairs, least), "node").select("same", "first", "root")
     named = grouped.join(grouped.groupBy("root").agg(F.min("first").alias("class_id")), "root").select("same", "class_id")
     return rows.select("_key", "same").join(named, "same", "left").select(
         F.col("_key").alias(key), F.coalesce("class_id", "_key").alias("class_id"),

@@ -119,6 +119,17 @@ def test_near_copies_share_a_class(spark):
     assert {k for k, r in got.items() if r["keep"]} == set(want.values())
 
 
+def test_copies_far_from_their_groups_leaders_are_linked(spark):
+    """Many texts at a similarity of about 0.7, each with one close copy: every copy finds its own text."""
+    docs = []
+    for i in range(150):
+        own = [f"x{i}n{j}" for j in range(40)]
+        words = [f"w{j}" for j in range(200)] + own
+        docs += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words + ["end"]))]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - i % 2 for i in range(300)}
+
+
 def test_signatures_agree_as_often_as_weighted_sets_do():
     rng = np.random.default_rng(1)
     element, weight = rng.integers(0, 2 ** 62, 300).astype(np.uint64), rng.integers(1, 6, 300)
