@@ -356,3 +356,15 @@ MLM_EVALUATE_SQL = """
 SELECT run_name, count(*) AS n_masked, avg(CASE WHEN predicted_id = label_id THEN 1.0 ELSE 0.0 END) AS masked_accuracy,
   exp(avg(token_loss)) AS perplexity
 FROM mlm_outputs WHERE label_id <> -100 GROUP BY run_name"""
+
+
+def ignore_index_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean token loss per run and sequence over the positions with a label; null where a sequence has none."""
+    counted = F.when(F.col("label_id") != -100, F.col("token_loss"))
+    return read_table(spark, data_dir, "mlm_outputs").groupBy("run_name", "seq_id").agg(
+        F.count(counted).alias("n_tokens"), F.avg(counted).alias("loss"))
+
+
+IGNORE_INDEX_LOSS_SQL = """
+SELECT run_name, seq_id, count(token_loss) FILTER (label_id <> -100) AS n_tokens, avg(token_loss) FILTER (label_id <> -100) AS loss
+FROM mlm_outputs GROUP BY run_name, seq_id"""
