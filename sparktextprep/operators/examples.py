@@ -87,7 +87,7 @@ def rejection_reason(task: Column, known_dataset: Column, text_columns: Column,
     lab = strip_blanks(F.col("label"))
     labelled = lab.isNotNull() & (lab != F.lit(MISSING_LABEL))
     numeric = lab.rlike(DECIMAL_PATTERN)
-    value = lab.cast("double")
+    value = lab.try_cast("double")
     bad_regression = (task == "regression") & labelled & ~numeric
     bad_class = task.isin(*CLASSIFICATION_TASKS) & labelled & numeric & (value != F.floor(value))
     return (

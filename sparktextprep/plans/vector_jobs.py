@@ -26,11 +26,8 @@ def pool_first_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def l2_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every embedding scaled to unit length; null and zero vectors give null."""
-    v = read_table(spark, data_dir, "vectors")
-    n = F.sqrt(F.aggregate("embedding", F.lit(0.0).cast("double"), lambda a, x: a + x.cast("double") * x.cast("double")))
-    u = F.when(n > 0, F.transform("embedding", lambda x: x.cast("double") / n))
-    return v.select("vec_id", u.alias("unit"))
+    """Every embedding scaled to unit length; null and zero vectors and those holding null or NaN give null."""
+    return read_table(spark, data_dir, "vectors").select("vec_id", unit(F.col("embedding")).alias("unit"))
 
 
 def cosine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -227,3 +227,12 @@ def test_label_shift_on_built_rows(spark, scratch_dir):
     assert set(got) == {("reviews_en", "validation"), ("reviews_en", "test")}
     assert got[("reviews_en", "validation")] == (4, pytest.approx(0.25))
     assert got[("reviews_en", "test")] == (2, pytest.approx(0.5))
+
+
+def test_only_vectors_with_a_length_are_scaled(spark, tmp_path):
+    from sparktextprep.plans.vector_jobs import l2_normalize
+
+    rows = [(1, [3.0, 4.0]), (2, [float("nan"), 1.0]), (3, [0.0, 0.0]), (4, None), (5, [None, 1.0])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/vectors.parquet")
+    got = {r["vec_id"]: r["unit"] for r in l2_normalize(spark, str(tmp_path)).collect()}
+    assert got == {1: [0.6, 0.8], 2: None, 3: None, 4: None, 5: None}
