@@ -26,7 +26,6 @@ BANDS, BAND_ROWS = 16, 4
 #: Members of a band's bucket that every other member is compared with.
 LEADERS = 4
 
-_SEPARATORS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -37,29 +36,47 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class Shingler(dict):
-    """Shingle hashes and counts of a text; word hashes are remembered."""
+class Shingler:
+    """Shingle hashes and counts of a text.
 
-    REMEMBERED = 400_000
-
-    def __missing__(self, word: bytes) -> int:
-        import xxhash
+    A word's hash is the sum of its letters' numbers, each times a power of
+    ``BASE`` for its place. Running sums over the whole text give all words at
+    once; multiplying by the inverse power moves each word to place 0.
+    """
 
-        if len(self) >= self.REMEMBERED:
-            self.clear()
-        found = self[word] = xxhash.xxh3_64_intdigest(word)
-        return found
+    BASE = 0xD6E8FEB86659FD93
+
+    def __init__(self):
+        # ASCII letters regardless of case, digits and all bytes of other letters; 0 stands between words.
+        lower = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint64)
+        inside = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
+        with np.errstate(over="ignore"):
+            self.numbers = np.where(inside, _mix(lower * _ODD), np.uint64(0))
+        self.powers = self.inverses = np.ones(1, np.uint64)
+
+    def _reach(self, size: int) -> None:
+        if len(self.powers) < size:
+            steps = np.ones((2, max(size, 2 * len(self.powers))), np.uint64)
+            steps[0, 1:], steps[1, 1:] = self.BASE, pow(self.BASE, -1, 2 ** 64)
+            self.powers, self.inverses = np.multiply.accumulate(steps, axis=1)
+
+    def word_hashes(self, text: str) -> np.ndarray:
+        letters = self.numbers[np.frombuffer(text.encode("utf-8", "replace"), np.uint8)]
+        self._reach(len(letters))
+        edges = np.flatnonzero(np.diff(letters != 0, prepend=False, append=False))
+        sums = np.zeros(len(letters) + 1, np.uint64)
+        np.cumsum(letters * self.powers[:len(letters)], out=sums[1:])
+        return _mix((sums[edges[1::2]] - sums[edges[::2]]) * self.inverses[edges[::2]])
 
     def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Texts of fewer than five words are one shingle; without any word there is none."""
-        words = text.encode("utf-8", "replace").translate(_SEPARATORS).split()
-        hashes = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+        words = self.word_hashes(text)
         width = min(SHINGLE_WORDS, len(words))
         if not width:
-            return hashes, np.zeros(0, np.int64)
+            return words, np.zeros(0, np.int64)
         runs = np.zeros(len(words) - width + 1, np.uint64)
         for i in range(width):
-            runs = runs * _ODD + hashes[i:len(words) - width + 1 + i]
+            runs = runs * _ODD + words[i:len(words) - width + 1 + i]
         return np.unique(_mix(runs), return_counts=True)
 
 
@@ -106,12 +123,13 @@ def _throw(sets: list[tuple[np.ndarray, np.ndarray]], size: int, reach: float) -
             low, width = low + width, max(1.0, low + width)
             taller = weight > low
             element, weight, owner, horizon = element[taller], weight[taller], owner[taller], horizon[taller]
-    slot, dart = np.concatenate(slots), np.concatenate(darts)
-    order = np.lexsort((np.concatenate(ranks), slot))
-    slot, first = np.unique(slot[order], return_index=True)
+    slot, rank, dart = np.concatenate(slots), np.concatenate(ranks), np.concatenate(darts)
+    earliest = np.full(len(sets) * size, np.inf)
+    np.minimum.at(earliest, slot, rank)
+    first = rank == earliest[slot]
     found = np.zeros(len(sets) * size, np.uint64)
-    found[slot] = dart[order[first]]
-    return found.reshape(-1, size), np.bincount(slot // size, minlength=len(sets)) == size
+    found[slot[first]] = dart[first]
+    return found.reshape(-1, size), np.isfinite(earliest).reshape(-1, size).all(axis=1)
 
 
 def band_keys(text: Column, bands: int = BANDS, rows: int = BAND_ROWS) -> Column:
@@ -144,11 +162,10 @@ def similarity(left: Column, right: Column) -> Column:
     def compare(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         shingles = Shingler()
         for lefts, rights in batches:
-            last, of_last, out = None, None, []
-            for a, b in zip(lefts, rights):
-                if a != last:
-                    last, of_last = a, shingles(a)
-                (x, n), (y, m) = of_last, shingles(b)
+            out, last = [], [("", shingles(""))] * 2  # a text often meets several others in turn
+            for pair in zip(lefts, rights):
+                last = [known if known[0] == t else (t, shingles(t)) for known, t in zip(last, pair)]
+                (x, n), (y, m) = last[0][1], last[1][1]
                 _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
                 shared = np.minimum(n[i], m[j]).sum()
                 out.append(shared / max(n.sum() + m.sum() - shared, 1))
