@@ -180,7 +180,8 @@ def components(links: DataFrame) -> DataFrame:
     Every round hands the smallest root to all neighbours and then follows
     roots to their own roots, so long chains shorten quickly.
     """
-    both = cut_lineage(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))  # a union would compute the links twice
+    both = cut_lineage(links.select(F.explode(ways).alias("way")).select("way.a", "way.b").distinct())
     roots = cut_lineage(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.min("a")).alias("root")))
     while True:
         of_neighbour = roots.select(F.col("node").alias("b"), "root")
