@@ -59,7 +59,7 @@ def encode_bytes(text: Column, spec: str) -> Column:
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        fragments = ForcedFragments(spec)
+        fragments = ForcedFragments.of_worker(spec)
         for texts in batches:
             yield pd.Series([fragments.encode(t) if t else b"" for t in texts], dtype=object)
 

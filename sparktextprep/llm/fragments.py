@@ -12,6 +12,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 
 #: Fragments that a task remembers before it starts anew.
 REMEMBERED = 400_000
@@ -72,6 +73,12 @@ class Fragments(dict):
         core = tiktoken.Encoding("fragments", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})._core_bpe
         self.merge = core.encode_single_piece
 
+    @classmethod
+    @lru_cache(maxsize=1)
+    def of_worker(cls, spec: str) -> Fragments:
+        """The encoder that this Python worker already has, with what it remembers, or a new one."""
+        return cls(spec)
+
     def _raw(self, token: str, known: dict[str, int]) -> bytes:
         ends = self.end and token.endswith(self.end)
         return bytes(known[c] for c in (token[:-len(self.end)] if ends else token)) + (_WORD_END if ends else b"")

@@ -34,7 +34,7 @@ def encode_words(text: Column, spec: str, end_id: int) -> Column:
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        fragments = WordFragments(spec)
+        fragments = WordFragments.of_worker(spec)
         for texts in batches:
             yield pd.Series([(fragments.encode(t) if t else b"") + last for t in texts], dtype=object)
 
