@@ -195,32 +195,38 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _candidates(keyed: DataFrame, order: int = 0) -> DataFrame:
-    """Pairs of nodes ``a`` < ``b`` from the buckets of ``keyed`` (``node``, ``bucket``), each member with the leaders.
+    """Pairs of nodes ``a`` < ``b`` of different roots, with ``root_a`` and ``root_b``, from buckets: each member with the leaders.
 
-    Leaders come first in a few fixed random orders of all nodes. A group of
-    very many near copies so has about the same leaders in every band, and its
-    members meet those alone. Another ``order`` elects other leaders.
+    ``keyed`` has ``node``, its ``root`` and a ``bucket``. Leaders come first
+    in a few fixed random orders of all nodes. A group of very many near
+    copies so has about the same leaders in every band, and its members meet
+    those alone. Another ``order`` elects other leaders.
     """
-    leaders = [F.min(F.struct(F.xxhash64("node", F.lit(order * LEADERS + i)), "node")).getField("node") for i in range(LEADERS)]
-    buckets = (keyed.groupBy("bucket").agg(F.count("*").alias("n"), F.array(*leaders).alias("leaders"))
+    firsts = [F.min(F.struct(F.xxhash64("node", F.lit(order * LEADERS + i)), F.struct("node", "root").alias("who"))).getField("who")
+              for i in range(LEADERS)]
+    buckets = (keyed.groupBy("bucket").agg(F.count("*").alias("n"), F.array(*firsts).alias("leaders"))
                .filter("n > 1").select("bucket", F.array_distinct("leaders").alias("leaders")))
-    met = keyed.join(buckets, "bucket").select("node", F.explode("leaders").alias("leader")).filter("node <> leader")
-    return met.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+    met = (keyed.join(buckets, "bucket").select(F.struct("node", "root").alias("member"), F.explode("leaders").alias("leader"))
+           .filter("member.root <> leader.root"))
+    pairs = met.select(F.least("member", "leader").alias("x"), F.greatest("member", "leader").alias("y")).distinct()
+    return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"),
+                        F.col("x.root").alias("root_a"), F.col("y.root").alias("root_b"))
 
 
 def _finer_buckets(keyed: DataFrame, classes: DataFrame) -> DataFrame:
-    """``node`` and ``bucket`` for the members of buckets that hold more than one of ``classes`` (``node``, ``root``).
+    """``node``, ``root`` and ``bucket`` for the members of buckets that hold more than one of ``classes`` (``node``, ``root``).
 
     Two texts that are alike but far from their bucket's leaders would miss
     each other. Such texts share several bands, so every pair of a node's
     mixed buckets makes a smaller bucket, whose members are more alike and
     have leaders of their own. The mixed buckets themselves are kept too.
     """
-    held = keyed.join(classes, "node")
+    held = keyed.select("node", "bucket").join(classes, "node")
     mixed = held.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
-    own = keyed.join(mixed.select("bucket"), "bucket").groupBy("node").agg(F.sort_array(F.collect_set("bucket")).alias("own"))
+    own = (held.join(mixed.select("bucket"), "bucket").groupBy("node", "root")
+           .agg(F.sort_array(F.collect_set("bucket")).alias("own")))
     pairs = F.expr("flatten(transform(own, (x, i) -> transform(slice(own, i + 1, size(own)), y -> xxhash64(x, y))))")
-    return own.select("node", F.explode(pairs).alias("bucket"))
+    return own.select("node", "root", F.explode(pairs).alias("bucket"))
 
 
 def _alike(pairs: DataFrame, full: DataFrame, least: float) -> DataFrame:
@@ -234,8 +240,7 @@ def _classes(texts: DataFrame, full: DataFrame, keyed: DataFrame, pairs: DataFra
     """``node`` and ``root`` of all ``texts``: linked by ``pairs`` first, then by those that only finer buckets bring together."""
     roots = components(_alike(pairs, full, least))
     first = cut_lineage(texts.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root")))
-    apart = (_candidates(cut_lineage(_finer_buckets(keyed, first)), order=1).join(pairs, ["a", "b"], "left_anti")
-             .join(first.toDF("a", "root_a"), "a").join(first.toDF("b", "root_b"), "b").filter("root_a <> root_b"))
+    apart = _candidates(cut_lineage(_finer_buckets(keyed, first)), order=1).join(pairs, ["a", "b"], "left_anti")
     joined = components(_alike(cut_lineage(apart), full, least).select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
     return (first.join(joined.toDF("root", "final"), "root", "left")
             .select("node", F.coalesce("final", "root").alias("root")))
@@ -254,7 +259,7 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
                                         band_keys(F.col(text)).alias("bands")))
     firsts = rows.filter("same is not null").groupBy("same").agg(F.min("_key").alias("first"), F.first("bands").alias("bands"))
     texts = cut_lineage(firsts.select(F.monotonically_increasing_id().alias("node"), "same", "first", "bands"))
-    keyed = texts.select("node", F.posexplode("bands")).select("node", F.xxhash64("pos", "col").alias("bucket"))
+    keyed = texts.select("node", F.posexplode("bands")).select("node", F.col("node").alias("root"), F.xxhash64("pos", "col").alias("bucket"))
     pairs = cut_lineage(_candidates(keyed))
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = texts.select("node", "same", "first").join(involved, "node")
