@@ -57,15 +57,23 @@ def write_predictions(df: DataFrame, path: str) -> None:
      .option("header", True).csv(path))
 
 
+def numbered_lines(values: DataFrame, order: list[str]) -> DataFrame:
+    """'index<TAB>value' lines per run, dataset and split, index from 0 in ``order``; a null ``value`` is written as null."""
+    text = F.coalesce(F.col("value").cast("string"), F.lit("null"))
+    numbered = ordinals(values.select(*GROUP, *order, text.alias("_v")), GROUP, order, "index")
+    return numbered.select(*GROUP, F.col("index").cast("long"),
+                           F.concat_ws("\t", F.col("index").cast("string"), F.col("_v")).alias("line"))
+
+
 def prediction_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """'index<TAB>value' lines per run, dataset and test split, index in (example_id, score_id) order."""
+    """The lines of every run, dataset and test split, in (example_id, score_id) order.
+
+    Rows with several labels are written by ``numbered_lines`` over ``multilabel.predicted_tags``.
+    """
     pred = predictions(test_scores(spark, data_dir))
     value = (F.when(F.col("_task") == "regression", F.format_string("%.3f", F.col("prediction")))
              .otherwise(F.col("_class_name")))
-    staged = pred.select(*GROUP, "example_id", "score_id", F.coalesce(value, F.lit("null")).alias("_v"))
-    numbered = ordinals(staged, GROUP, ["example_id", "score_id"], "index")
-    return numbered.select(*GROUP, F.col("index").cast("long"),
-                           F.concat_ws("\t", F.col("index").cast("string"), F.col("_v")).alias("line"))
+    return numbered_lines(pred.withColumn("value", value), ["example_id", "score_id"])
 
 
 def write_prediction_text(spark: SparkSession, data_dir: str) -> DataFrame:
