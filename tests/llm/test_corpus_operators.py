@@ -80,6 +80,21 @@ def test_later_copies_of_line_runs_go(spark, min_words):
     assert {r["doc_id"]: r["text"] for r in got} == plain_line_dedup(docs, min_words)
 
 
+def test_passages_inside_longer_lines_go(spark):
+    """A copied passage that starts and ends within a sentence goes, but for the two cut sentences."""
+    words = [f"w{i}" for i in range(60)]
+    inner = [" ".join(words[i:i + 10]) + "." for i in range(10, 50, 10)]
+    head, tail = " ".join(words[4:10]) + ".", " ".join(words[50:55])
+
+    def around(name, head=head, tail=tail):
+        return f"{name} first. {name} then {head} {' '.join(inner)} {tail} and {name}.\n{name} last."
+
+    docs = [(1, around("a")), (2, around("b")), (3, around("c", head="other.", tail="words"))]
+    got = {r["doc_id"]: r for r in line_runs.deduplicate_lines(spark.createDataFrame(docs, DOCS)).collect()}
+    assert got[1]["text"] == docs[0][1] and got[3]["text"] == docs[2][1]  # 40 shared words are too few
+    assert got[2]["text"] == f"b first. b then {head} {tail} and b.\nb last." and got[2]["removed_lines"] == 4
+
+
 def test_fingerprints_count_differing_paragraphs(spark):
     rnd = random.Random(4)
     docs = [(i, "\n".join(f"line {rnd.randint(0, 60)}" for _ in range(rnd.choice([0, 1, 5, 80])))) for i in range(40)] + [(90, None)]
