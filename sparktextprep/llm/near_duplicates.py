@@ -23,8 +23,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: 16 bands of 4 find a pair of similarity 0.8 with probability 0.9998.
 BANDS, BAND_ROWS = 16, 4
-#: Members of a band's bucket that every other member is compared with.
+#: Members of a band's bucket that every other member is compared with at first.
 LEADERS = 4
+#: How many times as many leaders each further round has.
+MORE_LEADERS = 8
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -236,19 +238,60 @@ def _alike(pairs: DataFrame, full: DataFrame, least: float) -> DataFrame:
     return compared.filter(similarity(F.col("left"), F.col("right")) >= least).drop("left", "right")
 
 
+def _uncompared(keyed: DataFrame, classes: DataFrame, start: int, end: int) -> DataFrame | None:
+    """Pairs of different ``classes`` that share a bucket, as in ``_candidates``, of its leaders ``start`` to ``end``; None after the last.
+
+    A bucket's members lead in one random order of all nodes, each against
+    those after it. Its place there is estimated from its hash, so no bucket
+    has to be sorted; with ``end`` at the bucket's size, everyone has led.
+    """
+    held = keyed.select("node", "bucket").join(classes, "node").withColumn("turn", F.xxhash64("node"))
+    mixed = cut_lineage(held.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+                        .filter((F.col("low") != F.col("high")) & (F.col("n") > start)).select("bucket", "n"))
+    if mixed.isEmpty():
+        return None
+    place = (F.col("turn") / 2.0 ** 64 + 0.5) * F.col("n")
+    leaders = (held.join(mixed, "bucket").filter((place >= start) & ((place < end) | (F.col("n") <= end)))
+               .select("bucket", F.struct("node", "root").alias("leader"), F.col("turn").alias("led")))
+    met = (held.join(leaders, "bucket").filter((F.col("turn") > F.col("led")) & (F.col("root") != F.col("leader.root")))
+           .select(F.struct("node", "root").alias("member"), "leader"))
+    pairs = met.select(F.least("member", "leader").alias("x"), F.greatest("member", "leader").alias("y")).distinct()
+    return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"),
+                        F.col("x.root").alias("root_a"), F.col("y.root").alias("root_b"))
+
+
+def _joined(classes: DataFrame, pairs: DataFrame, full: DataFrame, least: float) -> DataFrame:
+    """``classes`` after those with a similar pair among ``pairs`` have become one."""
+    joined = components(_alike(pairs, full, least).select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    return cut_lineage(classes.join(joined.toDF("root", "final"), "root", "left").select("node", F.coalesce("final", "root").alias("root")))
+
+
 def _classes(texts: DataFrame, full: DataFrame, keyed: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
-    """``node`` and ``root`` of all ``texts``: linked by ``pairs`` first, then by those that only finer buckets bring together."""
+    """``node`` and ``root`` of all ``texts``: any two that share a bucket are of one class or were compared.
+
+    ``pairs`` come first, then those that finer buckets bring together. These
+    join most classes; what is left in mixed buckets is compared in rounds.
+    """
     roots = components(_alike(pairs, full, least))
-    first = cut_lineage(texts.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root")))
-    apart = _candidates(cut_lineage(_finer_buckets(keyed, first)), order=1).join(pairs, ["a", "b"], "left_anti")
-    joined = components(_alike(cut_lineage(apart), full, least).select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
-    return (first.join(joined.toDF("root", "final"), "root", "left")
-            .select("node", F.coalesce("final", "root").alias("root")))
+    classes = cut_lineage(texts.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root")))
+    apart = cut_lineage(_candidates(cut_lineage(_finer_buckets(keyed, classes)), order=1).join(pairs, ["a", "b"], "left_anti"))
+    classes = _joined(classes, apart, full, least)
+    compared = pairs.select("a", "b").union(apart.select("a", "b"))
+    start, end = 0, LEADERS * MORE_LEADERS
+    while (found := _uncompared(keyed, classes, start, end)) is not None:
+        found = cut_lineage(found.join(compared, ["a", "b"], "left_anti"))
+        if not found.isEmpty():
+            classes = _joined(classes, found, full, least)
+            compared = compared.union(found.select("a", "b"))
+        start, end = end, end * MORE_LEADERS
+    return classes
 
 
 def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:
     """``key``, ``class_id`` and ``keep`` of every row: texts linked by a similarity of at least ``least`` are one class.
 
+    Every link between texts that agree in a band is found; two texts of
+    similarity 0.8 agree in none with a probability of 0.0002.
     ``class_id`` is the smallest key of the class, and ``keep`` is true for
     the row of that key. Equal texts always share a class, empty ones too. A
     null text is in a class of its own, named by its key. Rows that repeat a

@@ -145,6 +145,17 @@ def test_copies_far_from_their_groups_leaders_are_linked(spark):
     assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - i % 2 for i in range(300)}
 
 
+def test_every_pair_of_a_bucket_is_compared(spark):
+    """Forty pairs of copies in a single bucket: few of them are among its first leaders."""
+    rnd = random.Random(3)
+    base = [" ".join(f"w{rnd.randint(0, 5000)}" for _ in range(60)) for _ in range(40)]
+    full = spark.createDataFrame([(i, f"{base[i % 40]}{' more' * (i // 40)}") for i in range(80)], "node long, text string")
+    keyed = full.select("node", F.col("node").alias("root"), F.lit(7).cast("long").alias("bucket"))
+    pairs = near_duplicates._candidates(keyed)
+    got = near_duplicates._classes(full, full, keyed, pairs, 0.8).collect()
+    assert {r["node"]: r["root"] for r in got} == {i: i % 40 for i in range(80)}
+
+
 def test_signatures_agree_as_often_as_weighted_sets_do():
     rng = np.random.default_rng(1)
     element, weight = rng.integers(0, 2 ** 62, 300).astype(np.uint64), rng.integers(1, 6, 300)
