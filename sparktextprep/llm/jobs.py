@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktextprep.llm import byte_bpe, language, licences, line_runs, near_duplicates, nearest, packing, set_sketches, sharding
+from sparktextprep.llm import byte_bpe, filter_audit, language, licences, line_runs, near_duplicates, nearest, packing, set_sketches, sharding, toxicity
 from sparktextprep.llm.fragments import read_spec, small_batches
 from sparktextprep.session import cut_lineage
 
@@ -15,6 +15,11 @@ SHARDS = 40
 SEQUENCE_LENGTH = 2048
 END_ID = 0
 
+#: Labelled documents of each class that the toxicity model learns from at most.
+TOXICITY_TEXTS = 8_000
+#: Documents of this score and above count as toxic.
+TOXIC = 0.3
+
 #: Notices whose places the licence report counts, as words by label.
 REPORTED_NOTICES = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
 
@@ -105,3 +110,37 @@ def pack_documents(documents: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens."""
     return pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five common text filters remove from each source, in every order they can run in.
+
+    A: fewer than 50 words. B: fewer than 65 % distinct words. C: more than
+    5 % capital letters A-Z. D: a sign of ``#$%&*|``. E: the same text as a
+    document of smaller id. A null text is empty, a null source is ''.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.array_remove(F.split(text, r"[ \t-\r]+"), "")
+    checked = cut_lineage(read_table(spark, data_dir, "documents").select(
+        "doc_id", F.coalesce("source", F.lit("")).alias("part"), F.unhex(F.sha2(text, 256)).alias("content"),
+        F.size(words).alias("words"), F.size(F.array_distinct(words)).alias("distinct_words"), F.length(text).alias("chars"),
+        (F.length(text) - F.length(F.regexp_replace(text, "[A-Z]+", ""))).alias("capitals"), text.rlike(r"[#$%&*|]").alias("signs")))
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    rows = (checked.join(labels, "doc_id", "left")
+            .join(filter_audit.repeats_of_smaller_keys(checked, "doc_id", "content"), "doc_id", "left"))
+    is_first = F.coalesce(F.array_contains("firsts", F.col("content")), F.col("doc_id").isNull())
+    fails = {"A": F.col("words") < 50, "B": 100 * F.col("distinct_words") < 65 * F.col("words"),
+             "C": 100 * F.col("capitals") > 5 * F.col("chars"), "D": F.col("signs"), "E": ~is_first}
+    return filter_audit.audit_filters(rows, "part", fails, {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from three quarters of the labels; the other documents are held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").filter(~held_out & F.col("toxic").isin(0, 1))
+    chosen = toxicity.sample_labels(labels, "doc_id", "toxic", TOXICITY_TEXTS)  # its size is bounded
+    model = toxicity.fit_toxicity_model(docs.join(F.broadcast(chosen), "doc_id"), label="toxic", weight="weight")
+    return docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("t")).select(
+        "doc_id", "held_out", "t.score", (F.col("t.score") >= TOXIC).cast("int").alias("predicted"), "t.clauses")
