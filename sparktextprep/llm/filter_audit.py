@@ -23,9 +23,8 @@ _CHAINS = """
 WITH RECURSIVE chain(part, filters, applied, step, {names}) AS (
     SELECT part, '', 0, 0, {zeros} FROM {{cells}}
     UNION ALL
-    SELECT c.part, concat(w.filters, f.letter), w.applied | f.bit, w.step + 1, {counts}
-    FROM chain w
-    JOIN {{letters}} f ON (w.applied & f.bit) = 0
+    SELECT c.part, concat(w.filters, w.f.letter), w.applied | w.f.bit, w.step + 1, {counts}
+    FROM (SELECT *, explode(filter({letters}, x -> (applied & x.bit) = 0)) AS f FROM chain) w
     JOIN {{cells}} c ON c.part = w.part
 )
 SELECT part, filters, step, {names} FROM chain WHERE step > 0
@@ -68,17 +67,17 @@ def audit_filters(rows: DataFrame, part: str, fails: dict[str, Column], losses:
     # Parts are told by number in the recursion, so that a null part joins like any other.
     parts = cut_lineage(cells.groupBy(F.col("part").alias("value")).agg(F.collect_list(F.struct("mask", "n", *kinds)).alias("cells"))
                         .withColumn("part", F.monotonically_increasing_id()))
-    letters = spark.createDataFrame([(letter, 1 << i) for i, letter in enumerate(fails)], "letter string, bit int")
+    letters = ", ".join(f"struct('{letter}' AS letter, {1 << i} AS bit)" for i, letter in enumerate(fails))
 
-    new, before = "(x.mask & f.bit) <> 0", "(x.mask & w.applied) <> 0"
+    new, before = "(x.mask & w.f.bit) <> 0", "(x.mask & w.applied) <> 0"
     counts = {"kept": _counted("n", f"not ({new} or {before})"), "removed": _counted("n", f"{new} and not {before}"),
-              "redundant": _counted("n", f"{new} and {before}"), "unique_fails": _counted("n", "x.mask = f.bit"),
+              "redundant": _counted("n", f"{new} and {before}"), "unique_fails": _counted("n", "x.mask = w.f.bit"),
               **{k: _counted(k, f"{new} and not {before}") for k in kinds}}
-    query = _CHAINS.format(names=", ".join(counts), zeros=", ".join(["0L"] * len(counts)), counts=", ".join(counts.values()))
+    query = _CHAINS.format(letters=f"array({letters})", names=", ".join(counts), zeros=", ".join(["0L"] * len(counts)), counts=", ".join(counts.values()))
     limit = spark.conf.get(_ROW_LIMIT)
     spark.conf.set(_ROW_LIMIT, "-1")  # the levels grow with the number of parts
     try:
-        steps = cut_lineage(spark.sql(query, cells=parts.select("part", "cells"), letters=letters))
+        steps = cut_lineage(spark.sql(query, cells=parts.select("part", "cells")))
     finally:
         spark.conf.set(_ROW_LIMIT, limit)
 
