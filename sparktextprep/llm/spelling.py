@@ -56,9 +56,12 @@ def pivots(grams: list[tuple[int, int]], wanted: int = 2) -> tuple[tuple[int, in
 
 
 def _signatures(word: Column, ranks: np.ndarray) -> Column:
-    """A struct of a word's ``pivots``, its three rarest bigrams (``rare``, with equal ones) and the ``last`` of their ranks."""
+    """A struct of a word's ``pivots``, its three rarest bigrams (``rare``, with equal ones) and the ``last`` of their ranks.
 
-    @F.pandas_udf("pivots array<struct<at:int,gram:int>>, rare array<struct<at:int,gram:int>>, last int")
+    ``letters`` has a bit for each letter of the word, whatever its place.
+    """
+
+    @F.pandas_udf("pivots array<struct<at:int,gram:int>>, rare array<struct<at:int,gram:int>>, last int, letters long")
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for words in batches:
             rows = []
@@ -66,8 +69,8 @@ def _signatures(word: Column, ranks: np.ndarray) -> Column:
                 grams = [(i, int(ranks[zlib.crc32(w[i:i + 2].encode()) % GRAM_IDS])) for i in range(len(w) - 1)]
                 last = sorted(rank for _, rank in grams)[2]
                 rare = [g for g in grams if g[1] <= last]
-                rows.append((pivots(rare), rare, last))
-            yield pd.DataFrame(rows, columns=["pivots", "rare", "last"])
+                rows.append((pivots(rare), rare, last, sum(1 << x for x in {ord(c) % 63 for c in w})))
+            yield pd.DataFrame(rows, columns=["pivots", "rare", "last", "letters"])
 
     return sign(word)
 
@@ -88,12 +91,15 @@ def near_words(words: DataFrame, word: str = "word") -> DataFrame:
 
     # The word whose rarest bigrams reach less far asks: its pivots are then among the other's rare ones.
     shifts = F.array(*[F.struct(F.lit(length).alias("length"), F.lit(at).alias("at")) for length, at in _SHIFTS])
-    asking = (signed.select("word", "last", F.explode("pivots").alias("p")).withColumn("s", F.explode(shifts))
-              .select(F.col("word").alias("x"), F.col("last").alias("x_last"), "p.gram", (F.col("p.at") + F.col("s.at")).alias("at"),
-                      (F.length("word") + F.col("s.length")).alias("length")))
-    index = (signed.select("word", "last", F.explode("rare").alias("r"))
-             .select(F.col("word").alias("y"), F.col("last").alias("y_last"), "r.gram", "r.at", F.length("word").alias("length")))
-    one_apart = (F.col("x_last") <= F.col("y_last")) & (F.col("x") != F.col("y")) & (F.levenshtein("x", "y", 1) == 1)
+    asking = (signed.select("word", "last", "letters", F.explode("pivots").alias("p")).withColumn("s", F.explode(shifts))
+              .select(F.col("word").alias("x"), F.col("last").alias("x_last"), F.col("letters").alias("x_letters"), "p.gram",
+                      (F.col("p.at") + F.col("s.at")).alias("at"), (F.length("word") + F.col("s.length")).alias("length")))
+    index = (signed.select("word", "last", "letters", F.explode("rare").alias("r"))
+             .select(F.col("word").alias("y"), F.col("last").alias("y_last"), F.col("letters").alias("y_letters"), "r.gram", "r.at",
+                     F.length("word").alias("length")))
+    # One changed letter adds and takes away one letter at most, which is far cheaper to see than the distance.
+    alike = F.bit_count(F.col("x_letters").bitwiseXOR(F.col("y_letters"))) <= 2
+    one_apart = (F.col("x_last") <= F.col("y_last")) & alike & (F.levenshtein("x", "y", 1) == 1)
     same = [asking[c] == index[c] for c in ("gram", "at", "length")]
     return asking.join(index, [*same, one_apart]).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
