@@ -44,8 +44,7 @@ def accent_table() -> tuple[str, str]:
     Built by rule from the Unicode database: every character whose canonical
     decomposition, without combining marks (category Mn), is one other
     character maps to that character; every combining mark is deleted.
-    Characters that decompose into several base characters (Hangul
-    syllables, a few digraphs) are kept whole.
+    Those that give several characters are in :func:`wide_decompositions`.
     """
     mapped_from, mapped_to, deleted = [], [], []
     for cp in range(0x80, 0x110000):
@@ -75,9 +74,45 @@ def strip_blanks(col: Column) -> Column:
     return F.regexp_replace(col, EDGE_BLANKS_PATTERN, "")
 
 
+# Hangul syllables lie in order of their leading consonant, vowel and final
+# consonant; the first final stands for none.
+HANGUL_FIRST, HANGUL_LAST = "\uAC00", "\uD7A3"
+HANGUL_LEADS, HANGUL_VOWELS, HANGUL_FINALS = (
+    "".join(map(chr, range(first, first + n))) for first, n in ((0x1100, 19), (0x1161, 21), (0x11A8, 27)))
+
+
+@functools.lru_cache(maxsize=1)
+def wide_decompositions() -> dict[str, str]:
+    """The few characters other than Hangul syllables that decompose into several, without combining marks."""
+    found = {}
+    for ch in map(chr, [*range(0x80, 0xAC00), *range(0xF900, 0x110000)]):
+        base = "".join(c for c in unicodedata.normalize("NFD", ch) if unicodedata.category(c) != "Mn")
+        if len(base) > 1:
+            found[ch] = base
+    return found
+
+
+def decompose_wide(col: Column) -> Column:
+    """``col`` with Hangul syllables and other characters that consist of several put as those; most texts have none."""
+    wide = wide_decompositions()
+    others = F.create_map(*[F.lit(x) for pair in wide.items() for x in pair])
+
+    def parts(c: Column) -> Column:
+        place = F.ascii(c) - ord(HANGUL_FIRST)
+        final = place % 28
+        syllable = F.concat(
+            F.substring(F.lit(HANGUL_LEADS), F.floor(place / 588).cast("int") + 1, F.lit(1)),
+            F.substring(F.lit(HANGUL_VOWELS), F.floor(place % 588 / 28).cast("int") + 1, F.lit(1)),
+            F.when(final > 0, F.substring(F.lit(HANGUL_FINALS), final, F.lit(1))).otherwise(""))
+        return F.when(c.between(HANGUL_FIRST, HANGUL_LAST), syllable).otherwise(F.coalesce(F.element_at(others, c), c))
+
+    holds_wide = col.rlike(f"[{HANGUL_FIRST}-{HANGUL_LAST}{''.join(wide)}]")
+    return F.when(holds_wide, F.array_join(F.transform(F.split(col, ""), parts), "")).otherwise(col)
+
+
 def strip_accents(col: Column) -> Column:
     src, dst = accent_table()
-    return F.translate(col, src, dst)
+    return F.translate(decompose_wide(col), src, dst)
 
 
 def basic_tokens(col: Column) -> Column:
