@@ -180,15 +180,18 @@ SELECT run_name, dataset, split, avg(ce) AS ce, sum(b) / sum(c) AS bce, count(*)
 
 
 def classification_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dataset's configured metric per run and evaluation split, as a long table.
+    """Each dataset's configured metric per run and evaluation split, as a long table."""
+    return configured_metrics(labelled_scores(spark, data_dir, valid_only=True).filter(
+        F.col("split").contains("validation") | (F.col("split") == "dev")))
+
+
+def configured_metrics(rows: DataFrame) -> DataFrame:
+    """The metrics that the datasets of labelled score ``rows`` ask for, per run, dataset and split.
 
     accuracy; auc (binary: class-1 logit, plus ks; multiclass: macro
     one-vs-rest on softmax); ks (binary only). One-class groups: auc 0.0
     and no ks.
     """
-    rows = labelled_scores(spark, data_dir, valid_only=True).filter(
-        F.col("split").contains("validation") | (F.col("split") == "dev")
-    )
     sizes = rows.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n_rows"))
     acc = M.argmax_accuracy(rows.filter(F.col("_metric") == "accuracy"), GROUP).select(
         *GROUP, F.lit("accuracy").alias("metric"), F.col("accuracy").alias("value")

@@ -7,14 +7,25 @@ is overwritten or deleted (see :mod:`sparktextprep.sources.tables`).
 
 from __future__ import annotations
 
+import hashlib
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktextprep.operators.examples import add_rejection, latest_versions, with_definitions
 from sparktextprep.operators.labels import label_vocab, tag_vocab
-from sparktextprep.plans import corpus_jobs, label_jobs, metric_jobs, prepare_jobs
-from sparktextprep.plans.inputs import TEXT_SOURCE_COLUMNS, classification_examples, datasets
-from sparktextprep.sources.tables import append_stage, read_table, upsert_latest, write_table
+from sparktextprep.plans import corpus_jobs, label_jobs, metric_jobs, prepare_jobs, tag_jobs
+from sparktextprep.plans.inputs import (
+    TEXT_SOURCE_COLUMNS,
+    classification_examples,
+    datasets,
+    defined_examples,
+    labelled_scores,
+    scored_examples,
+)
+from sparktextprep.session import checkpoint_dir, cut_lineage
+from sparktextprep.sources.tables import append_stage, read_latest, read_table, replace_rows, upsert_latest, write_table
 
 
 def update_current_examples(spark: SparkSession, data_dir: str, table_root: str) -> str:
@@ -41,21 +52,50 @@ def quarantine_examples(spark: SparkSession, data_dir: str, quarantine_path: str
     return checked.filter(F.col("_reason").isNull()).select(*rows.columns)
 
 
-def record_classification_metrics(spark: SparkSession, data_dir: str, table_path: str, stage: str = "eval") -> DataFrame:
-    """Append each dataset's configured metrics per run and split to the metric table under ``stage``."""
-    metrics = metric_jobs.classification_evaluate(spark, data_dir)
-    append_stage(metrics, table_path, stage)
-    return metrics
+METRIC_KEY = ("run_name", "stage", "dataset", "split", "metric")
+
 
+def record_metrics(metrics: DataFrame, table_root: str) -> None:
+    """Put ``metrics`` into the metric table at ``table_root``; rows of the same run, stage, dataset, split and metric are replaced."""
+    replace_rows(cut_lineage(metrics.select(*METRIC_KEY, "value", "n_rows")), table_root, METRIC_KEY)
 
-def record_mlm_metrics(spark: SparkSession, data_dir: str, table_path: str, stage: str = "eval") -> DataFrame:
-    """Append masked-LM accuracy and perplexity per run to the metric table under ``stage``."""
-    metrics = metric_jobs.mlm_evaluate(spark, data_dir)
+
+def record_mlm_metrics(spark: SparkSession, data_dir: str, table_root: str, stage: str = "eval") -> None:
+    """Masked-LM accuracy and perplexity per run into the metric table."""
     each = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in ("masked_accuracy", "perplexity")]))
-    rows = metrics.select("run_name", F.lit("mlm_outputs").alias("dataset"), F.lit("validation").alias("split"), each.alias("_m"),
-                          F.col("n_masked").alias("n_rows"))
-    append_stage(rows.select("run_name", "dataset", "split", "_m.metric", "_m.value", "n_rows"), table_path, stage)
-    return metrics
+    record_metrics(metric_jobs.mlm_evaluate(spark, data_dir).select(
+        "run_name", F.lit(stage).alias("stage"), F.lit("mlm_outputs").alias("dataset"), F.lit("validation").alias("split"),
+        each.alias("_m"), F.col("n_masked").alias("n_rows")).select("*", "_m.*"), table_root)
+
+
+def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every scoring run reports: ``samples`` (all its score rows) and its datasets' metrics, over every split.
+
+    The ``stage`` is train, predict (test splits) or eval. Groups without
+    usable labels have ``samples`` only.
+    """
+    group = metric_jobs.GROUP
+    valid = defined_examples(spark, data_dir).filter("_reason is null").select("example_id", "dataset", "split")
+    scored = scored_examples(spark, data_dir, valid).select(*group).unionByName(tag_jobs.scored_tags(spark, data_dir).select(*group))
+    samples = scored.groupBy(*group).agg(F.count("*").alias("n_rows")).withColumn("value", F.col("n_rows").cast("double"))
+    mse, f1 = metric_jobs.regression_evaluate(spark, data_dir), tag_jobs.tag_f1(spark, data_dir)
+    rows = [samples.withColumn("metric", F.lit("samples")), metric_jobs.configured_metrics(labelled_scores(spark, data_dir, valid_only=True)),
+            *[df.withColumnRenamed(name, "value").withColumn("metric", F.lit(name)) for df, name in ((mse, "mse"), (f1, "f1"))]]
+    stage = (F.when(F.col("split") == "train", "train").when(F.col("split").rlike("^test(_[0-9]+)?$"), "predict").otherwise("eval"))
+    return reduce(DataFrame.unionByName, rows).select("run_name", stage.alias("stage"), "dataset", "split", "metric", "value", "n_rows")
+
+
+def write_metrics(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """All runs' metrics in one keyed table at ``table_root``, which later jobs read without the logits; returns the table.
+
+    By default the table lies below the session's shared checkpoint folder,
+    one for each data folder.
+    """
+    if table_root is None:
+        base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+        table_root = f"{base.rstrip('/')}/metrics/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
+    record_metrics(run_metrics(spark, data_dir), table_root)
+    return read_latest(spark, table_root)
 
 
 def checked_regression_labels(spark: SparkSession, data_dir: str, on_bad: str = "fail",

@@ -3,8 +3,8 @@
 Writers never replace or delete what is there:
 
 * :func:`write_table` writes a new table (the path must not exist);
-* :func:`append_stage` appends rows under a ``stage`` partition (metric
-  tables, quarantines), so every evaluation stage adds to the same table;
+* :func:`append_stage` appends rows under a ``stage`` partition
+  (quarantines), so every stage adds to the same table;
 * :func:`write_version` / :func:`read_latest` keep a table as numbered
   snapshots: a snapshot counts once its ``_SUCCESS`` marker exists, and
   readers take the newest complete one, so a writer stopped half-way leaves
@@ -13,7 +13,9 @@ Writers never replace or delete what is there:
   writes the result as the next one. The merge keeps, per key, the greatest
   version (exact repeats collapse), so running it again with the same
   updates gives the same rows: a rerun after a stop neither duplicates nor
-  loses rows.
+  loses rows;
+* :func:`replace_rows` keeps a keyed table the same way, where the latest
+  writer's rows count (metric tables).
 """
 
 from __future__ import annotations
@@ -83,3 +85,15 @@ def upsert_latest(updates: DataFrame, root: str, merge) -> str:
     base = read_latest(updates.sparkSession, root)
     combined = updates if base is None else base.unionByName(updates.select(*base.columns))
     return write_version(merge(combined), root)
+
+
+def replace_rows(updates: DataFrame, root: str, key: Sequence[str]) -> str:
+    """Write the next snapshot at ``root``: ``updates``, and the newest snapshot's rows whose ``key`` they lack.
+
+    ``updates`` is read twice and should be a stored table. Writing the same
+    rows again changes nothing.
+    """
+    base = read_latest(updates.sparkSession, root)
+    if base is None:
+        return write_version(updates, root)
+    return write_version(base.join(updates.select(*key), list(key), "left_anti").select(*updates.columns).unionByName(updates), root)

@@ -15,7 +15,7 @@ from sparktextprep.plans import metric_jobs as M
 from sparktextprep.plans import outputs as O
 from sparktextprep.sources.tables import read_latest, read_table, snapshots, upsert_latest
 
-from .conftest import data_dir
+from .conftest import data_dir, duck
 
 
 def fresh(scratch_dir: str, name: str) -> str:
@@ -55,19 +55,38 @@ def test_quarantine_holds_the_rejected_rows(spark, scratch_dir):
     assert set(stored.select("stage").distinct().toPandas()["stage"]) == {"validate"}
 
 
-def test_metric_table_appends_per_stage(spark, scratch_dir):
+def test_metric_table_replaces_rows_of_the_same_key(spark, scratch_dir):
     d = data_dir()
     path = fresh(scratch_dir, "metrics")
-    first = O.record_classification_metrics(spark, d, path, "eval")
-    O.record_classification_metrics(spark, d, path, "test")
-    O.record_mlm_metrics(spark, d, path, "eval")
-    stored = spark.read.parquet(path)
-    n = first.count()
-    counts = {r["stage"]: r["count"] for r in stored.groupBy("stage").count().collect()}
+    first = rows(O.write_metrics(spark, d, path))
+    assert rows(O.write_metrics(spark, d, path)) == first and len(snapshots(spark, path)) == 2
+    O.record_mlm_metrics(spark, d, path)
+    O.record_mlm_metrics(spark, d, path)
+    stored = read_latest(spark, path)
+    assert rows(stored.filter("dataset <> 'mlm_outputs'")) == first
     losses = {r["run_name"]: (r["masked_accuracy"], r["perplexity"]) for r in M.mlm_evaluate(spark, d).collect()}
-    assert counts == {"eval": n + 2 * len(losses), "test": n}
     read = {(r["run_name"], r["metric"]): r["value"] for r in stored.filter("dataset = 'mlm_outputs'").collect()}
     assert read == {(run, m): v for run, values in losses.items() for m, v in zip(("masked_accuracy", "perplexity"), values)}
+    changed = stored.filter("metric = 'auc'").limit(1).withColumn("value", F.lit(9.5))
+    O.record_metrics(changed, path)
+    assert read_latest(spark, path).filter("value = 9.5").count() == 1 and read_latest(spark, path).count() == stored.count()
+
+
+def test_run_metrics_cover_every_stage(spark):
+    d = data_dir()
+    got = {tuple(r)[:5]: (r["value"], r["n_rows"]) for r in O.run_metrics(spark, d).collect()}
+    assert {k[1] for k in got} == {"train", "eval", "predict"}
+    for r in M.classification_evaluate(spark, d).collect():
+        assert got[r["run_name"], "eval", r["dataset"], r["split"], r["metric"]] == (pytest.approx(r["value"]), r["n_rows"])
+    wanted = duck().execute(f"""
+        with s as (select distinct * from '{d}/tagged_scores.parquet'), e as (select distinct * from tagged_examples),
+        j as (select run_name, dataset, split, logits, coalesce(e.tags, []) as own, list_sort(list_distinct(l.tags)) as names
+              from s join e using (example_id) join '{d}/tag_lists.parquet' l using (dataset)),
+        u as (select * from j where len(logits) = len(names) and len(list_filter(logits, lambda x: x is null or isnan(x))) = 0),
+        c as (select run_name, dataset, split, unnest(logits) > 0 as said, list_contains(own, unnest(names)) as is_so from u)
+        select run_name, dataset, split, coalesce(2.0 * sum((said and is_so)::int) / nullif(sum(said::int + is_so::int), 0), 0) from c group by all""").fetchall()
+    found = {(k[0], k[2], k[3]): v[0] for k, v in got.items() if k[4] == "f1"}
+    assert wanted and found == {tuple(r[:3]): pytest.approx(r[3]) for r in wanted}
 
 
 def test_regression_labels_fail_or_quarantine(spark, scratch_dir):
