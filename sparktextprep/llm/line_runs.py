@@ -1,176 +1,94 @@
-"""Line deduplication by a suffix array over the ids of the documents' lines and sentences.
-
-Lines are cut at sentence ends. Every distinct unit has an id, and a document
-is a sequence of ids. Prefix doubling ranks the suffixes: first by one unit,
-then by two, four, eight, ... Suffixes of equal rank share that many units, so
-they are one interval of the suffix array with a common prefix. The intervals
-show which runs of units repeat; the first place of a run stays and later
-copies are deleted.
-
-A repeated passage may begin and end within a unit. Where a run of whole units
-is too short, the words that its places share in the units next to it count
-too.
-
-Units that occur once end every run, so only repeated units are ranked.
+"""Line deduplication by a suffix array over the ids of the documents' lines and clauses.
+
+Lines are cut at clause ends, and every unit has an id, the hash of its words.
+A document is a sequence of ids. Prefix doubling names the suffixes: by one
+unit, then by two, four, eight, ..., each name made from two names of half the
+length. Names are hashes, so every document doubles on its own, wherever it
+lies. They tell for each unit the shortest suffix start of enough words; a
+single exchange brings equal ones together. Those form an interval of the
+suffix array with a long enough common prefix. The first place of an interval
+stays, later copies are deleted.
+
+A passage may begin and end within a clause, and what remains between two
+clause ends is shorter than the passage. ``MIN_WORDS`` leaves room for that.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparktextprep.session import cut_lineage
 
-#: A run is deleted from this many words on.
-MIN_WORDS = 50
-#: Where a line is cut: before the next sentence.
-SENTENCE_START = r"(?<=[.!?]\s{1,4})(?=\S)|(?<=[。！？])(?=\S)"
+#: Passages of 50 words hold at least about this many in whole clauses. Runs are deleted from here on.
+MIN_WORDS = 35
+#: Units end after a line break, or a sign that ends a clause and the space behind it.
+UNIT_END = r"([.!?,;:] |[\n。！？])"
+_CUT = "\x01"
 
 
 def _units(text: Column) -> Column:
-    """The sentences of all lines that are not blank, as structs of ``line`` and ``text``."""
-    lines = F.filter(F.split(text, "\n"), lambda x: F.trim(x) != "")
-    return F.flatten(F.transform(lines, lambda x, i: F.transform(F.split(x, SENTENCE_START),
-                                                                 lambda u: F.struct(i.alias("line"), u.alias("text")))))
-
-
-def _ranked(positions: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """``positions`` with ``name``: the rank of ``keys`` in sort order, equal for equal keys and null where they occur once.
-
-    ``name`` with ``_n`` is how often they occur.
-
-    Sorted rows are numbered by partition and place, which follows their order.
-    """
-    repeated = positions.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias(f"{name}_n")).filter(f"{name}_n > 1")
-    ranks = cut_lineage(repeated.sort(*keys).withColumn(name, F.monotonically_increasing_id()))
-    return positions.join(ranks, keys, "left")
+    """The text's clauses with their ends; joined, they are the text again."""
+    return F.split(F.regexp_replace(text, UNIT_END, "$1" + _CUT), _CUT)
 
 
-def _run_keys(level: int, min_words: int) -> str:
-    """SQL for the shortest long-enough runs from and to each line of an island, as structs of place, length and ranks.
+def _named_runs(documents: DataFrame, min_words: int) -> DataFrame:
+    """``doc`` and ``runs``: for each unit of ``units``, the shortest run from it of ``min_words`` words or more.
 
-    A run of m lines is told by the ranks of its first and its last 2 ** k
-    lines, where 2 ** k is the largest power of two within m.
-    """
-    from_line = (f"transform(lines, (x, i) -> struct(i as first, size(filter(slice(lines, i + 1, {min_words}), "
-                 f"y -> y.before - x.before < {min_words})) as n))")
-    to_line = (f"transform(lines, (x, i) -> struct(i + 1 - size(filter(slice(lines, greatest(i + 2 - {min_words}, 1), "
-               f"least(i + 1, {min_words})), y -> x.after - y.after < {min_words})) as first, "
-               f"size(filter(slice(lines, greatest(i + 2 - {min_words}, 1), least(i + 1, {min_words})), "
-               f"y -> x.after - y.after < {min_words})) as n))")
-    ranks = " ".join(f"when r.n >= {2 ** k} then struct(lines[r.first].rank{k} as head, lines[r.first + r.n - {2 ** k}].rank{k} as tail)"
-                     for k in range(level, -1, -1))
-    long_enough = f"r -> lines[r.first + r.n - 1].after - lines[r.first].before >= {min_words}"
-    return (f"transform(filter(array_union({from_line}, {to_line}), {long_enough}), "
-            f"r -> struct(lines[r.first].at as at, r.n as n, case {ranks} end as ranks))")
-
-
-def _short_runs(level: int, min_words: int) -> str:
-    """SQL for the runs of an island that reach ``min_words`` only with words of the units next to them.
-
-    Only runs that end where their places part are needed: if every place of a
-    unit has the same neighbour, the longer run with that neighbour tells more.
+    A run has its first and last place, ``at`` and ``last``, and a ``name``.
+    Blank units are passed over. Level k holds words and name of the 2 ** k
+    units from each place; a run takes the longest levels that fit first, so
+    equal runs are put together from equal names.
     """
-    ranks = " ".join(f"when r.n >= {2 ** k} then struct(lines[r.first].rank{k} as head, lines[r.first + r.n - {2 ** k}].rank{k} as tail)"
-                     for k in range(level, -1, -1))
-    ends = (f"filter(transform(slice(lines, i + 1, {min_words}), (y, m) -> struct(i as first, m + 1 as n, "
-            f"{min_words} - (y.after - x.before) as lacking, x.left as left, y.right as right, y.parts_after as parts)), "
-            "r -> r.parts and r.lacking > 0 and r.left + r.right >= r.lacking)")
-    runs = f"flatten(transform(lines, (x, i) -> if(x.parts_before, {ends}, filter({ends}, r -> false))))"
-    return (f"transform({runs}, r -> struct(lines[r.first].at as at, r.n as n, r.lacking as lacking, r.left as left, "
-            f"r.right as right, case {ranks} end as ranks))")
+    bare = "transform(units, u -> trim(replace(u, '\n', ' ')))"
+    told = "struct(i AS at, octet_length(u) - octet_length(replace(u, ' ', '')) + 1 AS words, xxhash64(u) AS name, u = '' AS blank)"
+    found = documents.withColumn("units", F.expr(f"filter(transform({bare}, (u, i) -> {told}), x -> NOT x.blank)"))
+    found = found.select("doc", "units", F.expr("transform(units, u -> struct(u.words, u.name))").alias("level0"))
+    level, steps = 0, ["struct(1 AS step, level0 AS places)"]
+    while 2 ** (level + 1) <= min_words:  # no run needs more units than words
+        half = f"slice(level{level}, {2 ** level + 1}, size(level{level}))"
+        doubled = f"zip_with(level{level}, {half}, (x, y) -> struct(x.words + coalesce(y.words, 0) AS words, xxhash64(x.name, y.name) AS name))"
+        level += 1
+        found = found.withColumn(f"level{level}", F.expr(doubled))
+        steps.insert(0, f"struct({2 ** level} AS step, level{level} AS places)")
+    runs = f"""transform(array(array({', '.join(steps)})), levels -> transform(units, (u, i) -> aggregate(levels, struct(i AS next, 0 AS words, 0L AS name),
+        (run, l) -> if(run.words + get(l.places, run.next).words < {min_words},
+                       struct(run.next + l.step AS next, run.words + get(l.places, run.next).words AS words,
+                              xxhash64(run.name, get(l.places, run.next).name) AS name), run),
+        run -> struct(u.at AS at, get(units, run.next).at AS last, xxhash64(run.name, get(units, run.next).name) AS name))))[0]"""  # so that the levels are made once
+    return found.select("doc", F.filter(F.expr(runs), lambda r: r["last"].isNotNull()).alias("runs"))
 
 
-def _with_edges(short: DataFrame, texts: DataFrame) -> DataFrame:
-    """``short`` runs once for each way to take the lacking words from both sides: ``taken`` from the left, and ``edge``, their hash.
+def repeated_units(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``doc`` and ``places``, the ascending places of its ``units`` that lie within a later copy; documents without any are left out.
 
-    ``texts`` has ``doc`` and its ``units``.
+    Copies are ordered by ``doc``, then place. A run's name is a 64-bit hash.
     """
-    asked = short.groupBy("doc").agg(F.collect_list(F.struct("at", "n", "lacking", "left", "right", "head", "tail")).alias("runs"))
-    words = "split(trim(coalesce(get(units, {}).text, '')), '\\\\s+')"
-    sides = F.expr(f"transform(runs, r -> struct(r, {words.format('r.at - 1')} as x, {words.format('r.at + r.n')} as y))")
-    found = (asked.join(texts, "doc").select("doc", F.explode(sides).alias("s")).select("doc", "s.r.*", "s.x", "s.y")
-             .withColumn("taken", F.explode(F.expr("sequence(greatest(lacking - right, 0), least(lacking, left))"))))
-    edge = F.expr("xxhash64(slice(x, size(x) - taken + 1, taken), slice(y, 1, lacking - taken))")
-    return found.select("doc", "at", "n", "head", "tail", "taken", edge.alias("edge"))
-
-
-def repeated_runs(units: DataFrame, texts: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The ``doc`` and ``at`` of every unit within a later copy of a passage of at least ``min_words`` words.
-
-    ``units`` has ``doc``, ``at`` (0, 1, 2, ... in each document), the unit's
-    ``id``, its ``words`` (at least 1) and those of the units before and after
-    it, ``left`` and ``right``. ``texts`` has each ``doc`` once with its
-    ``units``. Places are ordered by document, then unit. A repeated row counts
-    once.
-    """
-    doc = Window.partitionBy("doc").orderBy("at")
-    ranked = (_ranked(units, ["id"], "rank0").filter("rank0 is not null")
-              .select("doc", "at", "words", "left", "right", "rank0", "rank0_n"))
-    ranked = (ranked.dropDuplicates(["doc", "at"])
-              .withColumn("_new", F.when(F.col("at") == F.lag("at").over(doc) + 1, 0).otherwise(1))
-              .withColumn("island", F.sum("_new").over(doc)).drop("_new"))
-    island = Window.partitionBy("doc", "island")
-    reach = F.sum("words").over(island) + F.min_by("left", "at").over(island) + F.max_by("right", "at").over(island)
-    ranked = cut_lineage(ranked.withColumn("_all", reach).filter(F.col("_all") >= min_words)
-                         .withColumn("after", F.sum("words").over(island.orderBy("at")))
-                         .withColumn("before", F.col("after") - F.col("words")).drop("_all", "words"))
-    level = 0
-    while 2 ** (level + 1) <= min_words:  # no run needs more units than words
-        next_rank = F.lead(f"rank{level}", 2 ** level).over(island.orderBy("at"))
-        ranked = _ranked(ranked.withColumn("_next", next_rank), [f"rank{level}", "_next"], f"rank{level + 1}").drop("_next")
-        if level == 0:
-            pair_before = F.lag("rank1_n").over(island.orderBy("at"))
-            ranked = (ranked.withColumn("parts_before", F.coalesce(pair_before < F.col("rank0_n"), F.lit(True)))
-                      .withColumn("parts_after", F.coalesce(F.col("rank1_n") < F.col("rank0_n"), F.lit(True))).drop("rank0_n"))
-        ranked = cut_lineage(ranked.drop(f"rank{level + 1}_n"))
-        level += 1
-        if ranked.filter(F.col(f"rank{level}").isNotNull()).isEmpty():
-            break
-    edges = ["left", "right", "parts_before", "parts_after"] if level else []
-    fields = ["at", "before", "after", *edges, *(f"rank{k}" for k in range(level + 1))]
-    islands = ranked.groupBy("doc", "island").agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("lines"))
-    runs = (islands.select("doc", F.explode(F.expr(_run_keys(level, min_words))).alias("r"))
-            .select("doc", "r.at", "r.n", "r.ranks.head", "r.ranks.tail", F.lit(0).alias("taken"), F.lit(0).cast("long").alias("edge"))
-            .dropna(subset=["head", "tail"]))
-    if level:
-        short = (islands.select("doc", F.explode(F.expr(_short_runs(level, min_words))).alias("r"))
-                 .select("doc", "r.*").select("*", "ranks.*").drop("ranks").dropna(subset=["head", "tail"]))
-        runs = runs.unionByName(_with_edges(short, texts))
-    runs = cut_lineage(runs)
-    same = ["n", "head", "tail", "taken", "edge"]
-    firsts = runs.groupBy(*same).agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("_n")).filter("_n > 1").drop("_n")
-    later = runs.join(firsts, same).filter(F.struct("doc", "at") != F.col("first"))
-    return later.select("doc", F.explode(F.sequence("at", F.col("at") + F.col("n") - 1)).alias("at")).distinct()
+    named = cut_lineage(_named_runs(documents, min_words))
+    runs = named.select("doc", F.explode("runs").alias("r")).select("doc", "r.*")
+    firsts = (runs.groupBy("name").agg(F.count("*").alias("n"), F.min(F.struct("doc", "at")).alias("first"))
+              .filter("n > 1").select("name", "first"))
+    later = runs.join(firsts, "name").filter(F.struct("doc", "at") != F.col("first"))
+    covered = F.flatten(F.transform(F.collect_list(F.struct("at", "last")), lambda r: F.sequence(r["at"], r["last"])))
+    return later.groupBy("doc").agg(F.array_sort(F.array_distinct(covered)).alias("places"))
 
 
 def deduplicate_lines(documents: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """``documents`` without the later copies of passages of at least ``min_words`` words, and ``removed_lines``.
-
-    The first copy, by ``key``, then place, stays. A later copy loses its whole
-    lines and sentences, which ``removed_lines`` counts; a sentence that is
-    only partly in it stays whole. Blank lines are passed over. A text that
-    loses nothing stays as it is; one that loses something also loses its
-    blank lines and the spaces at line ends, and is empty if nothing is left.
-    Null texts stay null. Rows that repeat key and text are one document and
-    get one result.
+    """``documents`` without the later copies of repeated passages, and ``removed_lines``, the number of units each has lost.
+
+    A copy is a run of whole lines and clauses with at least ``min_words``
+    words. The first one, by ``key``, then place, stays. Null keys come first.
+    What remains of a text stays as it is, an empty text if nothing does. Null
+    texts stay null. Rows that repeat key and text are one document and get
+    one result. Other columns are kept, whatever their names; only an earlier
+    ``removed_lines`` is replaced.
     """
     doc = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text"))
-    bare = F.transform(_units(F.col(text)), lambda u: F.struct(
-        F.struct(F.xxhash64(F.rtrim(u["text"])).alias("a"), F.xxhash64(F.lit(1), F.rtrim(u["text"])).alias("b")).alias("id"),
-        F.greatest(F.regexp_count(u["text"], F.lit(r"\S+")), F.lit(1)).alias("words")))
-    beside = F.transform(F.array(bare), lambda m: F.transform(m, lambda x, i: F.struct(  # so that the text is split once
-        i.alias("at"), x["id"].alias("id"), x["words"].alias("words"),
-        F.coalesce(F.get(m, i - 1)["words"], F.lit(0)).alias("left"), F.coalesce(F.get(m, i + 1)["words"], F.lit(0)).alias("right"))))[0]
-    sequences = documents.select(doc.alias("doc"), F.explode_outer(beside).alias("u")).filter("u is not null").select("doc", "u.*")
-    texts = documents.select(doc.alias("doc"), F.col(text).alias("_text")).dropDuplicates(["doc"]).select("doc", _units(F.col("_text")).alias("units"))
-    removed = repeated_runs(cut_lineage(sequences), texts, min_words).groupBy("doc").agg(F.collect_list("at").alias("_removed"))
-    parts = F.transform(F.array(_units(F.col(text))), lambda u: F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(u) - 1), F.col("_removed")), lambda i: u[i]))
-    rest = F.transform(parts, lambda kept: F.array_join(F.transform(kept, lambda u, i: F.when(
-        F.get(kept, i + 1)["line"] == u["line"], u["text"]).when(i + 1 < F.size(kept), F.concat(F.rtrim(u["text"]), F.lit("\n")))
-        .otherwise(F.rtrim(u["text"]))), ""))[0]
-    return (documents.withColumn("_doc", doc).join(removed, F.col("_doc") == F.col("doc"), "left")
-            .withColumn("_text", F.when(F.col("_removed").isNull(), F.col(text)).otherwise(rest))
-            .select(*[F.col("_text").alias(text) if c == text else documents[c] for c in documents.columns],
-                    F.coalesce(F.size("_removed"), F.lit(0)).alias("removed_lines")))
+    texts = documents.select(doc.alias("doc"), F.col(text).alias("text")).filter("text is not null")
+    found = repeated_units(texts.select("doc", _units(F.col("text")).alias("units")), min_words)
+    rows = documents.select(F.struct(*documents.columns).alias("row"), doc.alias("doc")).join(found, "doc", "left")
+    rest = F.transform(F.array(_units(F.col("row")[text])), lambda units: F.array_join(F.transform(  # so that the text is cut once
+        F.array_except(F.sequence(F.lit(0), F.size(units) - 1), F.col("places")), lambda i: units[i]), ""))[0]
+    kept = F.when(F.col("places").isNull(), F.col("row")[text]).otherwise(rest)
+    return rows.select(*[kept.alias(c) if c == text else F.col("row")[c].alias(c) for c in documents.columns if c != "removed_lines"],
+                       F.coalesce(F.size("places"), F.lit(0)).alias("removed_lines"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -56,43 +57,52 @@ def test_language_backs_off_to_character_runs(spark):
     assert all(0 <= r["score"] <= 1 for r in got)
 
 
-def plain_line_dedup(docs, min_words):
-    seqs = [(k, t, [x for x in (t or "").split("\n") if x.strip()]) for k, t in sorted(docs)]
-    places = [(a, i) for a, (_, _, s) in enumerate(seqs) for i in range(len(s))]
-    gone = set()
-    for n, (a, i) in enumerate(places):
-        for b, j in places[:n]:
-            k, left, right = 0, seqs[a][2], seqs[b][2]
-            while i + k < len(left) and j + k < len(right) and left[i + k] == right[j + k]:
-                k += 1
-            if sum(len(x.split()) for x in left[i:i + k]) >= min_words:
-                gone |= {(a, i + x) for x in range(k)}
-    return {k: "\n".join(x for i, x in enumerate(s) if (a, i) not in gone) if any((a, i) in gone for i in range(len(s))) else t
-            for a, (k, t, s) in enumerate(seqs)}
-
-
-@pytest.mark.parametrize("min_words", [1, 6])
-def test_later_copies_of_line_runs_go(spark, min_words):
+def plain_dedup(docs, min_words):
+    """Every unit within a run of enough words that stands somewhere before goes, run by shortest run from each unit."""
+    seqs = [(k, t, re.findall(r"(?:(?![.!?,;:] |\n).)*(?:[.!?,;:] |\n|$)", t or "")) for k, t in sorted(set(docs))]
+    seen, gone = set(), {}
+    for n, (_, _, units) in enumerate(seqs):
+        full = [i for i, u in enumerate(units) if u.strip(" \n")]
+        for x in range(len(full)):
+            for y in range(x, len(full)):
+                run = tuple(units[i].replace("\n", " ").strip(" ") for i in full[x:y + 1])
+                if sum(len(u.split(" ")) for u in run) >= min_words:
+                    if run in seen:
+                        gone.setdefault(n, set()).update(range(full[x], full[y] + 1))
+                    seen.add(run)
+                    break
+    return {k: ("".join(u for i, u in enumerate(units) if i not in gone.get(n, ())) if t is not None else None, len(gone.get(n, ())))
+            for n, (k, t, units) in enumerate(seqs)}
+
+
+@pytest.mark.parametrize("min_words", [1, 6, 20])
+def test_later_copies_of_runs_go(spark, min_words):
     rnd = random.Random(min_words)
-    lines = ["a", "b c", "d e f", "g h i j", "k", "", " "]
-    docs = [(i, "\n".join(rnd.choice(lines) for _ in range(rnd.randint(0, 9)))) for i in range(14)] + [(50, None)]
-    got = line_runs.deduplicate_lines(spark.createDataFrame(docs, DOCS), min_words=min_words).collect()
-    assert {r["doc_id"]: r["text"] for r in got} == plain_line_dedup(docs, min_words)
+    parts = ["a", "b c\n", "d e f. ", "g h, ", "i j\n", "k", "\n", " ", "l. m n o p; "]
+    docs = [(i, "".join(rnd.choice(parts) for _ in range(rnd.choice([0, 3, 9, 40])))) for i in range(25)] + [(50, None), (51, ""), (52, None)]
+    rows = spark.createDataFrame([*docs, *docs[:3]], DOCS)
+    got = line_runs.deduplicate_lines(rows, min_words=min_words).collect()
+    want = plain_dedup(docs, min_words)
+    assert len(got) == len(rows.collect())
+    assert all((r["text"], r["removed_lines"]) == want[r["doc_id"]] for r in got)
 
 
 def test_passages_inside_longer_lines_go(spark):
-    """A copied passage that starts and ends within a sentence goes, but for the two cut sentences."""
-    words = [f"w{i}" for i in range(60)]
-    inner = [" ".join(words[i:i + 10]) + "." for i in range(10, 50, 10)]
-    head, tail = " ".join(words[4:10]) + ".", " ".join(words[50:55])
-
-    def around(name, head=head, tail=tail):
-        return f"{name} first. {name} then {head} {' '.join(inner)} {tail} and {name}.\n{name} last."
-
-    docs = [(1, around("a")), (2, around("b")), (3, around("c", head="other.", tail="words"))]
-    got = {r["doc_id"]: r for r in line_runs.deduplicate_lines(spark.createDataFrame(docs, DOCS)).collect()}
-    assert got[1]["text"] == docs[0][1] and got[3]["text"] == docs[2][1]  # 40 shared words are too few
-    assert got[2]["text"] == f"b first. b then {head} {tail} and b.\nb last." and got[2]["removed_lines"] == 4
+    """A copied passage that starts and ends within a clause goes, but for the two cut clauses."""
+    words = [f"w{i}" for i in range(50)]
+    inner = " ".join(" ".join(words[i:i + 6]) + ", " for i in range(6, 42, 6)).replace("  ", " ")
+
+    def around(name, head=" ".join(words[:6]), tail=" ".join(words[42:])):
+        return f"{name} first. {name} then {head}, {inner}{tail} and {name}.\n{name} last."
+
+    docs = [(1, around("a")), (2, around("b")), (None, "short"), (None, "other")]
+    named = spark.createDataFrame([(k, t, "x", "y", 7, 8) for k, t in docs], DOCS + ", doc string, places string, row int, removed_lines int")
+    got = line_runs.deduplicate_lines(named)
+    assert got.columns == ["doc_id", "text", "doc", "places", "row", "removed_lines"]
+    found = {r["doc_id"]: r for r in got.collect() if r["doc_id"]}
+    assert found[1]["text"] == docs[0][1] and sorted(r["text"] for r in got.collect() if r["doc_id"] is None) == ["other", "short"]
+    assert found[2]["text"] == docs[1][1].replace(inner, "") and found[2]["removed_lines"] == 6
+    assert line_runs.deduplicate_lines(named.limit(0)).count() == 0
 
 
 def test_fingerprints_count_differing_paragraphs(spark):
