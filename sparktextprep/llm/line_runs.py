@@ -66,9 +66,10 @@ def repeated_units(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     """
     named = cut_lineage(_named_runs(documents, min_words))
     runs = named.select("doc", F.explode("runs").alias("r")).select("doc", "r.*")
-    firsts = (runs.groupBy("name").agg(F.count("*").alias("n"), F.min(F.struct("doc", "at")).alias("first"))
-              .filter("n > 1").select("name", "first"))
-    later = runs.join(firsts, "name").filter(F.struct("doc", "at") != F.col("first"))
+    repeated = runs.groupBy("name").count().filter("count > 1").select("name")
+    places = cut_lineage(runs.join(repeated, "name"))
+    firsts = places.groupBy("name").agg(F.min(F.struct("doc", "at")).alias("first"))
+    later = places.join(firsts, "name").filter(F.struct("doc", "at") != F.col("first"))
     covered = F.flatten(F.transform(F.collect_list(F.struct("at", "last")), lambda r: F.sequence(r["at"], r["last"])))
     return later.groupBy("doc").agg(F.array_sort(F.array_distinct(covered)).alias("places"))
 
@@ -83,7 +84,7 @@ def deduplicate_lines(documents: DataFrame, key: str = "doc_id", text: str = "te
     one result. Other columns are kept, whatever their names; only an earlier
     ``removed_lines`` is replaced.
     """
-    doc = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text"))
+    doc = F.struct(F.col(key).alias("key"), F.hash(text).alias("text"))  # the hash tells texts of a repeated key apart
     texts = documents.select(doc.alias("doc"), F.col(text).alias("text")).filter("text is not null")
     found = repeated_units(texts.select("doc", _units(F.col("text")).alias("units")), min_words)
     rows = documents.select(F.struct(*documents.columns).alias("row"), doc.alias("doc")).join(found, "doc", "left")
