@@ -12,7 +12,8 @@ import re
 from array import array
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import lru_cache
+
+from sparktextprep.llm.worker import keep_only
 
 #: Fragments that a task remembers before it starts anew.
 REMEMBERED = 400_000
@@ -74,10 +75,9 @@ class Fragments(dict):
         self.merge = core.encode_single_piece
 
     @classmethod
-    @lru_cache(maxsize=1)
     def of_worker(cls, spec: str) -> Fragments:
         """The encoder that this Python worker already has, with what it remembers, or a new one."""
-        return cls(spec)
+        return keep_only((cls.__name__, spec), lambda: cls(spec))
 
     def _raw(self, token: str, known: dict[str, int]) -> bytes:
         ends = self.end and token.endswith(self.end)

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparktextprep.llm.worker import keep_nothing
+
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
 #: Words that a text's evidence counts as at most, so that the score of a long text still tells how clear it is.
@@ -82,7 +84,7 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
     scores: list[np.ndarray] = []
     for by_language in counts:
         kept = [k for k, n in sum(by_language.values(), Counter()).items() if n >= min_count]
-        table = np.array([[by_language[k][x] for k in languages] for x in kept], float).reshape(-1, len(languages))
+        table = np.array([[by_language[k][x] for k in languages] for x in kept], float).reshape(len(kept), len(languages))
         tables.append({k: i + sum(map(len, scores)) for i, k in enumerate(kept)})
         scores.append(np.log((table + smoothing) / (table.sum(axis=0) + smoothing * (len(table) + 1))))
     return LanguageModel(languages, {k.encode(): i for k, i in tables[0].items()}, tables[1:], np.concatenate(scores))
@@ -127,6 +129,7 @@ def predict_language(text: Column, model: LanguageModel) -> Column:
 
     @F.pandas_udf("lang string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        keep_nothing()
         scorer = _Scorer(model)
         for texts in batches:
             found = []

@@ -43,7 +43,7 @@ def _named_runs(documents: DataFrame, min_words: int) -> DataFrame:
     bare = "transform(units, u -> trim(replace(u, '\n', ' ')))"
     told = "struct(i AS at, octet_length(u) - octet_length(replace(u, ' ', '')) + 1 AS words, xxhash64(u) AS name, u = '' AS blank)"
     found = documents.withColumn("units", F.expr(f"filter(transform({bare}, (u, i) -> {told}), x -> NOT x.blank)"))
-    found = found.select("doc", "units", F.expr("transform(units, u -> struct(u.words, u.name))").alias("level0"))
+    found = found.withColumn("level0", F.expr("transform(units, u -> struct(u.words, u.name))"))
     level, steps = 0, ["struct(1 AS step, level0 AS places)"]
     while 2 ** (level + 1) <= min_words:  # no run needs more units than words
         half = f"slice(level{level}, {2 ** level + 1}, size(level{level}))"
@@ -51,7 +51,10 @@ def _named_runs(documents: DataFrame, min_words: int) -> DataFrame:
         level += 1
         found = found.withColumn(f"level{level}", F.expr(doubled))
         steps.insert(0, f"struct({2 ** level} AS step, level{level} AS places)")
-    runs = f"""transform(array(array({', '.join(steps)})), levels -> transform(units, (u, i) -> aggregate(levels, struct(i AS next, 0 AS words, 0L AS name),
+    # Most runs are shorter than eight units and need the last three levels only.
+    few = f"if(get(levels.every[{level - 3}].places, i).words >= {min_words}, levels.few, levels.every)" if level >= 3 else "levels.every"
+    runs = f"""transform(array(struct(array({', '.join(steps)}) AS every, array({', '.join(steps[-3:])}) AS few)), levels ->
+        transform(units, (u, i) -> aggregate({few}, struct(i AS next, 0 AS words, 0L AS name),
         (run, l) -> if(run.words + get(l.places, run.next).words < {min_words},
                        struct(run.next + l.step AS next, run.words + get(l.places, run.next).words AS words,
                               xxhash64(run.name, get(l.places, run.next).name) AS name), run),

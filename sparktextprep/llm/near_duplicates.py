@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparktextprep.llm.worker import keep_nothing
 from sparktextprep.session import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -139,6 +140,7 @@ def band_keys(text: Column, bands: int = BANDS, rows: int = BAND_ROWS) -> Column
 
     @F.pandas_udf("array<long>")
     def keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        keep_nothing()
         shingles = Shingler()
         for texts in batches:
             out: list[np.ndarray | None] = [None] * len(texts)
@@ -162,6 +164,7 @@ def similarity(left: Column, right: Column) -> Column:
 
     @F.pandas_udf("double")
     def compare(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        keep_nothing()
         shingles = Shingler()
         for lefts, rights in batches:
             out, last = [], [("", shingles(""))] * 2  # a text often meets several others in turn

@@ -21,6 +21,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparktextprep.llm.worker import keep_nothing
 from sparktextprep.session import cut_lineage
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
@@ -177,6 +178,7 @@ def clause_weights(text: Column, insults: dict[str, float], threat: float = 5.0)
 
     @F.pandas_udf("words long, clauses long, total double, most double")
     def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        keep_nothing()
         symbols, grammar, strong = _Symbols(insults), toxic_clauses(), {INSULT, THREAT}
         for texts in batches:
             rows = []
