@@ -74,6 +74,37 @@ def ks_statistic(df: DataFrame, group: Sequence[str], score: str = "score", labe
     )
 
 
+def ks_cutoff(df: DataFrame, group: Sequence[str], score: str = "score", label: str = "label",
+              cells: int | None = None) -> DataFrame:
+    """(group, cutoff): the score whose 'score >= cutoff' has the largest TPR - FPR, the higher one of equals.
+
+    Gaps are compared as whole numbers, so equal ones count as equal. Groups
+    with one class are left out.
+    """
+    curve = _curve(score_counts(df, group, score, label), group, score, cells).filter((F.col("P") > 0) & (F.col("N") > 0))
+    exact = {c: F.col(c).cast("decimal(18,0)") for c in ("cum_pos", "cum_neg", "P", "N")}
+    gap = exact["cum_pos"] * exact["N"] - exact["cum_neg"] * exact["P"]
+    return curve.groupBy(*group).agg(F.max(F.struct(gap, F.col(score).alias("score"))).getField("score").alias("cutoff"))
+
+
+def auc_with_error(df: DataFrame, group: Sequence[str], score: str = "score", label: str = "label",
+                   cells: int | None = None) -> DataFrame:
+    """(group, auc, variance): tie-aware ROC AUC and the variance of that estimate; groups with under two rows of a class are left out.
+
+    The variance is the sum, over both classes, of the variance of its rows'
+    standings divided by their number.
+    """
+    curve = _curve(score_counts(df, group, score, label), group, score, cells).filter((F.col("P") > 1) & (F.col("N") > 1))
+    standing = {"pos": (F.col("N") - F.col("cum_neg") + F.col("neg") / 2) / F.col("N"), "neg": (F.col("cum_pos") - F.col("pos") / 2) / F.col("P")}
+    sums = curve.groupBy(*group, "P", "N").agg(
+        *[F.sum(F.col(c) * s).alias(c) for c, s in standing.items()], *[F.sum(F.col(c) * s * s).alias(f"{c}_squares") for c, s in standing.items()])
+
+    def error(c: str, n: str) -> Column:
+        return F.greatest(F.lit(0.0), F.col(f"{c}_squares") - F.col(c) * F.col(c) / F.col(n)) / (F.col(n) - 1) / F.col(n)
+
+    return sums.select(*group, (F.col("pos") / F.col("P")).alias("auc"), (error("pos", "P") + error("neg", "N")).alias("variance"))
+
+
 def roc_points(df: DataFrame, group: Sequence[str], score: str = "score", label: str = "label",
                cells: int | None = None) -> DataFrame:
     """(group, point, threshold, tpr, fpr): +inf first, then distinct scores descending."""
