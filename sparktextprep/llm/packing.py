@@ -3,12 +3,14 @@
 Only the histogram of piece lengths matters for how sequences are filled. Its
 configuration linear program - how often to use each way of filling one
 sequence - is solved by multiplicative weights: a knapsack over the lengths'
-prices gives the best filling, and prices fall for the lengths it covers. The
-fractional plan is rounded down and the rest filled by best fit.
+prices gives the best fillings, and prices fall for the lengths they cover. The
+fractional plan is rounded and the rest filled by best fit.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,9 +22,14 @@ from pyspark.sql import functions as F
 from sparktextprep.llm.fragments import WordFragments
 from sparktextprep.llm.numbering import number_rows
 
-#: Rounds of the linear program, and how far one of them lowers prices.
-ROUNDS = 100
-STEP = 0.5
+#: Most rounds of the linear program, how far a length's price falls until it is covered, and how near the dearest
+#: filling another one must come to be used in the same round.
+ROUNDS = 200
+FALL = 1.0
+NEAR = 0.98
+#: Share of a length's pieces, or of all tokens, that may stay without a place in the fractional plan.
+OPEN = 0.001
+UNPLANNED = 0.05
 
 
 def encode_words(text: Column, spec: str, end_id: int) -> Column:
@@ -59,78 +66,107 @@ def cut_pieces(encoded: DataFrame, ids: str, capacity: int) -> DataFrame:
 
 @dataclass
 class Plan:
-    """``times[i]`` sequences are filled as ``fillings[i]``: how many pieces of each length."""
+    """``times[i]`` sequences are filled as ``fillings[i]``: how many pieces of each length.
+
+    The first ``programmed`` fillings come from the linear program, the others fill up the rest.
+    """
 
     times: list[int]
     fillings: list[dict[int, int]]
+    programmed: int = 0
+
+
+def _dearest(price: np.ndarray, lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, list[int]]:
+    """Knapsack: for all room up to ``capacity`` the highest total price of pieces in it, and the piece to put there first (or -1)."""
+    best, first = np.zeros(capacity + 1), [-1] * (capacity + 1)
+    fitting = np.searchsorted(lengths, np.arange(capacity + 1), side="right").tolist()
+    for room in range(int(lengths[0]), capacity + 1):
+        values = best[room - lengths[:fitting[room]]] + price[:fitting[room]]
+        first[room] = len(values) - 1 - int(values[::-1].argmax())
+        best[room] = values[first[room]]
+    return best, first
 
 
-def _best_filling(price: np.ndarray, lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """Knapsack: how many pieces of each length make the dearest filling of one sequence."""
-    best, chosen = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    for room in range(lengths[0], capacity + 1):
-        n = np.searchsorted(lengths, room, side="right")
-        values = best[room - lengths[:n]] + price[:n]
-        at = int(values.argmax())
-        best[room], chosen[room] = values[at], at
-    filling, room = np.zeros(len(lengths), np.int64), capacity
-    while room >= lengths[0]:
-        filling[chosen[room]] += 1
-        room -= lengths[chosen[room]]
-    return filling
+def fractional_plan(lengths: np.ndarray, want: np.ndarray, capacity: int, rounds: int = ROUNDS) -> dict[tuple[int, ...], float]:
+    """How often to use each filling (lengths, longest first) so that hardly a token is left; none is covered twice.
+
+    A length is worth its share of a sequence, and exponentially less the more
+    of it is covered. Each round prices all fillings at once and spreads over
+    the dearest one for every length, so far as the scarcest piece in it lasts.
+    """
+    left = want.astype(float)
+    plan: dict[tuple[int, ...], float] = {}
+    for _ in range(rounds):
+        open_ = np.flatnonzero(left > OPEN * want)
+        if not len(open_) or (left * lengths).sum() <= UNPLANNED * (want * lengths).sum():
+            break
+        size, rest = lengths[open_], left[open_]
+        price = size / capacity * np.exp(-FALL * (1 - rest / want[open_]))
+        best, first = _dearest(price, size, capacity)
+        sizes, fillings = size.tolist(), []
+        for i in np.flatnonzero(price + best[capacity - size] >= NEAR * best[capacity]).tolist():
+            filling, room = [i], capacity - sizes[i]
+            while first[room] >= 0:
+                filling.append(first[room])
+                room -= sizes[first[room]]
+            fillings.append(filling)
+        piece = np.concatenate([np.array(f) for f in fillings])
+        owner = np.repeat(np.arange(len(fillings)), [len(f) for f in fillings])
+        amount = rest[[f[0] for f in fillings]]
+        lasts = np.minimum(1, rest / np.maximum(np.bincount(piece, amount[owner], len(size)), 1e-300))
+        scarcest = np.ones(len(fillings))
+        np.minimum.at(scarcest, owner, lasts[piece])
+        amount = amount * scarcest
+        left[open_] = rest - np.bincount(piece, amount[owner], len(size))
+        for filling, times in zip(fillings, amount.tolist()):
+            key = tuple(sorted((sizes[i] for i in filling), reverse=True))
+            plan[key] = plan.get(key, 0.0) + times
+    return plan
 
 
 def plan_sequences(histogram: dict[int, int], capacity: int, rounds: int = ROUNDS) -> Plan:
     """How to fill sequences of ``capacity`` with ``histogram[length]`` pieces of each length.
 
     The work depends on the number of lengths, not of pieces. Every piece has
-    its place exactly once.
+    its place exactly once. Fillings are rounded in the order of their longest
+    pieces, each handing its fraction on to the next; what stays over is
+    packed longest first.
     """
     plan = Plan([], [])
-    lengths = np.array(sorted(histogram), np.int64)
-    left = np.array([histogram[k] for k in lengths.tolist()], np.int64)
+    left = dict(histogram)
 
-    def use(filling: np.ndarray, times: int) -> None:
-        nonlocal left
-        left = left - filling * times
+    def use(filling: dict[int, int], times: int) -> None:
+        for length, n in filling.items():
+            left[length] -= n * times
         plan.times.append(times)
-        plan.fillings.append({int(lengths[i]): int(filling[i]) for i in np.flatnonzero(filling)})
-
-    if len(lengths) and lengths[-1] == capacity:
-        use((lengths == capacity).astype(np.int64), int(left[-1]))
-    open_ = np.flatnonzero((left > 0))
-    if len(open_):
-        small, want = lengths[open_], left[open_].astype(float)
-        price = small / capacity  # a length's share of a sequence is its price before any is covered
-        covered = np.zeros(len(small))
-        weights: dict[bytes, float] = {}
-        for _ in range(rounds):
-            filling = _best_filling(price, small, capacity)
-            used = filling > 0
-            amount = STEP * float((want[used] / filling[used]).min())
-            weights[filling.tobytes()] = weights.get(filling.tobytes(), 0.0) + amount
-            covered += filling * amount
-            price = price * np.exp(-STEP * filling * amount / want)
-        scale = 1 / max(1.0, float((covered / want).max()))
-        for raw, amount in sorted(weights.items(), key=lambda x: -x[1]):
-            filling = np.zeros(len(lengths), np.int64)
-            filling[open_] = np.frombuffer(raw, np.int64)
-            used = filling > 0
-            times = min(round(amount * scale), int((left[used] // filling[used]).min()))
-            if times:
-                use(filling, times)
-    while left.any():
-        filling, room = np.zeros(len(lengths), np.int64), capacity
-        while True:
-            fits = np.flatnonzero((left > filling) & (lengths <= room))
-            if not len(fits):
-                break
-            at = fits[-1]
-            n = int(min(left[at] - filling[at], room // lengths[at]))
-            filling[at] += n
-            room -= n * int(lengths[at])
-        used = filling > 0
-        use(filling, int((left[used] // filling[used]).min()))
+        plan.fillings.append(filling)
+
+    if left.get(capacity):
+        use({capacity: 1}, left[capacity])
+    lengths = np.array(sorted(k for k, n in left.items() if n), np.int64)
+    if len(lengths):
+        fractions = fractional_plan(lengths, np.array([left[k] for k in lengths.tolist()], float), capacity, rounds)
+        carried = 0.0
+        for pieces, amount in sorted(fractions.items(), reverse=True):
+            carried += amount
+            if carried >= 1:
+                filling = dict(Counter(pieces))
+                times = min(int(carried), *(left[k] // n for k, n in filling.items()))
+                carried %= 1
+                if times:
+                    use(filling, times)
+    plan.programmed = len(plan.times)
+    open_ = sorted(k for k, n in left.items() if n)
+    while open_:
+        filling, room = {}, capacity
+        at = len(open_)
+        while at := bisect_right(open_, room, 0, at):
+            at -= 1
+            length = open_[at]
+            filling[length] = min(left[length], room // length)
+            room -= filling[length] * length
+        use(filling, min(left[k] // n for k, n in filling.items()))
+        open_ = [k for k in open_ if left[k]]
     return plan
 
 
