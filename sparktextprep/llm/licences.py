@@ -2,13 +2,14 @@
 
 A tag such as ``SPDX-License-Identifier: MIT OR GPL-2.0-only WITH Classpath-exception-2.0``
 is read by a shunting-yard parser. Its value is the list of choices a user
-has, each a set of licences that hold together.
+has, each a licence or several that hold together.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column
@@ -29,8 +30,6 @@ NOTICES = {
     "mpl-2": "mozilla public license version 2",
 }
 TAG = "spdx license identifier"
-#: Choices that one expression may hold; the rest of a longer expression is read as a plain list of its licences.
-MOST_CHOICES = 64
 
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
                     for b in range(256))
@@ -44,26 +43,42 @@ def words_line(text: str) -> bytes:
     return b" " + b" ".join(text.encode("utf-8", "replace").translate(_WORD_BYTES).split()) + b" "
 
 
-def evaluate(expression: str) -> list[frozenset[str]]:
-    """The choices of a licence expression: ``a or b and c`` gives ``{a}`` and ``{b, c}``.
+@dataclass
+class Terms:
+    """Parts of an expression that ``sign`` joins, each written out once, and the ``names`` of all licences in them."""
+
+    sign: str
+    parts: dict[str, None]
+    names: dict[str, None]
+
+    def within(self, sign: str) -> dict[str, None]:
+        """The parts as those of an expression joined by ``sign``."""
+        if len(self.parts) == 1 or self.sign == sign:
+            return self.parts
+        whole = f" {self.sign} ".join(self.parts)
+        return {whole if self.sign == "and" and sign == "or" else f"({whole})": None}
+
+
+def evaluate(expression: str) -> Terms | None:
+    """What a licence expression asks for: ``a or b and c`` leaves the choice of ``a`` and ``b and c``.
 
     ``with`` binds closest and joins a licence and its exception into one
-    name; ``and`` binds closer than ``or``. Reading stops where the expression
-    does, as prose may follow it. Without any licence the list is empty.
+    name; ``and`` binds closer than ``or``. A choice within an ``and`` stays in
+    brackets, so the result is no longer than the expression. Reading stops
+    where the expression does, as prose may follow it. Without any licence
+    there is no result.
     """
-    values: list[list[frozenset[str]]] = []
+    values: list[Terms] = []
     waiting: list[str] = []
 
     def apply() -> None:
         sign, right, left = waiting.pop(), values.pop(), values.pop()
-        if sign == "or":
-            values.append(list(dict.fromkeys(left + right)))
-        elif sign == "with":
-            values.append([frozenset(f"{a} with {b}" for a in x for b in y) for x in left for y in right])
-        elif len(left) * len(right) > MOST_CHOICES:
-            values.append([frozenset().union(*left, *right)])
+        if sign == "with":
+            whole = " with ".join([*left.within(sign), *right.within(sign)])
+            exception = " with ".join(right.within(sign))
+            values.append(Terms(sign, {whole: None}, {f"{name} with {exception}": None for name in left.names}))
         else:
-            values.append(list(dict.fromkeys(x | y for x in left for y in right)))
+            values.append(Terms(sign, left.within(sign) | right.within(sign), left.names | right.names))
 
     after_value = False
     for piece in _PIECE.findall(expression):
@@ -85,7 +100,7 @@ def evaluate(expression: str) -> list[frozenset[str]]:
         elif name == ")" or name in _BINDS:
             break
         else:
-            values.append([frozenset([name])])
+            values.append(Terms("", {name: None}, {name: None}))
             after_value = True
     while waiting:
         if waiting[-1] == "(" or len(values) < 2 or not after_value:
@@ -93,7 +108,7 @@ def evaluate(expression: str) -> list[frozenset[str]]:
             after_value = True
         else:
             apply()
-    return values[0] if values else []
+    return values[0] if values else None
 
 
 def scan_licences(text: Column, phrases: dict[str, str]) -> Column:
@@ -102,7 +117,7 @@ def scan_licences(text: Column, phrases: dict[str, str]) -> Column:
     ``phrases`` gives the words of further notices by label. The struct holds
     ``n_words``; ``places``, the start word and the label of each place of
     ``phrases``, in order; ``labels``, sorted: those of ``phrases``, of
-    ``NOTICES`` and the licences of tags; ``choices``, the evaluated tags; and
+    ``NOTICES`` and the licences of tags; ``choices``, what each tag leaves to choose from; and
     ``score``, from 0: each place and each tag halves the doubt that remains.
     """
 
@@ -140,9 +155,9 @@ def _scan(text: str, search) -> tuple:
         places += [{"word": word, "label": label} for label, given in found if given]
     if any(words == TAG for _, words, _ in hits):
         for tag in _TAGGED.findall(text):
-            found = evaluate(tag)
-            labels.update(name for choice in found for name in choice)
-            choices += [" and ".join(sorted(choice)) for choice in found]
+            if found := evaluate(tag):
+                labels.update(found.names)
+                choices += found.within("or")
     evidence = sum(words != TAG for _, words, _ in hits) + len(choices)
     n_words = line.count(" ") - 1 if line != "  " else 0
     return n_words, places, sorted(labels), choices, 1.0 - 0.5 ** min(evidence, 50)

@@ -129,8 +129,21 @@ def test_licence_places_and_expressions(spark):
     got = [r[0] for r in docs.select(licences.scan_licences(F.col("text"), {"mit": "under the mit license"})).collect()]
     assert [[p["word"] for p in r["places"]] for r in got] == [[1, 5], [], [], []]
     assert [r["n_words"] for r in got][:3] == [9, 0, 4]
-    assert got[3]["labels"] == ["apache-2.0", "gpl-2.0-only with classpath-exception-2.0", "mit"] and len(got[3]["choices"]) == 2
-    assert [licences.evaluate(x) for x in ("", "and", "mit or (")] == [[], [], [frozenset(["mit"])]]
+    assert got[3]["labels"] == ["apache-2.0", "gpl-2.0-only with classpath-exception-2.0", "mit"]
+    assert got[3]["choices"] == ["(mit or apache-2.0) and gpl-2.0-only with classpath-exception-2.0"]
+
+
+def test_licence_expressions_stay_whole():
+    def choices(expression):
+        found = licences.evaluate(expression)
+        return found and list(found.within("or"))
+
+    assert [choices(x) for x in ("", "and", "mit or (", "((mit))", "mit see below")] == [None, None, ["mit"], ["mit"], ["mit"]]
+    assert choices("a or b and c or a") == ["a", "b and c"]
+    assert choices("a and (b or c) or d with e") == ["a and (b or c)", "d with e"]
+    pairs = [f"(a{i} or b{i})" for i in range(7)]  # 128 ways to choose
+    assert choices(" and ".join(pairs)) == [" and ".join(pairs)]
+    assert len(licences.evaluate(" and ".join(pairs)).names) == 14
 
 
 def test_near_copies_share_a_class(spark):
