@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparktextprep.functions.arrays import has_nan
 from sparktextprep.operators.examples import (
     CLASSIFICATION_TASKS,
+    VERSION_ORDER,
     add_rejection,
     is_unlabelled,
     latest_versions,
@@ -49,6 +50,13 @@ def current_examples(spark: SparkSession, data_dir: str) -> DataFrame:
                         lambda: latest_versions(read_table(spark, data_dir, "examples")))
 
 
+def current_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``example_id``, ``dataset`` and ``split`` of the current examples, merged without reading any text or storing a table."""
+    order = [c for c in VERSION_ORDER if c not in TEXT_SOURCE_COLUMNS]
+    log = read_table(spark, data_dir, "examples").select("example_id", "dataset", "split", *order)
+    return latest_versions(log, order=order).select("example_id", "dataset", "split")
+
+
 def datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "datasets")
 
