@@ -63,8 +63,12 @@ def datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def defined_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current examples with dataset definitions, normalised label and rejection reason."""
-    cur = current_examples(spark, data_dir)
-    with_defs = with_definitions(cur, datasets(spark, data_dir))
+    return define(current_examples(spark, data_dir), datasets(spark, data_dir))
+
+
+def define(current: DataFrame, definitions: DataFrame) -> DataFrame:
+    """``current`` examples with their dataset's definition, normalised label and rejection reason."""
+    with_defs = with_definitions(current, definitions)
     out = add_rejection(with_defs, TEXT_SOURCE_COLUMNS)
     norm = normalized_label(F.col("label"))
     return out.withColumn("norm_label", F.when(is_unlabelled(norm), F.lit(None)).otherwise(norm))
