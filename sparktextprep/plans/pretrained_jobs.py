@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktextprep.constants import BLOCK_BATCH_ROWS, CLS_ID, PAD_ID, SEP_ID, UNK_ID
+from sparktextprep.functions.arrays import argmax
 from sparktextprep.functions.text import basic_tokens
 from sparktextprep.operators.pieces import cut_id_blocks, load_pieces, piece_ids
 from sparktextprep.operators.sequences import number_lines
 from sparktextprep.operators.splits import hold_out
 from sparktextprep.operators.tokens import frame_ids, pad_to, special_mask, unk_share
 from sparktextprep.plans.corpus_jobs import corpus_lines, require_known_share
+from sparktextprep.plans.inputs import labelled_scores
 from sparktextprep.plans.prepare_jobs import labelled_sentences
+from sparktextprep.plans.score_jobs import is_validation
 from sparktextprep.session import cut_lineage
 from sparktextprep.sources.tables import read_table, write_table
 
@@ -35,6 +38,17 @@ def prepare_given_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
         unk_share(F.col("_framed")).cast("int").alias("n_unknown"))
 
 
+def truncation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's accuracy on validation texts that the maximum length cuts, beside that on whole ones."""
+    pieces = load_pieces(read_table(spark, data_dir, "vocab_pieces"))
+    length = F.coalesce(F.size(piece_ids(basic_tokens(F.col("sentence")), pieces)), F.lit(0)) + 2  # with both frame ids
+    texts = labelled_sentences(spark, data_dir).filter(is_validation()).select("example_id", "_max_len", length.alias("length"))
+    scored = labelled_scores(spark, data_dir, valid_only=True).filter(is_validation())
+    right = argmax(F.col("logits")) == F.col("label_id")
+    return scored.join(texts, "example_id").groupBy("run_name", "dataset", "split", (F.col("length") > F.col("_max_len")).alias("truncated")).agg(
+        F.count("*").alias("n_rows"), F.avg("length").alias("mean_length"), F.avg(right.cast("double")).alias("accuracy"))
+
+
 def pretrain_prepare(spark: SparkSession, data_dir: str, percent: int = 10, seed: int = 42, batch_rows: int = BLOCK_BATCH_ROWS) -> DataFrame:
     """Blocks of ids for continued training on each corpus, with ``percent`` of its lines held out for validation.
 

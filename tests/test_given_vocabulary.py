@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from sparktextprep.functions.text import basic_tokens
 from sparktextprep.operators import pieces
 from sparktextprep.plans import corpus_jobs, prepare_jobs, pretrained_jobs
+from sparktextprep.plans.inputs import labelled_scores
 
+from .compare import assert_same
 from .conftest import data_dir
 
 IDEOGRAPHS = ((0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x2FA1F))
@@ -83,6 +85,19 @@ def test_prepared_rows_hold_the_models_ids(spark, vocabulary):
         assert (r["label_id"], r["split"]) == (source["label_id"], source["split"])
 
 
+def test_accuracy_of_cut_and_whole_texts(spark, vocabulary):
+    texts = {r["example_id"]: (r["sentence"], r["_max_len"]) for r in prepare_jobs.labelled_sentences(spark, data_dir()).collect()}
+    wanted = defaultdict(list)
+    for r in labelled_scores(spark, data_dir(), valid_only=True).collect():
+        if "validation" in r["split"] or r["split"] == "dev":
+            sentence, most = texts[r["example_id"]]
+            length = len(plain_ids(sentence, vocabulary)) + 2
+            wanted[r["run_name"], r["dataset"], r["split"], length > most].append((length, r["logits"].index(max(r["logits"])) == r["label_id"]))
+    got = pretrained_jobs.truncation_report(spark, data_dir())
+    assert {k[3] for k in wanted} == {True, False}
+    assert_same(got, [(*k, len(v), sum(n for n, _ in v) / len(v), sum(right for _, right in v) / len(v)) for k, v in wanted.items()])
+
+
 def test_blocks_follow_the_lines_of_each_split(spark, vocabulary):
     split = {r["line_id"]: r["split"] for r in corpus_jobs.hold_out_split(spark, data_dir()).collect()}
     lines = duckdb.sql(f"""select corpus, line_id, text, max_seq_length from '{data_dir()}/corpus_lines.parquet' l
