@@ -7,6 +7,8 @@ block) pair is scored in one vectorised numpy product inside a cogrouped
 pandas function, and only the best k documents per query and block pair
 leave it. A final ``row_number() <= k`` keeps the best k per query. The
 work is spread over block pairs, so no task holds more than two blocks.
+Every query meets every document block and leaves k rows there, so the
+blocks are as large as a task can well hold.
 """
 
 from __future__ import annotations
@@ -25,7 +27,11 @@ from sparktextprep.functions.arrays import dot, unit, valid_vector
 from sparktextprep.functions.keys import md5_uniform
 from sparktextprep.operators.joins import lookup_side
 
-DEFAULT_BLOCK_ROWS = 2048
+DEFAULT_BLOCK_ROWS = 65_536
+#: Numbers in the vectors of one block, at most about (32 MB): long vectors get smaller blocks.
+BLOCK_VALUES = 4 * 1024 * 1024
+#: Document blocks hold this many times the rows of a query block.
+QUERY_SHARE = 4
 
 
 def pool_mean(df: DataFrame, key: str, pos: str, mask: str, state: str) -> DataFrame:
@@ -56,35 +62,45 @@ def unit_vectors(df: DataFrame, id_col: str, vec: str, keep: Sequence[str] = ())
 
 
 def _blocks(df: DataFrame, group: str, id_col: str, block_rows: int) -> DataFrame:
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    n_blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / block_rows)).cast("int")
-    return df.join(lookup_side(sizes), group).withColumn("_nb", n_blocks).withColumn(
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"), F.max(F.size("unit")).alias("_width"))
+    rows = F.greatest(F.lit(1), F.least(F.lit(block_rows), F.floor(BLOCK_VALUES / F.col("_width"))))
+    n_blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / rows)).cast("int")
+    return df.join(lookup_side(sizes.select(group, n_blocks.alias("_nb"))), group).withColumn(
         "_b", F.pmod(F.xxhash64(F.col(id_col)), F.col("_nb")).cast("int")
     )
 
 
+def _rows(vectors: pd.Series) -> np.ndarray:
+    return np.stack(vectors.to_numpy()).astype(np.float64)
+
+
 def _topk_block(k: int):
     def score(qpdf: pd.DataFrame, dpdf: pd.DataFrame) -> pd.DataFrame:
-        if qpdf.empty or dpdf.empty:
-            return pd.DataFrame({"qid": pd.Series([], dtype="int64"), "did": pd.Series([], dtype="int64"),
-                                 "score": pd.Series([], dtype="float64")})
-        q = np.stack(qpdf["unit"].to_numpy()).astype(np.float64)
-        d = np.stack(dpdf["unit"].to_numpy()).astype(np.float64)
-        dids = dpdf["id"].to_numpy(dtype=np.int64)
-        s = 100.0 * (q @ d.T)
-        take = min(k, len(dids))
-        order_ids = np.argsort(dids, kind="stable")
-        s_sorted = s[:, order_ids]
-        ids_sorted = dids[order_ids]
-        # stable sort on -score keeps the smaller id first among equal scores
-        best = np.argsort(-s_sorted, axis=1, kind="stable")[:, :take]
-        qids = qpdf["id"].to_numpy(dtype=np.int64)
-        return pd.DataFrame({"qid": np.repeat(qids, take), "did": ids_sorted[best].ravel(),
-                             "score": np.take_along_axis(s_sorted, best, axis=1).ravel()})
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if len(qpdf) and len(dpdf):
+            q, d = _rows(qpdf["unit"]), _rows(dpdf["unit"])
+            qids, dids = qpdf["id"].to_numpy(dtype=np.int64), dpdf["id"].to_numpy(dtype=np.int64)
+            step = max(1, BLOCK_VALUES // len(d))
+            for start in range(0, len(q), step):
+                row, doc = _near_best(q[start:start + step] @ d.T, k)
+                row = row + start
+                # summed pair by pair, equal vectors have equal scores wherever they stand in a block
+                s = 100.0 * (q[row] * d[doc]).sum(axis=1)
+                order = np.lexsort((dids[doc], -s, row))
+                own = row[order]
+                best = order[np.arange(len(order)) - np.searchsorted(own, own) < k]
+                found.append((qids[row[best]], dids[doc[best]], s[best]))
+        return pd.DataFrame(dict(zip(("qid", "did", "score"), map(np.concatenate, zip(*found)))))
 
     return score
 
 
+def _near_best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of each row's ``k`` largest ``scores`` and of all that equal the last of them but for rounding."""
+    last = max(scores.shape[1] - k, 0)
+    return np.nonzero(scores >= np.partition(scores, last, axis=1)[:, last, None] - 1e-12)
+
+
 def topk_exact(
     queries: DataFrame,
     docs: DataFrame,
@@ -98,7 +114,7 @@ def topk_exact(
     Ties go to the smaller document id.
     """
     # fresh group columns on each side, so the two sides never share a column
-    qb = _blocks(queries.select(F.col(group).alias("_qg"), "id", "unit"), "_qg", "id", block_rows)
+    qb = _blocks(queries.select(F.col(group).alias("_qg"), "id", "unit"), "_qg", "id", max(1, block_rows // QUERY_SHARE))
     db = _blocks(docs.select(F.col(group).alias("_dg"), "id", "unit"), "_dg", "id", block_rows)
     q_nb = qb.select(F.col("_qg").alias("_dg"), F.col("_nb").alias("_qnb")).distinct()
     d_nb = db.select(F.col("_dg").alias("_qg"), F.col("_nb").alias("_dnb")).distinct()

@@ -21,7 +21,7 @@ from sparktextprep.operators.ordering import ordinals, running_totals
 from sparktextprep.operators.sequences import cut_blocks, mlm_mask, number_lines, repad
 from sparktextprep.operators.splits import hold_out
 from sparktextprep.operators.tokens import wordpiece
-from sparktextprep.operators.vectors import topk_exact
+from sparktextprep.operators.vectors import BLOCK_VALUES, _blocks, topk_exact
 
 
 def scored_rows(seed: int = 7):
@@ -366,3 +366,10 @@ def test_pool_mean_with_a_sequence_without_real_tokens(spark):
     df = spark.createDataFrame(rows, "seq long, pos int, m int, st array<float>")
     got = {r["seq"]: (list(r["pooled"]), r["n_valid"]) for r in pool_mean(df, "seq", "pos", "m", "st").collect()}
     assert got == {1: ([0.0, 0.0], 0), 2: ([3.0, 2.0], 2)}
+
+
+def test_search_blocks_are_as_large_as_a_task_can_hold(spark):
+    docs = spark.range(10_000).select(F.lit("a").alias("g"), "id", F.array(F.lit(1.0)).alias("unit"))
+    assert _blocks(docs, "g", "id", 65_536).first()["_nb"] == 1
+    long = spark.range(8).select(F.lit("a").alias("g"), "id", F.array_repeat(F.lit(1.0), BLOCK_VALUES // 4).alias("unit"))
+    assert _blocks(long, "g", "id", 65_536).select("_nb").first()["_nb"] == 2
