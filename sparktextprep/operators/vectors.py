@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparktextprep.functions.arrays import dot, unit, valid_vector
+from sparktextprep.functions.arrays import unit, valid_vector
 from sparktextprep.functions.keys import md5_uniform
 from sparktextprep.operators.joins import lookup_side
+from sparktextprep.session import cut_lineage
 
 DEFAULT_BLOCK_ROWS = 65_536
 #: Numbers in the vectors of one block, at most about (32 MB): long vectors get smaller blocks.
@@ -145,6 +146,51 @@ def pair_scores(pairs: DataFrame, vectors: DataFrame, left: str, right: str, id_
 
 
 MAX_LISTS = 4096
+#: Documents per list, and queries in all, of the bounded sample that a group's lists are fitted on.
+SAMPLE_PER_LIST, SAMPLE_QUERIES = 8, 400
+
+
+def _fit_lists(k: int, coverage: float):
+    """List centres of a group and how many lists a query must probe, from samples of its documents and queries."""
+    def fit(docs: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        if docs.empty:
+            return pd.DataFrame({"_g": docs["_g"], "probes": [], "centres": []})
+        docs = docs.sort_values(["u", "id"])
+        x = _rows(docs["unit"])
+        asked = _rows(queries["unit"]) if len(queries) else x[:SAMPLE_QUERIES]
+        centres = x[:docs["lists"].iloc[0]]
+        for _ in range(5):
+            own = (x @ centres.T).argmax(axis=1)
+            sums = np.zeros_like(centres)
+            np.add.at(sums, own, x)
+            lengths = np.sqrt((sums * sums).sum(axis=1, keepdims=True))
+            centres = np.where(lengths > 0, sums / np.maximum(lengths, 1e-300), centres)
+        own = (x @ centres.T).argmax(axis=1)
+        # the sample holds about this many of a query's k nearest documents
+        nearest = min(len(x), max(1, round(k * len(x) / docs["n"].iloc[0])))
+        best = own[np.argsort(-(asked @ x.T), axis=1, kind="stable")[:, :nearest]]
+        places = np.argsort(np.argsort(-(asked @ centres.T), axis=1, kind="stable"), axis=1)
+        needed = np.sort(np.take_along_axis(places, best, axis=1).ravel()) + 1
+        return pd.DataFrame({"_g": docs["_g"].iloc[:1].to_numpy(), "probes": [int(needed[int(np.ceil(coverage * len(needed))) - 1])],
+                             "centres": [centres.ravel()]})
+
+    return fit
+
+
+def _nearest_lists(most: int | None):
+    """Add ``lists``, the numbers of each vector's nearest centres: ``most`` of them, or as many as the group probes."""
+    def near(rows: pd.DataFrame, fitted: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty or fitted.empty:
+            return rows.iloc[:0].assign(lists=[])[["_g", "id", "unit", "lists"]]
+        x = _rows(rows["unit"])
+        centres = fitted["centres"].iloc[0].reshape(-1, x.shape[1])
+        n = most or int(fitted["probes"].iloc[0])
+        step = max(1, BLOCK_VALUES // len(centres))
+        lists = [np.argsort(-(x[i:i + step] @ centres.T), axis=1, kind="stable")[:, :n] if n > 1
+                 else (x[i:i + step] @ centres.T).argmax(axis=1)[:, None] for i in range(0, len(x), step)]
+        return rows.assign(lists=list(np.concatenate(lists)))[["_g", "id", "unit", "lists"]]
+
+    return near
 
 
 def topk_ivf(
@@ -152,44 +198,41 @@ def topk_ivf(
     docs: DataFrame,
     k: int,
     group: str = "collection",
-    probe_share: float = 0.34,
+    coverage: float = 0.97,
     seed: int = 42,
     max_lists: int = MAX_LISTS,
     block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """(qid, rank, did, score): approximate k best documents per query by an inverted file.
 
-    A group of n documents gets about sqrt(n) lists (at most ``max_lists``),
-    so the list centres per group stay bounded and every vector compares
-    with at most that many centres. The centres are documents drawn by a
-    seeded hash: a hash threshold keeps about twice the wanted number and
-    only that sample is ranked, never the whole group. Each document joins
-    the list of its nearest centre; each query searches the lists of its
-    ``probe_share`` nearest centres with the exact blocked search, so the
-    returned scores are exact. ``queries`` and ``docs`` hold (group, id,
-    unit) with unit-length vectors.
+    A group of n documents gets about sqrt(n) lists (at most ``max_lists``).
+    Their centres are fitted on a sample drawn by a seeded hash, of a few
+    documents per list, and so is the number of lists to probe: as many as
+    hold ``coverage`` of the sampled queries' nearest documents, few for
+    clustered vectors and most for shapeless ones. Each document joins the
+    list of its nearest centre; each query searches its nearest lists with
+    the exact blocked search, so the returned scores are exact. ``queries``
+    and ``docs`` hold (group, id, unit) with unit-length vectors.
     """
-    sizes = docs.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    n_lists = F.least(F.lit(max_lists), F.greatest(F.lit(1), F.ceil(F.sqrt(F.col("_n"))))).cast("int")
-    sized = sizes.select(group, "_n", n_lists.alias("_c"))
+    q, d = (cut_lineage(x.select(F.col(group).alias("_g"), "id", "unit")) for x in (queries, docs))
     u = md5_uniform(F.col("id"), seed)
-    drawn = docs.join(lookup_side(sized), group).filter(u < F.least(F.lit(1.0), 2.0 * F.col("_c") / F.col("_n") + 1e-9))
-    ranked = drawn.withColumn("_r", F.row_number().over(Window.partitionBy(group).orderBy(u, F.col("id"))))
-    centres = ranked.filter(F.col("_r") <= F.col("_c")).groupBy(group).agg(
-        F.collect_list(F.struct(F.col("_r").alias("list"), F.col("unit").alias("c"))).alias("_centres"))
-    centres = lookup_side(centres)
-
-    def by_nearness(frame: DataFrame) -> DataFrame:
-        near = F.transform("_centres", lambda c: F.struct((-dot(F.col("unit"), c["c"])).alias("s"), c["list"].alias("list")))
-        return frame.join(centres, group).withColumn("_lists", F.transform(F.array_sort(near), lambda x: x["list"]))
-
-    listed = by_nearness(docs).select(group, "id", "unit", F.element_at("_lists", 1).alias("list"))
-    probes = F.greatest(F.lit(1), F.ceil(F.size("_lists") * probe_share)).cast("int")
-    # outer explode (lists are never empty): no inferred filter recomputing the centre distances
-    probing = by_nearness(queries).select(group, "id", "unit", F.explode_outer(F.slice("_lists", 1, probes)).alias("list"))
-    cell = F.concat_ws("#", F.col(group), F.col("list").cast("string"))
-    found = topk_exact(probing.withColumn("_cell", cell), listed.withColumn("_cell", cell), k,
-                       group="_cell", block_rows=block_rows)
-    w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("did"))
-    best = found.withColumn("_rk", F.row_number().over(w)).filter(F.col("_rk") <= k)
-    return best.select("qid", F.col("_rk").cast("int").alias("rank"), "did", "score")
+    n_lists = F.least(F.lit(max_lists), F.ceil(F.sqrt("n"))).cast("int")
+    sizes = d.groupBy("_g").agg(F.count(F.lit(1)).alias("n")).withColumn("lists", n_lists)
+    asked = q.groupBy("_g").agg(F.count(F.lit(1)).alias("n"))
+    some_docs = d.join(lookup_side(sizes), "_g").withColumn("u", u).filter(F.col("u") <= SAMPLE_PER_LIST * F.col("lists") / F.col("n"))
+    some_queries = q.join(lookup_side(asked), "_g").filter(u <= SAMPLE_QUERIES / F.col("n"))
+    of_group = T.StructField("_g", d.schema["_g"].dataType)
+    fitted = cut_lineage(some_docs.groupBy("_g").cogroup(some_queries.groupBy("_g")).applyInPandas(
+        _fit_lists(k, coverage), T.StructType([of_group, T.StructField("probes", T.IntegerType()),
+                                               T.StructField("centres", T.ArrayType(T.DoubleType()))])))
+
+    def listed(rows: DataFrame, most: int | None) -> DataFrame:
+        dealt = _blocks(rows, "_g", "id", DEFAULT_BLOCK_ROWS // QUERY_SHARE)
+        blocks = dealt.groupBy("_g").agg(F.max("_nb").alias("_nb"))
+        centres = fitted.join(lookup_side(blocks), "_g").withColumn("_b", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)))
+        near = dealt.select("_g", "_b", "id", "unit").groupBy("_g", "_b").cogroup(centres.groupBy("_g", "_b")).applyInPandas(
+            _nearest_lists(most), T.StructType([of_group, *d.schema.fields[1:], T.StructField("lists", T.ArrayType(T.IntegerType()))]))
+        cell = F.concat_ws("#", F.col("_g").cast("string"), F.col("list").cast("string")).alias("_cell")
+        return cut_lineage(near).select("_g", "id", "unit", F.explode("lists").alias("list")).select(cell, "id", "unit")
+
+    return topk_exact(listed(q, None), listed(d, 1), k, group="_cell", block_rows=block_rows)

@@ -61,11 +61,10 @@ def topk_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
                                       F.col("did").alias("doc_vec_id"), "score")
 
 
-def topk_search_approx(spark: SparkSession, data_dir: str, k: int = 10, probe_share: float = 0.34,
-                       seed: int = 42) -> DataFrame:
+def topk_search_approx(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 42) -> DataFrame:
     """Approximate top-k by an inverted file (:func:`topk_ivf`): exact search inside the nearest lists only."""
     q, d = search_sides(spark, data_dir)
-    return topk_ivf(q, d, k, probe_share=probe_share, seed=seed).select(
+    return topk_ivf(q, d, k, seed=seed).select(
         F.col("qid").alias("query_vec_id"), "rank", F.col("did").alias("doc_vec_id"), "score")
 
 

@@ -10,6 +10,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from sparktextprep.operators.ordering import ordinals, running_totals
 from sparktextprep.operators.sequences import cut_blocks, mlm_mask, number_lines, repad
 from sparktextprep.operators.splits import hold_out
 from sparktextprep.operators.tokens import wordpiece
-from sparktextprep.operators.vectors import BLOCK_VALUES, _blocks, topk_exact
+from sparktextprep.operators.vectors import BLOCK_VALUES, _blocks, _fit_lists, topk_exact
 
 
 def scored_rows(seed: int = 7):
@@ -368,6 +369,17 @@ def test_pool_mean_with_a_sequence_without_real_tokens(spark):
     assert got == {1: ([0.0, 0.0], 0), 2: ([3.0, 2.0], 2)}
 
 
+def test_clustered_vectors_need_few_lists():
+    rng = np.random.default_rng(5)
+    middles = rng.normal(size=(60, 16))
+    x = np.repeat(middles, 40, axis=0) + rng.normal(scale=0.05, size=(2400, 16))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    docs = pd.DataFrame({"_g": "a", "id": range(2400), "unit": list(x), "u": rng.random(2400), "n": 2400, "lists": 49})
+    fitted = _fit_lists(10, 0.97)(docs, docs[::10]).iloc[0]
+    assert fitted["probes"] <= 5
+    assert len(fitted["centres"]) == 49 * 16
+
+
 def test_search_blocks_are_as_large_as_a_task_can_hold(spark):
     docs = spark.range(10_000).select(F.lit("a").alias("g"), "id", F.array(F.lit(1.0)).alias("unit"))
     assert _blocks(docs, "g", "id", 65_536).first()["_nb"] == 1
