@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sparktextprep.functions.arrays import argmax, sigmoid, softmax
 from sparktextprep.functions.text import basic_tokens, mask_personal_data
 from sparktextprep.operators import metrics as M
-from sparktextprep.operators.clusters import kmeans_groups
+from sparktextprep.operators.clusters import _in_blocks, kmeans_groups
 from sparktextprep.operators.ordering import ordinals, running_totals
 from sparktextprep.operators.sequences import cut_blocks, mlm_mask, number_lines, repad
 from sparktextprep.operators.splits import hold_out
@@ -369,6 +369,13 @@ def test_pool_mean_with_a_sequence_without_real_tokens(spark):
     assert got == {1: ([0.0, 0.0], 0), 2: ([3.0, 2.0], 2)}
 
 
+def test_kmeans_steps_read_blocks_of_points(spark):
+    points = spark.range(3000).select(F.lit("a").alias("g"), "id", F.array(F.col("id") * 1.0, F.lit(2.0)).alias("_x"))
+    blocks = _in_blocks(points, "g", "id").collect()
+    assert len(blocks) == 3
+    assert {i: x for b in blocks for i, x in zip(b["_ids"], b["_xs"][::2])} == {i: float(i) for i in range(3000)}
+
+
 def test_clustered_vectors_need_few_lists():
     rng = np.random.default_rng(5)
     middles = rng.normal(size=(60, 16))
