@@ -4,27 +4,29 @@
   (``foreachBatch``) and commits each batch's output once: a batch already
   committed is skipped on replay, and readers only see committed output, so
   a restart neither repeats nor loses lines.
-* :func:`start_blocks` keeps, per corpus, the number of lines seen, the
-  block number and the leftover ids of the open batch in Spark's state
-  store (``applyInPandasWithState``), so blocks that span micro-batches
-  come out exactly as in one pass; the Parquet sink and the checkpoint make
-  the output exactly-once.
+* :func:`start_blocks` carries, per corpus, the lines of the open batch from
+  one micro-batch to the next (1,000 at most), so blocks that span
+  micro-batches come out exactly as in one pass. Numbering and cutting are
+  those of the batch job, spread over all tasks. Lines to carry and new blocks
+  are committed once per micro-batch, and the blocks then moved to the sink
+  under fixed names, so a restart neither repeats nor drops any.
 """
 
 from __future__ import annotations
 
 import uuid
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from sparktextprep.constants import BLOCK_BATCH_ROWS, CLS_ID, SEP_ID, UNK_ID
+from sparktextprep.constants import BLOCK_BATCH_ROWS, CLS_ID, SEP_ID
 from sparktextprep.functions.text import basic_tokens, is_blank
 from sparktextprep.operators.joins import lookup_side
+from sparktextprep.operators.ordering import ordinals
+from sparktextprep.operators.sequences import cut_blocks
+from sparktextprep.operators.tokens import special_mask
+from sparktextprep.session import cut_lineage, spread
 from sparktextprep.sources.cache import list_dirs, path_exists
 
 LINE_SCHEMA = T.StructType([
@@ -39,10 +41,9 @@ BLOCK_SCHEMA = T.StructType([
     T.StructField("special_tokens_mask", T.ArrayType(T.IntegerType())),
 ])
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("n_lines", T.LongType()), T.StructField("block", T.IntegerType()),
-    T.StructField("leftover", T.ArrayType(T.IntegerType())),
-])
+#: A line with its place in its corpus, in arrival order.
+CARRIED_SCHEMA = T.StructType([*(f for f in LINE_SCHEMA.fields if f.name in ("line_id", "corpus", "text", "ingested_at")),
+                               T.StructField("_ord", T.LongType())])
 
 
 def read_lines(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
@@ -95,83 +96,57 @@ def start_line_rows(spark: SparkSession, source: str, vocab: DataFrame, lengths:
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def _framed(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(ids, starts, lengths): [101] + ids + [102] of every line of ``pdf`` in order, as one flat array.
+def _committed(spark: SparkSession, sink: str, batch_id: int) -> str | None:
+    """Folder of the committed output of one micro-batch, if there is any."""
+    done = [a for a in list_dirs(spark, f"{sink}/batch_id={batch_id:012d}") if path_exists(spark, f"{a}/_SUCCESS")]
+    return done[0] if done else None
+
+
+def _publish(spark: SparkSession, folder: str, sink: str, batch_id: int) -> None:
+    """Move the files that a micro-batch has written to ``folder`` into ``sink``; those of an earlier attempt are there already."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(sink).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(path(sink))
+    for status in fs.listStatus(path(folder)):
+        name = status.getPath().getName()
+        if name.startswith("part-") and not fs.rename(status.getPath(), path(f"{sink}/batch-{batch_id:012d}-{name}")):
+            raise OSError(f"could not move {name} to {sink}")
 
-    ``pdf`` holds one row per token (pos, id), sorted by line then pos; a
-    line without tokens has one row with a null id.
-    """
-    keys = pd.MultiIndex.from_frame(pdf[["ingested_at", "line_id"]])
-    codes, uniques = pd.factorize(keys)
-    ids = pdf["id"].to_numpy(dtype=np.float64)
-    valid = ~np.isnan(ids)
-    counts = np.bincount(codes[valid], minlength=len(uniques))
-    lengths = counts + 2
-    starts = np.concatenate([[0], np.cumsum(lengths)[:-1]]).astype(np.int64)
-    flat = np.empty(int(lengths.sum()), dtype=np.int64)
-    flat[starts] = CLS_ID
-    flat[starts + lengths - 1] = SEP_ID
-    first_token = np.concatenate([[0], np.cumsum(counts)[:-1]])
-    within = np.arange(int(valid.sum())) - np.repeat(first_token, counts)
-    flat[np.repeat(starts, counts) + 1 + within] = ids[valid].astype(np.int64)
-    return flat, starts, lengths
-
-
-def _cut(lengths: dict[str, int], batch_rows: int):
-    """Per corpus: number the arriving lines, cut each line batch into blocks, keep the open batch's rest.
-
-    Works per batch of lines with numpy slices, not per line: the framed ids
-    of the lines of one batch are concatenated once and reshaped into blocks.
-    """
-    def cut(key, pdfs, state):
-        corpus = key[0]
-        length = int(lengths[corpus])
-        if state.exists:
-            n_lines, block, leftover = state.get
-            leftover = np.asarray(list(leftover), dtype=np.int64)
-        else:
-            n_lines, block, leftover = 0, 0, np.empty(0, dtype=np.int64)
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        pdf = pdf.sort_values(["ingested_at", "line_id", "pos"], na_position="first", kind="stable")
-        flat, starts, sizes = _framed(pdf)
-        batch_of = (n_lines + np.arange(len(starts))) // batch_rows
-        out = []
-        for b in np.unique(batch_of):
-            lines = np.flatnonzero(batch_of == b)
-            first, last = lines[0], lines[-1]
-            piece = np.concatenate([leftover, flat[starts[first]:starts[last] + sizes[last]]])
-            whole = len(piece) // length
-            for j in range(whole):
-                ids = piece[j * length:(j + 1) * length]
-                out.append((corpus, int(b), block + j, ids.tolist(),
-                            ((ids == CLS_ID) | (ids == SEP_ID)).astype(np.int64).tolist()))
-            block += whole
-            leftover = piece[whole * length:]
-            if (n_lines + last + 1) % batch_rows == 0:
-                leftover, block = np.empty(0, dtype=np.int64), 0
-        n_lines += len(starts)
-        state.update((int(n_lines), int(block), [int(x) for x in leftover]))
-        yield pd.DataFrame(out, columns=["corpus", "batch", "block", "input_ids", "special_tokens_mask"])
-
-    return cut
+
+def _new_blocks(lines: DataFrame, carried: DataFrame, vocab: DataFrame, lengths: dict[str, int]) -> DataFrame:
+    """Blocks of ``lines`` (with ``_ord`` and ``batch``) but for those that the ``carried`` lines among them filled before."""
+    known = F.create_map(*[F.lit(x) for item in lengths.items() for x in item])[F.col("corpus")] if lengths else F.lit(None)
+    length = F.when(known.isNotNull(), known).otherwise(F.raise_error(F.concat(F.lit("no block length for corpus "), F.col("corpus")))).cast("int")
+    tokens = F.coalesce(basic_tokens(F.col("text")), F.array().cast("array<string>"))
+    blocks = cut_blocks(lines.select("corpus", "batch", "_ord", tokens.alias("tokens"), length.alias("_length")), vocab, ["corpus"], "_length")
+    filled = carried.groupBy("corpus", "batch").agg(F.floor(F.sum(F.size(tokens) + 2) / F.first(length)).alias("_filled"))
+    return (blocks.join(lookup_side(filled), ["corpus", "batch"], "left").filter(F.col("block") >= F.coalesce("_filled", F.lit(0)))
+            .select("corpus", "batch", "block", "input_ids", special_mask(F.col("input_ids"), (CLS_ID, SEP_ID)).alias("special_tokens_mask")))
 
 
 def start_blocks(spark: SparkSession, source: str, vocab: DataFrame, lengths: dict[str, int],
                  sink: str, checkpoint: str, batch_rows: int = BLOCK_BATCH_ROWS, max_files: int = 1):
-    """Start the block stream into a Parquet sink; returns the StreamingQuery.
+    """Start the block stream into a folder of Parquet files; returns the StreamingQuery.
 
-    Tokens of each arriving line are looked up in the fixed vocabulary with
-    a stream-static broadcast join (stateless); the per-corpus cutting is
-    the only stateful step.
+    Each micro-batch joins its lines to those carried over, cuts them with
+    the fixed vocabulary, and leaves out the blocks written before.
     """
-    lines = read_lines(spark, source, max_files)
-    toks = lines.select("corpus", "ingested_at", "line_id",
-                        F.posexplode_outer(basic_tokens(F.col("text"))).alias("pos", "token"))
-    v = lookup_side(vocab.select("corpus", "token", "token_id"))
-    ided = toks.join(v, ["corpus", "token"], "left").select(
-        "corpus", "ingested_at", "line_id", "pos",
-        F.when(F.col("pos").isNull(), F.lit(None)).otherwise(F.coalesce("token_id", F.lit(UNK_ID))).cast("long").alias("id"))
-    blocks = ided.groupBy("corpus").applyInPandasWithState(
-        _cut(lengths, batch_rows), BLOCK_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return (blocks.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(availableNow=True).start())
+    carry, written = (f"{checkpoint.rstrip('/')}/{name}" for name in ("carried", "blocks"))
+    batch = F.floor(F.col("_ord") / batch_rows).cast("long")
+
+    def each(arrived: DataFrame, batch_id: int) -> None:
+        session = arrived.sparkSession
+        before = _committed(session, carry, batch_id - 1)
+        carried = (session.read.schema(CARRIED_SCHEMA).parquet(before) if before else session.createDataFrame([], CARRIED_SCHEMA)).withColumn("batch", batch)
+        if not _committed(session, written, batch_id):
+            seen = carried.groupBy("corpus").agg((F.max("_ord") + 1).alias("_seen"))
+            fresh = ordinals(arrived.select("line_id", "corpus", "text", "ingested_at"), ["corpus"], ["ingested_at", "line_id"], "_ord")
+            placed = fresh.join(lookup_side(seen), "corpus", "left").withColumn("_ord", F.col("_ord") + F.coalesce("_seen", F.lit(0)))
+            lines = spread(cut_lineage(carried.unionByName(placed.drop("_seen").withColumn("batch", batch))))
+            last = lines.groupBy("corpus").agg(F.max("batch").alias("batch"))
+            commit_batch(lines.join(lookup_side(last), ["corpus", "batch"]).select(*CARRIED_SCHEMA.names), carry, batch_id)
+            commit_batch(_new_blocks(lines, carried, vocab, lengths), written, batch_id)
+        _publish(session, _committed(session, written, batch_id), sink, batch_id)
+
+    return (read_lines(spark, source, max_files).writeStream.foreachBatch(each)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
