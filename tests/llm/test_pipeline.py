@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,3 +46,17 @@ def test_stages_return_the_columns_of_documents(spark, folder):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, folder).columns == docs.columns
         assert stage(spark, docs.limit(0), folder).count() == 0
+
+
+def test_languages_are_told_from_few_documents_at_a_time(spark, folder, monkeypatch):
+    """Whole documents wait while Python reads their texts, so a batch must stay small."""
+
+    def predict(text, model):
+        @F.pandas_udf("lang string, score double")
+        def by_size(texts: pd.Series) -> pd.DataFrame:
+            return pd.DataFrame({"lang": ["en" if len(texts) <= 1000 else "und"] * len(texts), "score": 1.0})
+        return by_size(text)
+
+    monkeypatch.setattr(corpus_pipeline.language, "predict_language", predict)
+    docs = spark.range(0, 2500, 1, 1).selectExpr("id as doc_id", "'the river' as text", "'en' as lang", "'made up' as source", "9L as n_chars")
+    assert corpus_pipeline.known_language(spark, docs, folder).count() == 2500
