@@ -10,11 +10,12 @@ is then computed exactly, and linked texts form a class.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparktextprep.llm.worker import keep_nothing
@@ -26,8 +27,10 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 16, 4
 #: Members of a band's bucket that every other member is compared with at first.
 LEADERS = 4
-#: How many times as many leaders each further round has.
-MORE_LEADERS = 8
+#: Step of the text sizes that are looked up together.
+SIZE_STEP = 1.02
+#: Bits that tell of two texts how many shingles they differ in at least.
+PARITY_BITS = 512
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -179,6 +182,31 @@ def similarity(left: Column, right: Column) -> Column:
     return compare(left, right)
 
 
+def shingle_places(text: Column) -> Column:
+    """``own``, a hash for every shingle of the text, and ``parity``, whether an odd number of them falls on each of ``PARITY_BITS``.
+
+    The second, third, ... place of a shingle has a hash of its own.
+    """
+
+    @F.pandas_udf("own array<long>, parity array<long>")
+    def places(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        keep_nothing()
+        shingles = Shingler()
+        for texts in batches:
+            own, parity = [], []
+            for t in texts:
+                element, count = shingles(t or "")
+                nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                with np.errstate(over="ignore"):
+                    hashes = _mix(np.repeat(element, count) + _ODD * nth.astype(np.uint64))
+                own.append(hashes.view(np.int64))
+                odd = np.bincount((hashes % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) % 2
+                parity.append(np.packbits(odd.astype(bool)).view(np.int64))
+            yield pd.DataFrame({"own": own, "parity": parity})
+
+    return places(text)
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it is linked to over any path of ``links`` (``a``, ``b``).
 
@@ -199,39 +227,84 @@ def components(links: DataFrame) -> DataFrame:
         roots = jumped.select("node", "root")
 
 
-def _candidates(keyed: DataFrame, order: int = 0) -> DataFrame:
+def _as_pairs(met: DataFrame, one: str, other: str) -> DataFrame:
+    """The distinct pairs of two columns of ``node`` and ``root``, the smaller node first, and how many times each ``met``."""
+    pairs = met.groupBy(F.least(one, other).alias("x"), F.greatest(one, other).alias("y")).agg(F.count("*").alias("times"))
+    return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"),
+                        F.col("x.root").alias("root_a"), F.col("y.root").alias("root_b"), "times")
+
+
+def _candidates(keyed: DataFrame) -> DataFrame:
     """Pairs of nodes ``a`` < ``b`` of different roots, with ``root_a`` and ``root_b``, from buckets: each member with the leaders.
 
     ``keyed`` has ``node``, its ``root`` and a ``bucket``. Leaders come first
     in a few fixed random orders of all nodes. A group of very many near
     copies so has about the same leaders in every band, and its members meet
-    those alone. Another ``order`` elects other leaders.
+    those alone.
     """
-    firsts = [F.min(F.struct(F.xxhash64("node", F.lit(order * LEADERS + i)), F.struct("node", "root").alias("who"))).getField("who")
+    firsts = [F.min(F.struct(F.xxhash64("node", F.lit(i)), F.struct("node", "root").alias("who"))).getField("who")
               for i in range(LEADERS)]
     buckets = (keyed.groupBy("bucket").agg(F.count("*").alias("n"), F.array(*firsts).alias("leaders"))
                .filter("n > 1").select("bucket", F.array_distinct("leaders").alias("leaders")))
     met = (keyed.join(buckets, "bucket").select(F.struct("node", "root").alias("member"), F.explode("leaders").alias("leader"))
            .filter("member.root <> leader.root"))
-    pairs = met.select(F.least("member", "leader").alias("x"), F.greatest("member", "leader").alias("y")).distinct()
-    return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"),
-                        F.col("x.root").alias("root_a"), F.col("y.root").alias("root_b"))
-
+    return _as_pairs(met, "member", "leader")
 
-def _finer_buckets(keyed: DataFrame, classes: DataFrame) -> DataFrame:
-    """``node``, ``root`` and ``bucket`` for the members of buckets that hold more than one of ``classes`` (``node``, ``root``).
 
-    Two texts that are alike but far from their bucket's leaders would miss
-    each other. Such texts share several bands, so every pair of a node's
-    mixed buckets makes a smaller bucket, whose members are more alike and
-    have leaders of their own. The mixed buckets themselves are kept too.
-    """
+def _mixed_nodes(keyed: DataFrame, classes: DataFrame) -> DataFrame:
+    """``node`` and ``root`` of the members of buckets that hold more than one of ``classes`` (``node``, ``root``)."""
     held = keyed.select("node", "bucket").join(classes, "node")
     mixed = held.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
-    own = (held.join(mixed.select("bucket"), "bucket").groupBy("node", "root")
-           .agg(F.sort_array(F.collect_set("bucket")).alias("own")))
-    pairs = F.expr("flatten(transform(own, (x, i) -> transform(slice(own, i + 1, size(own)), y -> xxhash64(x, y))))")
-    return own.select("node", "root", F.explode(pairs).alias("bucket"))
+    return held.join(mixed.select("bucket"), "bucket").select("node", "root").distinct()
+
+
+def _rare_shingle_pairs(texts: DataFrame, least: float) -> DataFrame:
+    """Pairs as in ``_candidates`` of ``texts`` (``node``, ``root``, ``text``), among them all of a similarity of at least ``least``.
+
+    Texts of n and m shingles are that alike if they share
+    ``least / (1 + least) * (n + m)``. All shingles have one order, the rare
+    ones first. From the first shingle that two texts share, each must have
+    that many left which another class holds too. So only a text's rarest
+    shingles are looked up, and a text with many of its own meets nobody,
+    however many others hold the rest of it. Parities tell most other pairs
+    that differ in too many shingles.
+    """
+    sets = cut_lineage(texts.select("node", "root", shingle_places(F.col("text")).alias("places")).select("node", "root", "places.*"))
+    each = sets.select("node", "root", "parity", F.size("own").alias("n"), F.explode("own").alias("shingle"))
+    held = (each.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("root").alias("low"), F.max("root").alias("high"))
+            .filter("low <> high").select("shingle", "texts"))
+    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("texts"), F.desc("shingle")))
+    share = least / (1 + least) * (1 - 1e-9)  # rounding must not lose a pair
+    rare = each.join(held, "shingle").withColumn("left", left).filter(F.col("left") >= share * (1 + least) * F.col("n"))
+
+    # The larger text of a pair looks for the sizes that it can be alike to, the smaller one waits at its own.
+    def step(size: Column) -> Column:
+        return F.floor(F.log(size) / math.log(SIZE_STEP))
+
+    largest = F.least(F.col("n"), F.col("left") / share - F.col("n"))
+    smallest = F.least(largest, F.col("n") * least * (1 - 1e-9))
+    roles = F.concat(F.transform(F.sequence(step(smallest), step(largest)), lambda s: F.struct(s.alias("step"), F.lit(True).alias("larger"))),
+                     F.when(F.col("left") >= 2 * share * F.col("n"), F.array(F.struct(step(F.col("n")).alias("step"), F.lit(False).alias("larger"))))
+                     .otherwise(F.array()))
+    placed = cut_lineage(rare.select("node", "root", "parity", "n", "left", "shingle", F.explode(roles).alias("role"))
+                         .select("node", "root", "parity", "n", "left", F.xxhash64("shingle", "role.step").alias("place"), "role.larger"))
+
+    # Members of a place's main class never meet each other: others meet all, and the main class meets others.
+    main = (placed.groupBy("place", "root").agg(F.count("*").alias("members"), F.max("larger").alias("larger"), F.min("larger").alias("smaller"))
+            .groupBy("place").agg(F.max_by("root", F.struct("members", "root")).alias("main"), F.count("*").alias("classes"),
+                                  F.max("larger").alias("larger"), F.min("smaller").alias("smaller"))
+            .filter("classes > 1 and larger and not smaller").select("place", "main"))
+    met = placed.join(main, "place").withColumn("is_main", F.col("root") == F.col("main"))
+    who = F.struct("node", "root").alias("who")
+    larger = met.filter("larger").select("place", F.col("is_main").alias("turn"), who, "n", "left", "parity")
+    turns = F.when(F.col("is_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    smaller = met.filter("not larger").select("place", F.explode(turns).alias("turn"), F.struct("node", "root").alias("other"),
+                                              F.col("n").alias("m"), F.col("left").alias("other_left"), F.col("parity").alias("other_parity"))
+    differing = F.aggregate(F.zip_with("parity", "other_parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    fits = ((F.struct("m", "other.node") < F.struct("n", "who.node")) & (F.col("who.root") != F.col("other.root"))
+            & (F.least("left", "other_left") >= share * (F.col("n") + F.col("m")))
+            & (differing <= (1 - 2 * share) * (F.col("n") + F.col("m"))))
+    return _as_pairs(larger.join(smaller, ["place", "turn"]).filter(fits), "who", "other")
 
 
 def _alike(pairs: DataFrame, full: DataFrame, least: float) -> DataFrame:
@@ -241,28 +314,6 @@ def _alike(pairs: DataFrame, full: DataFrame, least: float) -> DataFrame:
     return compared.filter(similarity(F.col("left"), F.col("right")) >= least).drop("left", "right")
 
 
-def _uncompared(keyed: DataFrame, classes: DataFrame, start: int, end: int) -> DataFrame | None:
-    """Pairs of different ``classes`` that share a bucket, as in ``_candidates``, of its leaders ``start`` to ``end``; None after the last.
-
-    A bucket's members lead in one random order of all nodes, each against
-    those after it. Its place there is estimated from its hash, so no bucket
-    has to be sorted; with ``end`` at the bucket's size, everyone has led.
-    """
-    held = keyed.select("node", "bucket").join(classes, "node").withColumn("turn", F.xxhash64("node"))
-    mixed = cut_lineage(held.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
-                        .filter((F.col("low") != F.col("high")) & (F.col("n") > start)).select("bucket", "n"))
-    if mixed.isEmpty():
-        return None
-    place = (F.col("turn") / 2.0 ** 64 + 0.5) * F.col("n")
-    leaders = (held.join(mixed, "bucket").filter((place >= start) & ((place < end) | (F.col("n") <= end)))
-               .select("bucket", F.struct("node", "root").alias("leader"), F.col("turn").alias("led")))
-    met = (held.join(leaders, "bucket").filter((F.col("turn") > F.col("led")) & (F.col("root") != F.col("leader.root")))
-           .select(F.struct("node", "root").alias("member"), "leader"))
-    pairs = met.select(F.least("member", "leader").alias("x"), F.greatest("member", "leader").alias("y")).distinct()
-    return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"),
-                        F.col("x.root").alias("root_a"), F.col("y.root").alias("root_b"))
-
-
 def _joined(classes: DataFrame, pairs: DataFrame, full: DataFrame, least: float) -> DataFrame:
     """``classes`` after those with a similar pair among ``pairs`` have become one."""
     joined = components(_alike(pairs, full, least).select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
@@ -272,22 +323,22 @@ def _joined(classes: DataFrame, pairs: DataFrame, full: DataFrame, least: float)
 def _classes(texts: DataFrame, full: DataFrame, keyed: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
     """``node`` and ``root`` of all ``texts``: any two that share a bucket are of one class or were compared.
 
-    ``pairs`` come first, then those that finer buckets bring together. These
-    join most classes; what is left in mixed buckets is compared in rounds.
+    ``pairs`` come first and join most classes. Texts whose buckets still hold
+    several classes are then compared wherever their shingles allow a link:
+    first the pair of each two classes that met most often, and then all
+    others whose classes are still apart.
     """
     roots = components(_alike(pairs, full, least))
     classes = cut_lineage(texts.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root")))
-    apart = cut_lineage(_candidates(cut_lineage(_finer_buckets(keyed, classes)), order=1).join(pairs, ["a", "b"], "left_anti"))
-    classes = _joined(classes, apart, full, least)
-    compared = pairs.select("a", "b").union(apart.select("a", "b"))
-    start, end = 0, LEADERS * MORE_LEADERS
-    while (found := _uncompared(keyed, classes, start, end)) is not None:
-        found = cut_lineage(found.join(compared, ["a", "b"], "left_anti"))
-        if not found.isEmpty():
-            classes = _joined(classes, found, full, least)
-            compared = compared.union(found.select("a", "b"))
-        start, end = end, end * MORE_LEADERS
-    return classes
+    apart = _rare_shingle_pairs(_mixed_nodes(keyed, classes).join(full, "node"), least)
+    apart = cut_lineage(apart.join(pairs, ["a", "b"], "left_anti"))
+    likely = apart.groupBy("root_a", "root_b").agg(F.max_by(F.struct("a", "b"), F.struct("times", "a", "b")).alias("pair"))
+    likely = cut_lineage(likely.select("pair.a", "pair.b", "root_a", "root_b"))
+    classes = _joined(classes, likely, full, least)
+    rest = (apart.select("a", "b").join(likely, ["a", "b"], "left_anti")
+            .join(classes.select(F.col("node").alias("a"), F.col("root").alias("root_a")), "a")
+            .join(classes.select(F.col("node").alias("b"), F.col("root").alias("root_b")), "b").filter("root_a <> root_b"))
+    return _joined(classes, cut_lineage(rest), full, least)
 
 
 def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:

@@ -179,6 +179,27 @@ def test_every_pair_of_a_bucket_is_compared(spark):
     assert {r["node"]: r["root"] for r in got} == {i: i % 40 for i in range(80)}
 
 
+def test_texts_just_below_the_limit_are_not_all_compared(spark):
+    """Three hundred texts share four fifths of their words, and two have a copy: pairs do not grow with the group's square."""
+    texts = [" ".join([f"w{j}" for j in range(160)] + [f"x{i}n{j}" for j in range(40)]) for i in range(300)]
+    texts += [texts[0] + " end", texts[7] + " end"]
+    rows = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "node long, root long, text string")
+    found = {(r["a"], r["b"]) for r in near_duplicates._rare_shingle_pairs(rows, 0.8).collect()}
+    assert {(0, 300), (7, 301)} <= found and len(found) < 600
+
+
+def test_rare_shingles_find_every_similar_pair(spark):
+    rnd = random.Random(5)
+    base = [f"w{rnd.randint(0, 60)}" for _ in range(120)]
+    texts = [" ".join(f"y{rnd.randint(0, 9)}" if rnd.random() < 0.01 else w for w in base[:rnd.randint(95, 120)]) + " la" * rnd.randint(0, 12)
+             for _ in range(120)]
+    rows = spark.createDataFrame([(i, i % 50, t) for i, t in enumerate(texts)], "node long, root long, text string")
+    both = rows.toDF("a", "root_a", "left").join(rows.toDF("b", "root_b", "right"), F.expr("a < b and root_a <> root_b"))
+    want = {(r["a"], r["b"]) for r in both.filter(near_duplicates.similarity(F.col("left"), F.col("right")) >= 0.8).select("a", "b").collect()}
+    found = {(r["a"], r["b"]) for r in near_duplicates._rare_shingle_pairs(rows, 0.8).collect()}
+    assert len(want) > 50 and want <= found
+
+
 def test_signatures_agree_as_often_as_weighted_sets_do():
     rng = np.random.default_rng(1)
     element, weight = rng.integers(0, 2 ** 62, 300).astype(np.uint64), rng.integers(1, 6, 300)
