@@ -15,6 +15,8 @@ clause ends is shorter than the passage. ``MIN_WORDS`` leaves room for that.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,44 +24,40 @@ from sparktextprep.session import cut_lineage
 
 #: Passages of 50 words hold at least about this many in whole clauses. Runs are deleted from here on.
 MIN_WORDS = 35
-#: Units end after a line break, or a sign that ends a clause and the space behind it.
-UNIT_END = r"([.!?,;:] |[\n。！？])"
+#: Units end after a line break, or a sign that ends a clause and the space behind it. None of these overlap.
+UNIT_ENDS = [". ", "! ", "? ", ", ", "; ", ": ", "\n", "。", "！", "？"]
 _CUT = "\x01"
 
 
 def _units(text: Column) -> Column:
     """The text's clauses with their ends; joined, they are the text again."""
-    return F.split(F.regexp_replace(text, UNIT_END, "$1" + _CUT), _CUT)
+    return F.split(reduce(lambda cut, end: F.replace(cut, F.lit(end), F.lit(end + _CUT)), UNIT_ENDS, text), _CUT)
 
 
 def _named_runs(documents: DataFrame, min_words: int) -> DataFrame:
-    """``doc`` and ``runs``: for each unit of ``units``, the shortest run from it of ``min_words`` words or more.
+    """``doc``, ``at``, ``last`` and ``name``: for each unit of ``units``, the shortest run from it of ``min_words`` words or more.
 
-    A run has its first and last place, ``at`` and ``last``, and a ``name``.
-    Blank units are passed over. Level k holds words and name of the 2 ** k
-    units from each place; a run takes the longest levels that fit first, so
-    equal runs are put together from equal names.
+    A run is told by its first and last place and its name. Blank units are
+    passed over. Level k names the 2 ** k units from each place. The two names
+    of the largest level that fits, at the run's start and at its end, cover it.
     """
     bare = "transform(units, u -> trim(replace(u, '\n', ' ')))"
     told = "struct(i AS at, octet_length(u) - octet_length(replace(u, ' ', '')) + 1 AS words, xxhash64(u) AS name, u = '' AS blank)"
-    found = documents.withColumn("units", F.expr(f"filter(transform({bare}, (u, i) -> {told}), x -> NOT x.blank)"))
-    found = found.withColumn("level0", F.expr("transform(units, u -> struct(u.words, u.name))"))
-    level, steps = 0, ["struct(1 AS step, level0 AS places)"]
+    found = documents.select("doc", F.expr(f"filter(transform({bare}, (u, i) -> {told}), x -> NOT x.blank)").alias("units"))
+    found = found.select("doc", F.col("units.at").alias("places"), F.col("units.name").alias("level0"),
+                         F.expr("flatten(transform(units, (u, i) -> array_repeat(i, u.words)))").alias("unit_of_word"))
+    name, level = "get(level0, first)", 0
     while 2 ** (level + 1) <= min_words:  # no run needs more units than words
         half = f"slice(level{level}, {2 ** level + 1}, size(level{level}))"
-        doubled = f"zip_with(level{level}, {half}, (x, y) -> struct(x.words + coalesce(y.words, 0) AS words, xxhash64(x.name, y.name) AS name))"
+        found = found.withColumn(f"level{level + 1}", F.expr(f"zip_with(level{level}, {half}, (x, y) -> xxhash64(x, y))"))
         level += 1
-        found = found.withColumn(f"level{level}", F.expr(doubled))
-        steps.insert(0, f"struct({2 ** level} AS step, level{level} AS places)")
-    # Most runs are shorter than eight units and need the last three levels only.
-    few = f"if(get(levels.every[{level - 3}].places, i).words >= {min_words}, levels.few, levels.every)" if level >= 3 else "levels.every"
-    runs = f"""transform(array(struct(array({', '.join(steps)}) AS every, array({', '.join(steps[-3:])}) AS few)), levels ->
-        transform(units, (u, i) -> aggregate({few}, struct(i AS next, 0 AS words, 0L AS name),
-        (run, l) -> if(run.words + get(l.places, run.next).words < {min_words},
-                       struct(run.next + l.step AS next, run.words + get(l.places, run.next).words AS words,
-                              xxhash64(run.name, get(l.places, run.next).name) AS name), run),
-        run -> struct(u.at AS at, get(units, run.next).at AS last, xxhash64(run.name, get(units, run.next).name) AS name))))[0]"""  # so that the levels are made once
-    return found.select("doc", F.filter(F.expr(runs), lambda r: r["last"].isNotNull()).alias("runs"))
+        both = f"xxhash64(final - first, get(level{level}, first), get(level{level}, final - {2 ** level - 1}))"
+        name = f"if(final - first < {2 ** level - 1}, {name}, {both})"
+    # Outer, and -1 for no place: a test for null would be made ahead of the explode and cut all texts twice.
+    words = found.select("*", F.posexplode_outer("unit_of_word").alias("word", "first"))
+    runs = (words.filter("word = 0 OR get(unit_of_word, word - 1) < first")
+            .withColumn("final", F.expr(f"coalesce(get(unit_of_word, word + {min_words - 1}), -1)")).filter("final >= 0"))
+    return runs.selectExpr("doc", "get(places, first) AS at", "get(places, final) AS last", f"{name} AS name")
 
 
 def repeated_units(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -67,8 +65,7 @@ def repeated_units(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 
     Copies are ordered by ``doc``, then place. A run's name is a 64-bit hash.
     """
-    named = cut_lineage(_named_runs(documents, min_words))
-    runs = named.select("doc", F.explode("runs").alias("r")).select("doc", "r.*")
+    runs = cut_lineage(_named_runs(documents, min_words))
     repeated = runs.groupBy("name").count().filter("count > 1").select("name")
     places = cut_lineage(runs.join(repeated, "name"))
     firsts = places.groupBy("name").agg(F.min(F.struct("doc", "at")).alias("first"))

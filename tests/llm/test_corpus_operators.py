@@ -87,6 +87,18 @@ def test_later_copies_of_runs_go(spark, min_words):
     assert all((r["text"], r["removed_lines"]) == want[r["doc_id"]] for r in got)
 
 
+def test_equal_runs_have_equal_names(spark):
+    """One row for each run, whose name tells it from all others, and no text is cut twice."""
+    rnd = random.Random(9)
+    docs = [(i, [rnd.choice(["a", "b c", " ", "d e f g h i j k l"]) for _ in range(rnd.choice([0, 5, 60]))]) for i in range(60)]
+    found = line_runs._named_runs(spark.createDataFrame(docs, "doc int, units array<string>"), 12)
+    units = dict(docs)
+    runs = {(tuple(u for u in units[r["doc"]][r["at"]:r["last"] + 1] if u != " "), r["name"]) for r in found.collect()}
+    assert 50 < len(runs) == len({run for run, _ in runs}) == len({name for _, name in runs})
+    assert all(len(" ".join(run).split()) >= 12 > len(" ".join(run[:-1]).split()) for run, _ in runs)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("octet_length(replace(") == 1
+
+
 def test_passages_inside_longer_lines_go(spark):
     """A copied passage that starts and ends within a clause goes, but for the two cut clauses."""
     words = [f"w{i}" for i in range(50)]
