@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparktextprep.llm.fragments import small_batches
 from sparktextprep.llm.worker import keep_nothing
 from sparktextprep.session import cut_lineage
 
@@ -352,18 +353,20 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
     key and its text get the same answer.
     """
     both = F.struct(F.xxhash64(text).alias("x"), F.xxhash64(F.lit(1), text).alias("y"))
-    rows = cut_lineage(documents.select(F.col(key).alias("_key"), F.when(F.col(text).isNotNull(), both).alias("same"),
-                                        band_keys(F.col(text)).alias("bands")))
-    firsts = rows.filter("same is not null").groupBy("same").agg(F.min("_key").alias("first"), F.first("bands").alias("bands"))
-    texts = cut_lineage(firsts.select(F.monotonically_increasing_id().alias("node"), "same", "first", "bands"))
-    keyed = texts.select("node", F.posexplode("bands")).select("node", F.col("node").alias("root"), F.xxhash64("pos", "col").alias("bucket"))
-    pairs = cut_lineage(_candidates(keyed))
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = texts.select("node", "same", "first").join(involved, "node")
-    read = documents.select(both.alias("_same"), F.col(key).alias("_key"), F.col(text).alias("text"))
-    one_copy = (F.col("_same") == F.col("same")) & F.col("_key").eqNullSafe(F.col("first"))
-    full = cut_lineage(read.join(wanted, one_copy).select("node", "text").dropDuplicates(["node"]))
-    grouped = texts.join(_classes(texts, full, keyed, pairs, least), "node").select("same", "first", "root")
+    with small_batches(documents.sparkSession):  # whole documents wait in memory while Python reads their texts
+        rows = cut_lineage(documents.select(F.col(key).alias("_key"), F.when(F.col(text).isNotNull(), both).alias("same"),
+                                            band_keys(F.col(text)).alias("bands")))
+        firsts = rows.filter("same is not null").groupBy("same").agg(F.min("_key").alias("first"), F.first("bands").alias("bands"))
+        texts = cut_lineage(firsts.select(F.monotonically_increasing_id().alias("node"), "same", "first", "bands"))
+        keyed = texts.select("node", F.posexplode("bands")).select("node", F.col("node").alias("root"), F.xxhash64("pos", "col").alias("bucket"))
+        pairs = cut_lineage(_candidates(keyed))
+        involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        wanted = texts.select("node", "same", "first").join(involved, "node")
+        read = documents.select(both.alias("_same"), F.col(key).alias("_key"), F.col(text).alias("text"))
+        one_copy = (F.col("_same") == F.col("same")) & F.col("_key").eqNullSafe(F.col("first"))
+        full = cut_lineage(read.join(wanted, one_copy).select("node", "text").dropDuplicates(["node"]))
+        classes = _classes(texts, full, keyed, pairs, least)
+    grouped = texts.join(classes, "node").select("same", "first", "root")
     named = grouped.join(grouped.groupBy("root").agg(F.min("first").alias("class_id")), "root").select("same", "class_id")
     return rows.select("_key", "same").join(named, "same", "left").select(
         F.col("_key").alias(key), F.coalesce("class_id", "_key").alias("class_id"),

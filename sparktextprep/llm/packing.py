@@ -55,10 +55,11 @@ def cut_pieces(encoded: DataFrame, ids: str, capacity: int) -> DataFrame:
     (null or empty) gives no piece.
     """
     total = F.octet_length(ids) / 4
-    pieces = F.explode(F.sequence(F.lit(0), F.ceil(total / capacity).cast("int") - 1))
+    # No filter on the ids: it would be made ahead of the explode and encode all texts twice.
+    pieces = F.explode(F.when(total > 0, F.sequence(F.lit(0), F.ceil(total / capacity).cast("int") - 1)))
     start = F.col("piece").cast("long") * capacity
     others = [c for c in encoded.columns if c not in (ids, "piece", "start", "length")]
-    return (encoded.filter(F.octet_length(ids) > 0).select(*others, ids, pieces.alias("piece"))
+    return (encoded.select(*others, ids, pieces.alias("piece"))
             .withColumn("start", start)
             .withColumn(ids, F.expr(f"substring({ids}, cast(start * 4 + 1 as int), {capacity * 4})"))
             .withColumn("length", (F.octet_length(ids) / 4).cast("long")))

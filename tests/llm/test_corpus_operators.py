@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -169,6 +170,21 @@ def test_near_copies_share_a_class(spark):
     assert {k for k, r in got.items() if r["keep"]} == set(want.values())
 
 
+def test_near_copies_are_told_from_few_documents_at_a_time(spark, monkeypatch):
+    """Whole documents wait while Python reads their texts, so a batch must stay small."""
+
+    def band_keys(text):
+        @F.pandas_udf("array<long>")
+        def by_size(texts: pd.Series) -> pd.Series:
+            assert len(texts) <= 1000
+            return pd.Series([None] * len(texts), dtype=object)
+        return by_size(text)
+
+    monkeypatch.setattr(near_duplicates, "band_keys", band_keys)
+    docs = spark.range(0, 2500, 1, 1).selectExpr("id as doc_id", "concat('text ', id) as text")
+    assert near_duplicates.near_duplicate_classes(docs).filter("keep").count() == 2500
+
+
 def test_copies_far_from_their_groups_leaders_are_linked(spark):
     """Many texts at a similarity of about 0.7, each with one close copy: every copy finds its own text."""
     docs = []
@@ -281,3 +297,17 @@ def test_packed_pieces_fill_sequences_without_gaps(spark):
         assert [a for a, _ in places] == np.cumsum([0] + [n for _, n in places[:-1]]).tolist()
         assert sum(n for _, n in places) <= 64
     assert len(sequences) <= -(-sum(r["length"] for r in got) // 64) + 1
+
+
+def test_texts_are_encoded_once_before_they_are_cut(spark):
+    encoded_texts = spark.sparkContext.accumulator(0)
+
+    @F.pandas_udf("binary")
+    def encode(texts: pd.Series) -> pd.Series:
+        encoded_texts.add(len(texts))
+        return texts.map(lambda t: t and t.encode("utf-32-le"))
+
+    docs = spark.createDataFrame([(1, "abcde"), (2, "ab"), (3, ""), (4, None)], "doc_id long, text string")
+    pieces = packing.cut_pieces(docs.select("doc_id", encode("text").alias("ids")), "ids", 2).collect()
+    assert sorted((r["doc_id"], r["piece"], r["start"], r["length"]) for r in pieces) == [(1, 0, 0, 2), (1, 1, 2, 2), (1, 2, 4, 1), (2, 0, 0, 2)]
+    assert encoded_texts.value == 4
